@@ -52,6 +52,33 @@ def replace_observation_days(df: DataFrame, path: str) -> None:
        .partitionBy("request_date").parquet(path))
 
 
+def replace_partition(spark: SparkSession, df: DataFrame, path: str, column: str, value,
+                      ddl: str) -> None:
+    """Replace one partition of a partitioned Parquet table, even with no rows.
+
+    The table is registered as an external catalog table for the duration of
+    the call and written with a static-partition ``INSERT OVERWRITE``, which
+    removes the partition's old files whether or not the batch has rows. Other
+    partitions are never touched. ``ddl`` is the full table schema with the
+    partition column last.
+    """
+    name = f"_replace_{uuid.uuid4().hex}"
+    view = f"{name}_batch"
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY ({column}) "
+              f"LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        df.drop(column).createOrReplaceTempView(view)
+        literal = f"DATE'{value.isoformat()}'" if hasattr(value, "isoformat") else repr(value)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({column} = {literal}) "
+                  f"SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def replace_snapshot(df: DataFrame, path: str) -> None:
     """Replace a whole snapshot table."""
     df.write.mode("overwrite").parquet(path)
