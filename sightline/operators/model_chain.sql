@@ -96,3 +96,66 @@ observations_with_status AS (
     FROM observations_with_taxonomy o
     LEFT JOIN status_by_scope s ON o.scientific_name = s.scientific_name
 )
+,
+decisive_attempts AS (
+    SELECT countryCode, request_date, attempt, status, body,
+           row_number() OVER (PARTITION BY countryCode, request_date ORDER BY attempt) AS attempt_rank
+    FROM observation_responses
+    WHERE attempt BETWEEN 1 AND 3
+      AND ((status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY')
+           OR (status IS NOT NULL AND status < 500 AND status <> 200))
+),
+first_decisive AS (
+    SELECT countryCode, request_date, attempt, status, body FROM decisive_attempts WHERE attempt_rank = 1
+),
+selected_responses AS (
+    SELECT countryCode, request_date, attempt, body FROM first_decisive WHERE status = 200
+),
+flattened_observations AS (
+    SELECT countryCode, request_date, r.comName, r.sciName, r.obsDt, r.lat, r.lng, r.howMany,
+           r.obsValid, r.obsReviewed, r.locationPrivate, r.subId
+    FROM (
+        SELECT countryCode, request_date,
+               unnest(from_json(body, '[{"comName":"VARCHAR","sciName":"VARCHAR","obsDt":"VARCHAR","lat":"DOUBLE","lng":"DOUBLE","howMany":"DOUBLE","obsValid":"BOOLEAN","obsReviewed":"BOOLEAN","locationPrivate":"BOOLEAN","subId":"VARCHAR"}]')) AS r
+        FROM selected_responses
+    )
+),
+loaded_observations AS (
+    SELECT f.countryCode, c.country_or_area AS countryName, c.region_name AS regionName,
+           f.comName, f.sciName, f.obsDt, f.lat, f.lng, f.howMany, f.obsValid, f.obsReviewed,
+           f.locationPrivate, f.subId, f.request_date
+    FROM flattened_observations f
+    LEFT JOIN countries c ON f.countryCode = c.iso_alpha2_code
+),
+page_counts AS (
+    SELECT page, status, body,
+           CASE WHEN NOT json_valid(body) OR body IS NULL THEN NULL
+                ELSE coalesce(CASE WHEN json_type(body, '$.assessments') = 'ARRAY'
+                                   THEN json_array_length(body, '$.assessments') END, 0)
+           END AS n_assessments
+    FROM assessment_pages
+),
+first_stop AS (
+    SELECT min(page) AS stop_page FROM page_counts
+    WHERE NOT coalesce(status = 200 AND n_assessments > 0, false)
+),
+kept_pages AS (
+    SELECT p.page, p.body FROM page_counts p, first_stop s
+    WHERE s.stop_page IS NULL OR p.page < s.stop_page
+),
+flattened_assessments AS (
+    SELECT a.taxon_scientific_name, a.year_published, a.red_list_category_code,
+           a.scopes[1].description.en AS scopes, a.latest
+    FROM (
+        SELECT unnest(from_json(body, '{"assessments":[{"taxon_scientific_name":"VARCHAR","year_published":"VARCHAR","red_list_category_code":"VARCHAR","scopes":[{"description":{"en":"VARCHAR"}}],"latest":"BOOLEAN"}]}').assessments) AS a
+        FROM kept_pages
+    )
+),
+fetch_complete AS (
+    SELECT s.stop_page IS NOT NULL
+           AND (SELECT count(*) FROM kept_pages) = coalesce((SELECT max(page) FROM kept_pages), 0)
+           AND s.stop_page = coalesce((SELECT max(page) FROM kept_pages), 0) + 1
+           AND coalesce((SELECT status = 200 AND n_assessments = 0 FROM page_counts WHERE page = s.stop_page), false)
+           AS complete
+    FROM first_stop s
+)

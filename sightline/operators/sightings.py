@@ -316,9 +316,9 @@ def exact_medians(staged: DataFrame, key: str = "ebird_scientific_name",
 
 def count_outlier_flags(staged: DataFrame, factor: int = 10) -> DataFrame:
     """Sightings counting more than ``factor`` times their species' median."""
-    medians = exact_medians(staged)
     key = "ebird_scientific_name"
-    joined = staged.join(medians, staged[key].eqNullSafe(medians[key]), "inner").drop(medians[key])
+    medians = exact_medians(staged).withColumnRenamed(key, "_median_key")
+    joined = staged.join(medians, F.col(key).eqNullSafe(F.col("_median_key")), "inner")
     return (joined.filter(F.col("individual_count")
                           > factor * F.greatest(F.col("species_median"), F.lit(1)))
             .select("sub_id", "country_code", "ebird_scientific_name", "observation_date",

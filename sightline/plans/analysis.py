@@ -202,3 +202,8 @@ def daily_summaries(spark: SparkSession, root: str, first=DEFAULT_FIRST_AS_OF,
 
 def summary_window(as_of) -> tuple[dt.date, dt.date]:
     return marts.window_bounds(as_of)
+
+
+def validity_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from sightline.operators import review
+    return review.validity_scores(_staged(spark, root))
