@@ -29,7 +29,12 @@ def _literal(value) -> str:
 
 def statement(name: str, **params) -> str:
     """The checking SQL of job ``name`` with its parameters filled in."""
-    body = Template((_HERE / f"{name}.sql").read_text()).substitute(
+    return statement_at(_HERE / f"{name}.sql", **params)
+
+
+def statement_at(path, **params) -> str:
+    """The checking SQL in file ``path``, evaluated inside the model chain."""
+    body = Template(Path(path).read_text()).substitute(
         {k: _literal(v) for k, v in params.items()})
     chain = _CHAIN.read_text()
     lines = [ln for ln in chain.splitlines() if not ln.lstrip().startswith("--")]

@@ -1,10 +1,10 @@
 WITH g AS (
     SELECT taxon_scientific_name, scopes, year_published,
-           list_sort(list_distinct(list(CASE WHEN red_list_category_code = 'LR/lc' THEN 'LC'
+           coalesce(list_sort(list_distinct(list(CASE WHEN red_list_category_code = 'LR/lc' THEN 'LC'
                     WHEN red_list_category_code IN ('LR/nt', 'LR/cd', 'nt', 'T') THEN 'NT'
                     WHEN red_list_category_code = 'NR' THEN 'NE'
                     ELSE red_list_category_code END)
-                FILTER (WHERE red_list_category_code IS NOT NULL))) AS codes,
+                FILTER (WHERE red_list_category_code IS NOT NULL))), []) AS codes,
            coalesce(bool_or(latest), false) AS any_latest
     FROM assessments GROUP BY ALL
 )
