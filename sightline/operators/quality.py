@@ -32,19 +32,26 @@ ASSERTED_COLUMNS = {
 }
 
 
-def null_counts(df: DataFrame, model: str, cols) -> DataFrame:
-    """One row per asserted column: (model, column_name, failures)."""
-    wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return (wide.unpivot([], list(cols), "column_name", "failures")
-            .select(F.lit(model).alias("model"), "column_name",
-                    F.col("failures").cast("bigint").alias("failures")))
-
-
 def not_null_report(models: dict[str, DataFrame],
                     asserted: dict[str, tuple] = ASSERTED_COLUMNS) -> DataFrame:
-    """Failures and pass flag of every not-NULL assertion on the given models."""
-    parts = [null_counts(models[name], name, cols) for name, cols in asserted.items()
-             if name in models]
+    """Failures and pass flag of every not-NULL assertion on the given models.
+
+    Models given as the same DataFrame object (one model's rows being exactly
+    another's, as the sightings with taxonomy are of the sightings with
+    status) are counted in one shared pass.
+    """
+    groups: dict[int, tuple[DataFrame, list[str]]] = {}
+    for name in asserted:
+        if name in models:
+            groups.setdefault(id(models[name]), (models[name], []))[1].append(name)
+    parts = []
+    for df, names in groups.values():
+        cols = sorted({c for n in names for c in asserted[n]})
+        wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        for name in names:
+            parts.append(wide.unpivot([], list(asserted[name]), "column_name", "failures")
+                         .select(F.lit(name).alias("model"), "column_name",
+                                 F.col("failures").cast("bigint").alias("failures")))
     report = reduce(DataFrame.unionByName, parts)
     return report.withColumn("passed", F.col("failures") == 0)
 

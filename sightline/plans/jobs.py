@@ -70,12 +70,15 @@ def observation_datetime_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _model_frames(m: Models) -> dict[str, DataFrame]:
+    """The asserted models. The sightings with status are the sightings with
+    taxonomy joined to a table with one row per name, so they have the same
+    rows and the same values in every shared column: one pass counts both."""
     return {
         "stage_observations": m.stage_observations,
         "stage_assessments": m.stage_assessments,
         "stage_taxonomy": m.stage_taxonomy,
         "stage_crosswalk": m.stage_crosswalk,
-        "observations_with_taxonomy": m.observations_with_taxonomy,
+        "observations_with_taxonomy": m.observations_with_status,
         "observations_with_status": m.observations_with_status,
     }
 

@@ -116,6 +116,23 @@ def conform_columns(df: DataFrame, columns=RAW_OBSERVATION_COLUMNS,
                        else F.lit(None).cast(types[c]).alias(c) for c in columns])
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Bag union of separately built batches by column name; duplicates stay.
+
+    Prefer one multi-file scan over many unions; this is for frames built
+    apart (e.g. per-source batches with differing optional columns).
+    """
+    out = batches[0]
+    for batch in batches[1:]:
+        out = out.unionByName(batch, allowMissingColumns=True)
+    return out
+
+
+def sort_batch(df: DataFrame) -> DataFrame:
+    """Order a batch by its raw date text, ascending, NULLs last (a total sort)."""
+    return df.orderBy(F.col("obsDt").asc_nulls_last())
+
+
 def load_observation_rows(responses: DataFrame, countries: DataFrame) -> DataFrame:
     """Typed raw sighting rows from landed replies: select, flatten, tag, conform."""
     return conform_columns(tag_country(flatten_observations(select_responses(responses)),

@@ -174,3 +174,11 @@ def test_week_start_is_monday(spark):
     got = _single(spark, dates, "d DATE", X.week_start(F.col("d")))
     assert got == [dt.date(2024, 1, 1), dt.date(2024, 1, 1), dt.date(2024, 1, 1),
                    dt.date(2024, 1, 8)]
+
+
+def test_union_and_sort_batches(spark):
+    a = spark.createDataFrame([("2024-01-02", "A")], "obsDt STRING, subId STRING")
+    b = spark.createDataFrame([(None, 3.0), ("2024-01-01", 1.0)], "obsDt STRING, howMany DOUBLE")
+    rows = landed.sort_batch(landed.union_batches(a, b, a)).collect()
+    assert [r["obsDt"] for r in rows] == ["2024-01-01", "2024-01-02", "2024-01-02", None]
+    assert rows[0]["subId"] is None and rows[1]["howMany"] is None
