@@ -10,10 +10,13 @@ between small tables.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions import expressions as X
+from sightline.operators import staging
 from sightline.sources import tables
 
 
@@ -84,7 +87,6 @@ def status_history(assessments: DataFrame) -> DataFrame:
 
 def late_sightings(raw: DataFrame) -> DataFrame:
     """Staged sightings whose request date is after the day they were made."""
-    from sightline.operators import staging
     parsed = X.datetime_date(X.parse_datetime("obsDt"))
     rows = (staging.require_fields(raw)
             .select(F.col("countryCode").alias("country_code"), parsed.alias("_date"),
@@ -199,7 +201,7 @@ def crosswalk_build(raw_observations: DataFrame, taxonomy: DataFrame,
         "method", F.col("_order").alias("order"), F.col("_family").alias("family"))
 
 
-def synonym_resolution(spark, taxonomy: DataFrame, max_rounds: int = 64) -> DataFrame:
+def synonym_resolution(spark, taxonomy: DataFrame) -> DataFrame:
     """Follow accepted-key links from every backbone record to where they stop.
 
     Pointer jumping: each round replaces every record's current target with
@@ -208,12 +210,9 @@ def synonym_resolution(spark, taxonomy: DataFrame, max_rounds: int = 64) -> Data
     reaches a record without a further link is ``resolved``; one whose link
     points outside the table is ``dangling`` (resolved fields from the last
     record reached); one that never reaches either is in or leads into a
-    ``cycle``. Each round's state is written to the shared work folder, so
-    lineage stays one round deep and a lost executor recomputes one round.
-
-    Hops of a cycle record count the moves until a record repeats: the
-    distance to the cycle plus the cycle length, found by a second pointer
-    jumping pass over the cycle records only.
+    ``cycle`` (resolved fields NULL, hops = moves until a record repeats).
+    Each round's state is written to the shared work folder, so lineage stays
+    one round deep and a lost executor recomputes one round.
     """
     keys = taxonomy.select("taxonKey", "acceptedTaxonKey", "species")
     present = keys.select(F.col("taxonKey").alias("_k"))
@@ -223,43 +222,109 @@ def synonym_resolution(spark, taxonomy: DataFrame, max_rounds: int = 64) -> Data
                            | (F.col("acceptedTaxonKey") == F.col("taxonKey")), F.lit("resolved"))
                     .when(F.col("_k").isNull(), F.lit("dangling")).alias("_end"),
                     F.col("acceptedTaxonKey").alias("_next")))
-    # State: node, its current jump target, hops to that target, and whether
-    # the target is an end record (resolved or dangling).
+    folder = tables.fresh_folder(spark, "synonym-resolution")
+    step = _round_trip(spark, step, f"{folder}/step")
+    # State: record, its current jump target and the hops to it. End records
+    # point at themselves with 0 hops, so they absorb every chain reaching them.
     state = step.select(
         "taxonKey",
         F.when(F.col("_end").isNull(), F.col("_next")).otherwise(F.col("taxonKey")).alias("target"),
-        F.when(F.col("_end").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("hops"))
-    ends = step.select(F.col("taxonKey").alias("_t"), F.col("_end"))
-    folder = tables.fresh_folder(spark, "synonym-resolution")
+        F.when(F.col("_end").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("hops"))
     state = _round_trip(spark, state, f"{folder}/round-0")
-    for i in range(1, max_rounds + 1):
-        nxt = state.alias("a").join(state.alias("b"), F.col("a.target") == F.col("b.taxonKey"),
-                                    "left")
-        advanced = nxt.select(
-            F.col("a.taxonKey").alias("taxonKey"),
-            F.coalesce(F.col("b.target"), F.col("a.target")).alias("target"),
-            (F.col("a.hops") + F.when(F.col("a.target") != F.col("a.taxonKey"),
-                                      F.coalesce(F.col("b.hops"), F.lit(0))).otherwise(0))
-            .alias("hops"))
-        advanced = _round_trip(spark, advanced, f"{folder}/round-{i}")
+    rounds = _rounds_for(step.count())
+    for i in range(1, rounds + 1):
+        advanced = _round_trip(spark, _jump(state), f"{folder}/round-{i}")
         changed = (advanced.alias("n").join(state.alias("o"), "taxonKey")
                    .filter(F.col("n.target") != F.col("o.target")).limit(1).count())
         state = advanced
         if changed == 0:
             break
+    ends = step.select(F.col("taxonKey").alias("_t"), "_end")
     final = state.join(ends, state["target"] == ends["_t"], "left")
+    cyclic = final.filter(F.col("_end").isNull()).select("taxonKey")
+    cycle_hops = _cycle_hops(spark, step.join(cyclic, "taxonKey", "left_semi")
+                             .select("taxonKey", "_next"), f"{folder}/cycles")
     species = keys.select(F.col("taxonKey").alias("_sk"), F.col("species").alias("_species"))
     resolved = (final.join(species, final["target"] == species["_sk"], "left")
-                .select("taxonKey", "target", "hops", "_end", "_species"))
+                .join(cycle_hops, "taxonKey", "left"))
     is_end = F.col("_end").isNotNull()
     return resolved.select(
         "taxonKey",
         F.when(is_end, F.col("target")).alias("resolved_key"),
         F.when(is_end, F.col("_species")).alias("resolved_species"),
-        F.when(is_end, F.col("hops")).otherwise(F.lit(None)).cast("int").alias("hops"),
+        F.when(is_end, F.col("hops")).otherwise(F.col("_cycle_hops")).cast("int").alias("hops"),
         F.coalesce(F.col("_end"), F.lit("cycle")).alias("status"))
 
 
+def _rounds_for(n: int) -> int:
+    """Doubling rounds after which 2**rounds covers any path among n records."""
+    return max(1, math.ceil(math.log2(n + 1)) + 1)
+
+
+def _jump(state: DataFrame) -> DataFrame:
+    """One pointer-jumping round: target := target's target, hops added."""
+    nxt = state.alias("a").join(state.alias("b"), F.col("a.target") == F.col("b.taxonKey"), "left")
+    moved = F.col("a.target") != F.col("a.taxonKey")
+    return nxt.select(
+        F.col("a.taxonKey").alias("taxonKey"),
+        F.coalesce(F.col("b.target"), F.col("a.target")).alias("target"),
+        (F.col("a.hops") + F.when(moved, F.coalesce(F.col("b.hops"), F.lit(0))).otherwise(0))
+        .alias("hops"))
+
+
+def _cycle_hops(spark, links: DataFrame, folder: str) -> DataFrame:
+    """Moves until a record repeats, for records whose links never end.
+
+    ``links`` maps each such record to its next one (which is again such a
+    record). With jump tables J_i = next applied 2**i times: the cycle members
+    are the images of the longest jump; each cycle is named by its smallest
+    key (a min carried along doubling jumps) and its length is its member
+    count; the distance to the cycle is found by binary lifting over the
+    jump tables. Hops = distance to the cycle + cycle length.
+    """
+    n = links.count()
+    if n == 0:
+        return spark.createDataFrame([], "taxonKey BIGINT, _cycle_hops BIGINT")
+    rounds = _rounds_for(n)
+    jumps = [_round_trip(spark, links.select(F.col("taxonKey").alias("k"),
+                                             F.col("_next").alias("j")), f"{folder}/jump-0")]
+    for i in range(1, rounds + 1):
+        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
+        doubled = a.join(b, F.col("a.j") == F.col("b.k")).select(
+            F.col("a.k").alias("k"), F.col("b.j").alias("j"))
+        jumps.append(_round_trip(spark, doubled, f"{folder}/jump-{i}"))
+    members = jumps[-1].select(F.col("j").alias("c")).distinct()
+    members = _round_trip(spark, members, f"{folder}/members")
+    label = members.select(F.col("c").alias("k"), F.col("c").alias("m"))
+    for i in range(rounds + 1):
+        x, jt, y = label.alias("x"), jumps[i].alias("jt"), label.alias("y")
+        merged = (x.join(jt, F.col("x.k") == F.col("jt.k"))
+                  .join(y, F.col("jt.j") == F.col("y.k"))
+                  .select(F.col("x.k").alias("k"), F.least("x.m", "y.m").alias("m")))
+        label = _round_trip(spark, merged, f"{folder}/label-{i}")
+    lengths = label.groupBy("m").agg(F.count("*").alias("length"))
+    cycle_of = (jumps[-1].join(label.withColumnRenamed("k", "_c"), F.col("j") == F.col("_c"))
+                .select(F.col("k").alias("taxonKey"), "m"))
+    flagged = members.withColumn("_member", F.lit(True))
+    cur = links.select("taxonKey", F.col("taxonKey").alias("cur"), F.lit(0).cast("long")
+                       .alias("steps"))
+    for i in reversed(range(rounds + 1)):
+        jt = jumps[i]
+        probe = (cur.join(jt, cur["cur"] == jt["k"])
+                 .join(flagged, F.col("j") == F.col("c"), "left"))
+        outside = F.col("_member").isNull()
+        moved = probe.select(
+            "taxonKey",
+            F.when(outside, F.col("j")).otherwise(F.col("cur")).alias("cur"),
+            F.when(outside, F.col("steps") + (1 << i)).otherwise(F.col("steps")).alias("steps"))
+        cur = _round_trip(spark, moved, f"{folder}/lift-{i}")
+    distance = (cur.join(flagged, F.col("taxonKey") == F.col("c"), "left")
+                .select("taxonKey", F.when(F.col("_member"), F.lit(0))
+                        .otherwise(F.col("steps") + 1).alias("distance")))
+    return (distance.join(cycle_of, "taxonKey").join(lengths, "m")
+            .select("taxonKey", (F.col("distance") + F.col("length")).alias("_cycle_hops")))
+
+
 def _round_trip(spark, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
