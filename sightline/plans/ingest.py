@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from sightline.functions import expressions as X
 from sightline.operators import staging
 from sightline.plans.jobs import DEFAULT_AS_OF
-from sightline.plans.models import Models
 from sightline.sources import landed, schemas, tables
 
 
@@ -304,11 +303,3 @@ def assessment_snapshot_diff(spark: SparkSession, root: str,
                            f"{work}/assessments")
     upsert_statuses(old, new).write.mode("overwrite").parquet(target)
     return status_changes(old, new)
-
-
-def observation_day_table_rows(spark: SparkSession, table: str) -> DataFrame:
-    return _read_sightings(spark, table)
-
-
-def staged(spark: SparkSession, root: str) -> DataFrame:
-    return Models(spark, root).stage_observations

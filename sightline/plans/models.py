@@ -58,42 +58,3 @@ class Models:
 
     def weekly_summary(self, as_of, days: int = marts.WINDOW_DAYS) -> DataFrame:
         return marts.weekly_summary(self.observations_with_status, as_of, days)
-
-
-class StoredModels(Models):
-    """Models read back from tables a build stored under ``<root>/<layer>/<name>``."""
-
-    def __init__(self, spark: SparkSession, raw_root: str, built_root: str):
-        super().__init__(spark, raw_root)
-        self.built_root = built_root.rstrip("/")
-
-    def _stored(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.built_root}/{layer}/{name}")
-
-    @cached_property
-    def stage_observations(self) -> DataFrame:
-        return self._stored("staging", "stage_observations")
-
-    @cached_property
-    def stage_assessments(self) -> DataFrame:
-        return self._stored("staging", "stage_assessments")
-
-    @cached_property
-    def stage_taxonomy(self) -> DataFrame:
-        return self._stored("staging", "stage_taxonomy")
-
-    @cached_property
-    def stage_crosswalk(self) -> DataFrame:
-        return self._stored("staging", "stage_crosswalk")
-
-    @cached_property
-    def status_by_scope(self) -> DataFrame:
-        return self._stored("intermediate", "status_by_scope")
-
-    @cached_property
-    def observations_with_taxonomy(self) -> DataFrame:
-        return self._stored("intermediate", "observations_with_taxonomy")
-
-    @cached_property
-    def observations_with_status(self) -> DataFrame:
-        return self._stored("intermediate", "observations_with_status")

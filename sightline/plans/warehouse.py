@@ -26,11 +26,6 @@ from sightline.sources import tables
 STAGING, INTERMEDIATE, MART = "staging", "intermediate", "mart"
 SUMMARY_VIEW = "weekly_summary"
 
-STAGE_OBSERVATION_COLUMNS = ("sub_id", "country_code", "country_name", "region_name",
-                             "common_name", "ebird_scientific_name", "observation_date",
-                             "observation_time", "latitude", "longitude", "individual_count",
-                             "is_validated", "is_reviewed", "is_location_private")
-
 
 def _store(spark: SparkSession, df: DataFrame, root: str, layer: str, name: str,
            partition_by: str | None = None) -> DataFrame:

@@ -77,10 +77,3 @@ INPUTS = {
     "crosswalk": CROSSWALK,
     "countries": COUNTRIES,
 }
-
-STAGED_OBSERVATIONS = (
-    "sub_id STRING, country_code STRING, country_name STRING, region_name STRING, common_name STRING, "
-    "ebird_scientific_name STRING, observation_date DATE, observation_time STRING, latitude DOUBLE, "
-    "longitude DOUBLE, individual_count BIGINT, is_validated BOOLEAN, is_reviewed BOOLEAN, "
-    "is_location_private BOOLEAN"
-)

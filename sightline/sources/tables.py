@@ -24,13 +24,6 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(root, name))
 
 
-def scan_path(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def append_observations(df: DataFrame, path: str) -> None:
     """Append a batch to the raw sightings table, one folder per request date.
 
