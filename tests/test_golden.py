@@ -117,3 +117,21 @@ def test_violations_name_failing_columns(spark, golden_root):
     by_sub = {r["sub_id"]: r["failed_columns"] for r in rows}
     assert by_sub == {"L9": ["observation_date", "observation_time", "latitude"],
                       "L6": ["genus", "scientific_name"]}
+
+
+def test_duplicate_dimension_keys_multiply_sightings(spark):
+    # Made-up dimensions where one observed name is mapped twice and its
+    # backbone name is accepted under two keys: 1 sighting becomes 2 x 2 rows.
+    crosswalk = [("Alpha", "Aus unus", "Aus unus", None, None),
+                 ("Alpha", "Aus unus", "Aus unus", None, None)]
+    taxonomy = [taxon("Aus unus", "SPECIES", "ACCEPTED", "AOrd", "AFam", "AGen", 1),
+                taxon("Aus unus", "SPECIES", "ACCEPTED", "AOrd", "BFam", "AGen", 2)]
+    observations = [observation("FR", "L1", "Alpha", "Aus unus", "2024-01-09 05:00", 2.0)]
+    root = write_tables(spark, {"crosswalk": crosswalk, "taxonomy": taxonomy,
+                                "observations": observations})
+    rows = jobs.observations_with_status(spark, root).collect()
+    assert len(rows) == 4
+    assert sorted(r["family"] for r in rows) == ["AFam", "AFam", "BFam", "BFam"]
+    summary = jobs.weekly_summary(spark, root, AS_OF).collect()
+    assert sorted((r["family"], r["total_individuals"], r["total_birds_observed"])
+                  for r in summary) == [("AFam", 4, 8), ("BFam", 4, 8)]
