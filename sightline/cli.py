@@ -1,7 +1,7 @@
 """Command-line runner: run one job over a root of raw tables and store its result.
 
-    spark-submit --py-files sightline.zip -m sightline.cli weekly_summary \
-        --root s3://bucket/raw --output s3://bucket/marts/weekly_summary --as-of 2024-07-01
+    spark-submit --py-files sightline.zip sightline/cli.py weekly_summary \
+        --root /data/raw --output /data/marts/weekly_summary --as-of 2024-07-01
 
 Job parameters are passed as ``--name value`` (dashes become underscores);
 dates are ISO text. The result is written as Parquet to ``--output``
