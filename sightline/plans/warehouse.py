@@ -97,10 +97,15 @@ def run_quality_tests(spark: SparkSession, built: dict[str, tuple[str, DataFrame
 
 
 def model_quality_tests(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                        target: str | None = None) -> DataFrame:
+                        target: str | None = None, fail_on_error: bool = False) -> DataFrame:
+    """Build the warehouse, then run and store every not-NULL assertion.
+
+    With ``fail_on_error`` the run raises after storing the full report when
+    any assertion fails, so a scheduler marks it failed.
+    """
     target = target or tables.fresh_folder(spark, "warehouse")
     built = build_models(spark, root, target, as_of)
-    return run_quality_tests(spark, built, f"{target}/quality/not_null_report")
+    return run_quality_tests(spark, built, f"{target}/quality/not_null_report", fail_on_error)
 
 
 def write_daily_marts(spark: SparkSession, obs_status: DataFrame, first, last,

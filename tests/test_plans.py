@@ -56,3 +56,24 @@ def test_silent_countries_pushes_request_date_filter(spark, medium):
 def test_top_k_is_limited_per_group_before_shuffle(spark, medium):
     text = plan_text(analysis.top_species_per_country_day(spark, medium))
     assert "WindowGroupLimit" in text
+
+
+def test_stored_summary_prunes_to_its_dates(spark, small):
+    import tempfile
+
+    from sightline.plans import warehouse
+    built = warehouse.build_models(spark, small, tempfile.mkdtemp(prefix="built-"))
+    text = plan_text(built["weekly_summary"][1])
+    filters = [line for line in text.splitlines() if line.startswith("PartitionFilters:")]
+    assert any("observation_date" in line and ">=" in line for line in filters)
+
+
+def test_failing_quality_run_raises_after_storing_report(spark, small):
+    import tempfile
+
+    from sightline.plans import warehouse
+    target = tempfile.mkdtemp(prefix="quality-")
+    with pytest.raises(AssertionError):
+        warehouse.model_quality_tests(spark, small, target=target, fail_on_error=True)
+    report = spark.read.parquet(f"{target}/quality/not_null_report")
+    assert report.count() == 52
