@@ -24,14 +24,24 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(root, name))
 
 
+def by_request_date(df: DataFrame) -> DataFrame:
+    """Group a batch's rows by request date for writing, sized by adaptive execution.
+
+    The ``rebalance`` hint shuffles rows of one date together, and adaptive
+    execution splits a date holding too many rows into several tasks, so each
+    date folder gets a few well-sized files whatever the skew between dates.
+    Rows are ordered by date text within each file.
+    """
+    return df.hint("rebalance", "request_date").sortWithinPartitions("request_date", "obsDt")
+
+
 def append_observations(df: DataFrame, path: str) -> None:
     """Append a batch to the raw sightings table, one folder per request date.
 
     No deduplication: loading a day twice doubles its rows, as the daily load
     always has. Use :func:`replace_observation_days` for an idempotent rerun.
     """
-    (df.sortWithinPartitions("request_date", "obsDt")
-       .write.mode("append").partitionBy("request_date").parquet(path))
+    by_request_date(df).write.mode("append").partitionBy("request_date").parquet(path)
 
 
 def replace_observation_days(df: DataFrame, path: str) -> None:
@@ -40,9 +50,8 @@ def replace_observation_days(df: DataFrame, path: str) -> None:
     Dynamic partition overwrite rewrites only the folders the batch touches;
     every other day keeps its files.
     """
-    (df.sortWithinPartitions("request_date", "obsDt")
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("request_date").parquet(path))
+    (by_request_date(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("request_date").parquet(path))
 
 
 def replace_partition(spark: SparkSession, df: DataFrame, path: str, column: str, value,
