@@ -1,10 +1,10 @@
 """Summary marts over the enriched sightings.
 
-The eight-day summary aggregates first and attaches the worldwide day total
-afterwards: the day totals are a second, tiny aggregation of the grouped
-rows (at most one row per date of the window) that is broadcast back. A
-window function partitioned by date over the detail rows would give the same
-numbers but send every sighting of a date through a single task.
+The eight-day summary aggregates the detail rows once, to one row per group
+and checklist. Group totals, distinct checklists and the worldwide day totals
+are all computed from those partials, so the sightings are scanned and
+shuffled once; the day totals (at most one row per date of the window) are
+broadcast back onto the groups.
 """
 
 from __future__ import annotations
@@ -59,32 +59,53 @@ def ratio_2dp(total, count) -> Column:
     return F.when(count != 0, F.signum(total) * hundredths / 100.0)
 
 
-def summarize(rows: DataFrame, keys=SUMMARY_KEYS) -> DataFrame:
+def checklist_partials(rows: DataFrame, keys=SUMMARY_KEYS) -> DataFrame:
+    """Individuals per summary group and checklist: the one shuffle of the detail rows.
+
+    Both the group totals and the day totals are sums over these partials,
+    so a single aggregation of the sightings feeds both (Spark reuses its
+    exchange) and distinct checklists become a plain count of partial rows.
+    """
+    return rows.groupBy(*keys, "sub_id").agg(F.sum("individual_count").alias("_individuals"))
+
+
+def summarize_partials(partials: DataFrame, keys=SUMMARY_KEYS) -> DataFrame:
     """Individuals and distinct checklists per group, plus the per-checklist ratio."""
-    return (rows.groupBy(*keys)
-            .agg(F.sum("individual_count").alias("total_individuals"),
-                 F.count_distinct("sub_id").alias("_checklists"))
+    return (partials.groupBy(*keys)
+            .agg(F.sum("_individuals").alias("total_individuals"),
+                 F.count("sub_id").alias("_checklists"))
             .withColumn("individuals_per_checklist",
                         ratio_2dp("total_individuals", "_checklists"))
             .drop("_checklists"))
 
 
-def attach_day_totals(grouped: DataFrame, date_keys=("observation_date",)) -> DataFrame:
-    """Put each date's worldwide total of individuals on every row of the date.
+def summarize(rows: DataFrame, keys=SUMMARY_KEYS) -> DataFrame:
+    return summarize_partials(checklist_partials(rows, keys), keys)
+
+
+def day_totals(partials: DataFrame, date_keys=("observation_date",)) -> DataFrame:
+    """Worldwide individuals per date key, from the checklist partials."""
+    return (partials.groupBy(*date_keys)
+            .agg(F.sum("_individuals").alias("total_birds_observed")))
+
+
+def summary_with_day_totals(partials: DataFrame, keys=SUMMARY_KEYS,
+                            date_keys=("observation_date",)) -> DataFrame:
+    """Group rows with each date's worldwide total of individuals on every row.
 
     The totals table has one row per date key, bounded by the window length
     (times the number of reference dates when several are summarised at once),
-    so it is broadcast.
+    so it is broadcast. A window function partitioned by date would give the
+    same numbers but funnel each date's groups through a single task.
     """
-    totals = (grouped.groupBy(*date_keys)
-              .agg(F.sum("total_individuals").alias("total_birds_observed")))
-    return grouped.join(F.broadcast(totals), list(date_keys), "inner")
+    grouped = summarize_partials(partials, keys)
+    return grouped.join(F.broadcast(day_totals(partials, date_keys)), list(date_keys), "inner")
 
 
 def weekly_summary(obs_status: DataFrame, as_of, days: int = WINDOW_DAYS) -> DataFrame:
     """Eight-day summary per country, species, status, date and time-of-day band."""
-    grouped = summarize(trailing_days(obs_status, as_of, days))
-    return attach_day_totals(grouped).select(*SUMMARY_COLUMNS)
+    partials = checklist_partials(trailing_days(obs_status, as_of, days))
+    return summary_with_day_totals(partials).select(*SUMMARY_COLUMNS)
 
 
 def species_by_status(summary: DataFrame) -> DataFrame:

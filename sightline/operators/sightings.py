@@ -237,21 +237,24 @@ def rolling_eight_day_series(obs_status: DataFrame, first, last,
                              days: int = marts.WINDOW_DAYS) -> DataFrame:
     """Per reference date, the window's individuals and checklists per group.
 
-    Rows are first reduced to one per (date, group, checklist), then fanned
-    out to the reference dates whose window holds the date. The day totals
-    are computed per date, fanned out the same way and broadcast: they have
-    one row per reference date.
+    Rows of the covered dates are first reduced to one per (date, group,
+    checklist); that one aggregation feeds both the series, fanned out to the
+    reference dates whose window holds each date, and the per-date totals of
+    all sightings, fanned out the same way and broadcast (one row per
+    reference date).
     """
     keys = ("country_code", "scientific_name", "iucn_global_status")
-    per_checklist = (obs_status.groupBy("observation_date", *keys, "sub_id")
+    first_d, last_d = marts.as_date(first), marts.as_date(last)
+    covered = obs_status.filter(F.col("observation_date").between(
+        F.lit(first_d - dt.timedelta(days=days)), F.lit(last_d - dt.timedelta(days=1))))
+    per_checklist = (covered.groupBy("observation_date", *keys, "sub_id")
                      .agg(F.sum("individual_count").alias("_ind")))
-    fanned = reference_dates(per_checklist, first, last, days)
-    series = (fanned.groupBy("as_of", *keys)
+    series = (reference_dates(per_checklist, first, last, days)
+              .groupBy("as_of", *keys)
               .agg(F.sum("_ind").alias("individuals"),
                    F.count_distinct("sub_id").alias("checklists")))
-    day_totals = (reference_dates(obs_status, first, last, days)
-                  .groupBy("as_of", "observation_date")
-                  .agg(F.sum("individual_count").alias("_day"))
+    per_day = per_checklist.groupBy("observation_date").agg(F.sum("_ind").alias("_day"))
+    day_totals = (reference_dates(per_day, first, last, days)
                   .groupBy("as_of").agg(F.max("_day").alias("day_total_max")))
     return (series.join(F.broadcast(day_totals), "as_of", "inner")
             .select("as_of", *keys, "individuals", "checklists", "day_total_max"))
@@ -268,7 +271,7 @@ def dated_summaries(obs_status: DataFrame, first, last,
     first, last = marts.as_date(first), marts.as_date(last)
     lo, hi = first - dt.timedelta(days=days), last - dt.timedelta(days=1)
     rows = obs_status.filter(F.col("observation_date").between(F.lit(lo), F.lit(hi)))
-    per_date = marts.attach_day_totals(marts.summarize(rows))
+    per_date = marts.summary_with_day_totals(marts.checklist_partials(rows))
     fanned = reference_dates(per_date, first, last, days)
     return fanned.select("as_of", *marts.SUMMARY_COLUMNS)
 

@@ -143,8 +143,8 @@ def summary_partials(obs_status: DataFrame) -> DataFrame:
     counting checklists after merging, so partials of different batches
     combine exactly.
     """
-    return (obs_status.filter(F.col("observation_date").isNotNull())
-            .groupBy(*PARTIAL_KEYS).agg(F.sum("individual_count").alias("individuals")))
+    dated = obs_status.filter(F.col("observation_date").isNotNull())
+    return marts.checklist_partials(dated).withColumnRenamed("_individuals", "individuals")
 
 
 def add_summary_batch(spark: SparkSession, raw_batch: DataFrame, dims: Models,
@@ -168,8 +168,8 @@ def summary_from_partials(spark: SparkSession, partials_path: str, as_of,
                           days: int = marts.WINDOW_DAYS) -> DataFrame:
     """The eight-day summary from stored partials; only the window's folders are read."""
     partials = marts.trailing_days(spark.read.parquet(partials_path), as_of, days)
-    merged = partials.groupBy(*PARTIAL_KEYS).agg(F.sum("individuals").alias("individual_count"))
-    return marts.attach_day_totals(marts.summarize(merged)).select(*marts.SUMMARY_COLUMNS)
+    merged = partials.groupBy(*PARTIAL_KEYS).agg(F.sum("individuals").alias("_individuals"))
+    return marts.summary_with_day_totals(merged).select(*marts.SUMMARY_COLUMNS)
 
 
 def weekly_summary_incremental(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
