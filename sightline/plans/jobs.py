@@ -57,7 +57,13 @@ def weekly_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
 
 
 def species_by_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return marts.species_by_status(Models(spark, root).weekly_summary(as_of))
+    """Distinct species and individuals per date and global status of the summary.
+
+    The summary's day totals do not enter this result, so the summary groups
+    are aggregated without them (one scan, no join back).
+    """
+    enriched = Models(spark, root).observations_with_status
+    return marts.species_by_status(marts.summarize(marts.trailing_days(enriched, as_of)))
 
 
 def observation_datetime_parse(spark: SparkSession, root: str) -> DataFrame:
