@@ -13,9 +13,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from sightline.plans import analysis, ingest, jobs, warehouse
+from sightline.session import build_session
 from sightline.streaming import ingest as streaming
 
 MODULES = (jobs, ingest, analysis, warehouse, streaming)
@@ -57,7 +56,7 @@ def main(argv=None) -> None:
         if key not in signature.parameters:
             parser.error(f"{args.job} has no parameter {key}")
         params[key] = _convert(value, signature.parameters[key].default)
-    spark = SparkSession.builder.appName(f"sightline-{args.job}").getOrCreate()
+    spark = build_session(f"sightline-{args.job}")
     result = fn(spark, args.root, **params)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -90,7 +90,7 @@ def materialize_table(df: DataFrame, root: str, layer: str, name: str,
                       partition_by: list[str] | None = None) -> str:
     """Fully replace a built table under ``<root>/<layer>/<name>``."""
     path = f"{root.rstrip('/')}/{layer}/{name}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
