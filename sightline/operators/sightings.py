@@ -397,3 +397,26 @@ def non_species_sightings(staged: DataFrame) -> DataFrame:
             .groupBy("country_code", "form", "ebird_scientific_name")
             .agg(F.count("*").alias("sightings"),
                  F.sum("individual_count").alias("individuals")))
+
+
+def reporting_frequency(obs_status: DataFrame) -> DataFrame:
+    """Share of a country's checklists in a month that report each species.
+
+    The standard birding frequency measure: unlike counts of individuals it
+    does not grow with flock size or with how many birders were out. Both the
+    species' checklists and the month's checklists come from one aggregation
+    to distinct (country, month, checklist, species) rows.
+    """
+    rows = (dated(obs_status).select("country_code",
+                                     X.month_start("observation_date").alias("month"),
+                                     "sub_id", "scientific_name")
+            .distinct())
+    per_species = (rows.filter(F.col("scientific_name").isNotNull())
+                   .groupBy("country_code", "month", "scientific_name")
+                   .agg(F.count("sub_id").alias("checklists")))
+    per_month = (rows.groupBy("country_code", "month")
+                 .agg(F.count_distinct("sub_id").alias("total_checklists")))
+    joined = per_species.join(per_month, ["country_code", "month"], "inner")
+    return joined.select("country_code", "month", "scientific_name", "checklists",
+                         "total_checklists",
+                         (F.col("checklists") / F.col("total_checklists")).alias("frequency"))

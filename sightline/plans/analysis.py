@@ -203,3 +203,7 @@ def daily_summaries(spark: SparkSession, root: str, first=DEFAULT_FIRST_AS_OF,
 def validity_classifier(spark: SparkSession, root: str) -> DataFrame:
     from sightline.operators import review
     return review.validity_scores(_staged(spark, root))
+
+
+def reporting_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return S.reporting_frequency(_enriched(spark, root))
