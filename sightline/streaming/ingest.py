@@ -65,12 +65,16 @@ def ingest_replies(spark: SparkSession, landing: str, countries: DataFrame, targ
         landed_so_far = spark.read.schema(schemas.OBSERVATION_RESPONSES).parquet(landing)
         touched = landed_so_far.filter(F.col("request_date").isin(dates))
         rows = landed.load_observation_rows(touched, countries)
-        present = {r["request_date"] for r in
-                   rows.select("request_date").distinct().collect()}
-        if present:
+        # Dates whose decisive replies now carry records; the others must end
+        # up with an empty partition even if an earlier batch filled it.
+        with_records = {r["request_date"] for r in
+                        landed.select_responses(touched)
+                        .filter(F.json_array_length("body") > 0)
+                        .select("request_date").distinct().collect()}
+        if with_records:
             tables.replace_observation_days(rows, target)
         for day in dates:
-            if day not in present:
+            if day not in with_records:
                 tables.replace_partition(spark, rows.limit(0), target, "request_date", day,
                                          schemas.OBSERVATIONS)
 
