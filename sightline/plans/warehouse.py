@@ -29,11 +29,16 @@ SUMMARY_VIEW = "weekly_summary"
 
 def _store(spark: SparkSession, df: DataFrame, root: str, layer: str, name: str,
            partition_by: str | None = None) -> DataFrame:
+    """Fully replace one built table and return it as read back.
+
+    Unpartitioned tables are written straight from their tasks (file sizes
+    follow the input splits, no extra shuffle). A table partitioned by a
+    column goes through a ``rebalance`` on it first, so each folder gets a
+    few files instead of one per task.
+    """
     columns = df.columns
     if partition_by:
         df = df.hint("rebalance", partition_by)
-    else:
-        df = df.hint("rebalance")
     path = tables.materialize_table(df, root, layer, name,
                                     [partition_by] if partition_by else None)
     return spark.read.parquet(path).select(*columns)
