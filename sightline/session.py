@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 CLUSTER_SETTINGS = {
+    # Batch jobs run without the web UI; pass it in ``settings`` to turn it on.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
