@@ -172,8 +172,9 @@ def missing_status_species(obs_status: DataFrame, staged_taxonomy: DataFrame,
     Aggregated to one row per species before the two lookups, which join
     against small distinct-name tables.
     """
-    seen = (obs_status.filter((F.col("iucn_global_status") == X.MISSING_DATA) & F.col("scientific_name").isNotNull())
-            .groupBy("scientific_name")
+    missing = ((F.col("iucn_global_status") == X.MISSING_DATA)
+               & F.col("scientific_name").isNotNull())
+    seen = (obs_status.filter(missing).groupBy("scientific_name")
             .agg(F.count("*").alias("sightings"),
                  F.count_distinct("country_code").alias("countries"),
                  F.sum("individual_count").alias("individuals")))
