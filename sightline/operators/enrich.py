@@ -16,18 +16,6 @@ from pyspark.sql import functions as F
 
 from sightline.functions import expressions as X
 
-TAXONOMY_COLUMNS = ("sub_id", "country_code", "country_name", "region_name", "order", "family",
-                    "genus", "common_name", "scientific_name", "observation_date",
-                    "observation_time", "latitude", "longitude", "individual_count",
-                    "is_validated", "is_reviewed", "is_location_private")
-
-STATUS_COLUMNS = ("sub_id", "country_code", "country_name", "region_name", "order", "family",
-                  "genus", "common_name", "scientific_name", "observation_date",
-                  "observation_time", "time_of_day", "latitude", "longitude", "individual_count",
-                  "is_validated", "is_reviewed", "is_location_private", "iucn_global_status",
-                  "iucn_regional_status")
-
-
 def status_by_scope(staged_assessments: DataFrame) -> DataFrame:
     """One row per assessed name with the greatest code in each named scope.
 
@@ -60,11 +48,12 @@ def join_taxonomy(obs: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 
 def observations_with_taxonomy(staged_obs: DataFrame, staged_crosswalk: DataFrame,
-                               staged_taxonomy: DataFrame) -> DataFrame:
+                               staged_taxonomy: DataFrame, carry=()) -> DataFrame:
     """Every staged sighting with its backbone name and ranks.
 
     Duplicate keys on either dimension multiply sightings, as a plain join
-    does; use the crosswalk and backbone audits to find them.
+    does; use the crosswalk and backbone audits to find them. ``carry`` names
+    extra sighting columns to keep, after the model's own.
     """
     with_name = (join_crosswalk(staged_obs, staged_crosswalk)
                  .withColumn("scientific_name",
@@ -77,11 +66,12 @@ def observations_with_taxonomy(staged_obs: DataFrame, staged_crosswalk: DataFram
         X.derive_genus("_tx_genus", "scientific_name").alias("genus"),
         "common_name", "scientific_name", "observation_date", "observation_time",
         "latitude", "longitude", "individual_count", "is_validated", "is_reviewed",
-        "is_location_private",
+        "is_location_private", *carry,
     )
 
 
-def observations_with_status(obs_taxonomy: DataFrame, statuses: DataFrame) -> DataFrame:
+def observations_with_status(obs_taxonomy: DataFrame, statuses: DataFrame,
+                             carry=()) -> DataFrame:
     """Sightings with global and regional status and a time-of-day band."""
     st = statuses.select(F.col("scientific_name").alias("_st_key"),
                          F.col("global_status").alias("_global"),
@@ -97,4 +87,5 @@ def observations_with_status(obs_taxonomy: DataFrame, statuses: DataFrame) -> Da
         X.fill_missing_status("_global").alias("iucn_global_status"),
         X.fill_missing_status(X.regional_status("region_name", "_europe", "_med", "_global"))
         .alias("iucn_regional_status"),
+        *carry,
     )

@@ -34,8 +34,8 @@ def missing_field_reasons(cols=REQUIRED_OBSERVATION_FIELDS):
                     lambda x: x.isNotNull())
 
 
-def stage_observations(raw: DataFrame) -> DataFrame:
-    """Raw sightings to the 14 staged columns.
+def stage_observations(raw: DataFrame, carry=()) -> DataFrame:
+    """Raw sightings to the 14 staged columns (plus any ``carry`` columns, last).
 
     Required fields are enforced, the date text is parsed as a zone-less
     wall-clock time, the polar region is filled and counts default to 1.
@@ -59,6 +59,7 @@ def stage_observations(raw: DataFrame) -> DataFrame:
                 F.col("obsValid").alias("is_validated"),
                 F.col("obsReviewed").alias("is_reviewed"),
                 F.col("locationPrivate").alias("is_location_private"),
+                *carry,
             ))
 
 

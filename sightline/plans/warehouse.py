@@ -193,3 +193,30 @@ def weekly_summary_incremental(spark: SparkSession, root: str, as_of=DEFAULT_AS_
     add_summary_batch(spark, raw.filter(early), m, target, "history")
     add_summary_batch(spark, raw.filter(~early), m, target, f"from-{split.isoformat()}")
     return summary_from_partials(spark, target, as_of)
+
+
+# -- incremental enrichment -------------------------------------------------------
+
+def refresh_enriched(spark: SparkSession, root: str, table: str, request_dates) -> DataFrame:
+    """Re-enrich only the raw sightings of the given request dates into ``table``.
+
+    ``table`` holds the enriched sightings plus their ``request_date``,
+    partitioned by it. Each listed date's partition is replaced (dynamic
+    partition overwrite), so a daily run costs one day of sightings instead
+    of a rebuild of all history, and rerunning a date is harmless. Rows are
+    ordered by observation date within each file, so the Parquet statistics
+    let a date-window query skip most row groups. The dimensions are small
+    and read whole; when they change, rebuild with :func:`build_models`.
+    """
+    days = [marts.as_date(d) for d in request_dates]
+    m = Models(spark, root)
+    raw = m.raw("observations").filter(F.col("request_date").isin(days))
+    carry = ("request_date",)
+    enriched = enrich.observations_with_status(
+        enrich.observations_with_taxonomy(staging.stage_observations(raw, carry),
+                                          m.stage_crosswalk, m.stage_taxonomy, carry),
+        m.status_by_scope, carry)
+    (enriched.hint("rebalance", "request_date").sortWithinPartitions("observation_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("request_date").parquet(table))
+    return spark.read.parquet(table)

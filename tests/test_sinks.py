@@ -144,3 +144,16 @@ def test_daily_summaries_match_each_reference_date(spark, medium):
         one = dated.filter(F.col("as_of") == F.lit(day)).drop("as_of")
         assert normalized(one.collect()) == normalized(
             jobs.weekly_summary(spark, medium, day).collect())
+
+
+def test_refreshing_enriched_days_rebuilds_the_model(spark, medium):
+    days = [r[0] for r in tables.scan_table(spark, medium, "observations")
+            .select("request_date").distinct().collect()]
+    table = os.path.join(tempfile.mkdtemp(prefix="enriched-"), "observations_with_status")
+    first_half, second_half = sorted(days)[: len(days) // 2], sorted(days)[len(days) // 2:]
+    warehouse.refresh_enriched(spark, medium, table, first_half)
+    warehouse.refresh_enriched(spark, medium, table, second_half)
+    refreshed = warehouse.refresh_enriched(spark, medium, table, second_half[-3:])
+    rebuilt = jobs.observations_with_status(spark, medium)
+    assert normalized(refreshed.drop("request_date").select(*rebuilt.columns).collect()) == \
+        normalized(rebuilt.collect())
