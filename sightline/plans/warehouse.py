@@ -220,3 +220,14 @@ def refresh_enriched(spark: SparkSession, root: str, table: str, request_dates)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("request_date").parquet(table))
     return spark.read.parquet(table)
+
+
+def summary_from_enriched(spark: SparkSession, table: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The eight-day summary read from a table kept by :func:`refresh_enriched`.
+
+    The window filter on observation date is pushed to the Parquet scan,
+    where the per-file ordering by observation date lets most row groups be
+    skipped from their statistics.
+    """
+    enriched = spark.read.parquet(table).drop("request_date")
+    return marts.weekly_summary(enriched, as_of)

@@ -157,3 +157,5 @@ def test_refreshing_enriched_days_rebuilds_the_model(spark, medium):
     rebuilt = jobs.observations_with_status(spark, medium)
     assert normalized(refreshed.drop("request_date").select(*rebuilt.columns).collect()) == \
         normalized(rebuilt.collect())
+    assert normalized(warehouse.summary_from_enriched(spark, table).collect()) == \
+        normalized(jobs.weekly_summary(spark, medium).collect())
