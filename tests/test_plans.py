@@ -77,3 +77,16 @@ def test_failing_quality_run_raises_after_storing_report(spark, small):
         warehouse.model_quality_tests(spark, small, target=target, fail_on_error=True)
     report = spark.read.parquet(f"{target}/quality/not_null_report")
     assert report.count() == 52
+
+
+def test_refreshed_summary_pushes_date_window_to_scan(spark, small):
+    import os
+    import tempfile
+
+    from sightline.plans import warehouse
+    table = os.path.join(tempfile.mkdtemp(prefix="refreshed-"), "enriched")
+    days = [r[0] for r in spark.read.parquet(os.path.join(small, "observations.parquet"))
+            .select("request_date").distinct().collect()]
+    warehouse.refresh_enriched(spark, small, table, days)
+    text = plan_text(warehouse.summary_from_enriched(spark, table))
+    assert "GreaterThanOrEqual(observation_date," in text
