@@ -159,3 +159,11 @@ def test_refreshing_enriched_days_rebuilds_the_model(spark, medium):
         normalized(rebuilt.collect())
     assert normalized(warehouse.summary_from_enriched(spark, table).collect()) == \
         normalized(jobs.weekly_summary(spark, medium).collect())
+
+
+def test_daily_load_without_records_is_empty_and_typed(spark):
+    root = _root(spark, [_reply(1, D2, 1, 404, None)])
+    target = os.path.join(tempfile.mkdtemp(prefix="load-"), "observations")
+    rows = ingest.observation_daily_load(spark, root, target=target)
+    assert rows.count() == 0
+    assert rows.dtypes == spark.createDataFrame([], schemas.OBSERVATIONS).dtypes
