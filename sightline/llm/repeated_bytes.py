@@ -43,7 +43,7 @@ def phrases(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         return tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTES[data] * powers("up", len(data)), dtype=np.uint64)))
     down = powers("down", len(data) + 1)
-    rolling = mixed((sums[TRIGGER:] - sums[:-TRIGGER]) * down[: len(sums) - TRIGGER])
+    rolling = (sums[TRIGGER:] - sums[:-TRIGGER]) * down[: len(sums) - TRIGGER]
     place = np.uint64((1 << 24) - 1)
     ranked = rolling & ~place | np.arange(len(rolling), dtype=np.uint64)
     # Minimum over each run of ``span`` values: the best of one block's end and the next one's start.
@@ -96,26 +96,34 @@ def parse(docs: DataFrame, length: int) -> DataFrame:
 
 
 def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
-    """Rank of each suffix by its first ``length`` bytes; equal ranks mean equal bytes.
+    """Rank of each suffix by its first ``length`` bytes, 0 if no other suffix has the same ones.
 
-    The text counts as followed by zeros. Each round sorts pairs of ranks and so doubles
-    the number of bytes compared.
+    Each round sorts pairs of ranks and so doubles the number of bytes compared. A suffix
+    that is alone at some length stays alone, so only the others enter the next round.
+    Suffixes shorter than ``length`` have the rank 0.
     """
-    padded = np.concatenate((text, np.zeros(8, np.uint8))).astype(np.uint64)
-    keys = np.zeros(len(text), np.uint64)
+    count = max(len(text) - 7, 0)
+    keys = np.zeros(count, np.uint64)
     for k in range(8):
-        keys = keys << np.uint64(8) | padded[k : k + len(text)]
-    known = 8
+        keys = keys << np.uint64(8) | text[k : k + count]
+    open_, known = np.arange(count), 8
+    ranks = np.zeros(len(text), np.uint64)
     while True:
         order = np.argsort(keys)
         ordered = keys[order]
-        ranks = np.empty(len(text), np.uint64)
-        ranks[order] = np.cumsum(np.concatenate(([False], ordered[1:] != ordered[:-1])), dtype=np.uint64)
+        fresh = np.concatenate(([True], ordered[1:] != ordered[:-1], [True]))
+        shared = ~(fresh[:-1] & fresh[1:])
+        open_ = open_[order[shared]]
+        ranks[open_] = np.cumsum(fresh[:-1], dtype=np.uint64)[shared]
         if known == length:
             return ranks
         step = min(known, length - known)
-        keys = ranks << np.uint64(32)
-        keys[:-step] |= ranks[step:] + np.uint64(1)
+        # In order of place, so that memory is read in order; a suffix whose later part is alone is alone.
+        before = open_ = np.sort(open_)
+        later = np.where(open_ + step < len(text), ranks[np.minimum(open_ + step, len(text) - 1)], 0)
+        open_ = open_[later > 0]
+        keys = ranks[open_] << np.uint64(32) | later[later > 0]
+        ranks[before] = 0
         known += step
 
 
@@ -139,7 +147,8 @@ def repeated_starts(dictionary: DataFrame, length: int) -> DataFrame:
         within[ends - sizes] += 1
         within[ends - length + 1] -= 1
         is_start = np.cumsum(within[:-1]) > 0
-        often = np.bincount(ranks[is_start].astype(np.int64), minlength=len(text)) > 1
+        often = np.bincount(ranks[is_start].astype(np.int64), minlength=len(text) + 1) > 1
+        often[0] = False
         again = is_start & often[ranks.astype(np.int64)]
         edge = np.diff(np.concatenate(([False], again, [False])).astype(np.int8))
         first, until = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
