@@ -186,6 +186,31 @@ def trie_scores(entries: DataFrame, order: int) -> DataFrame:
     return entries.select("key", "n").repartition(F.shiftright("key", 8).bitwiseAND(0xFFFF)).mapInArrow(rows, "key long, value double")
 
 
+class Lookup:
+    """Values by key. Most keys have a slot of their own; those that share one are searched for."""
+
+    SLOTS = 23
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        slots = self.slots(self.keys)
+        self.table = np.zeros(1 << self.SLOTS)
+        self.table[slots] = self.values
+        self.table[np.flatnonzero(np.bincount(slots, minlength=1 << self.SLOTS) > 1)] = np.nan
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.SLOTS)).astype(np.int64)
+
+    def of_all(self, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Values of all rows' keys in a row, and the number of keys of each row."""
+        keys = np.concatenate(rows)
+        found = self.table[self.slots(keys)]
+        missed = np.flatnonzero(np.isnan(found))
+        found[missed] = self.values[np.searchsorted(self.keys, keys[missed])]
+        return found, np.array([len(row) for row in rows], np.int64)
+
+
 def score_texts(docs: DataFrame, learn, order: int = ORDER) -> DataFrame:
     """Scores all documents by a model of those for which the condition ``learn`` holds.
 
@@ -203,24 +228,20 @@ def score_texts(docs: DataFrame, learn, order: int = ORDER) -> DataFrame:
 
     def score(texts: pa.Table, extract: pa.Table) -> pa.Table:
         kinds, keys, found = (extract.column(name).to_numpy() for name in ("kind", "key", "value"))
-        keys, tables = keys.view(np.uint64), {}
-        for kind in (WORD, CONTEXT):
-            own = np.flatnonzero(kinds == kind)
-            own = own[np.argsort(keys[own])]
-            tables[kind] = keys[own], found[own]
+        words, nodes = (Lookup(keys.view(np.uint64)[kinds == kind], found[kinds == kind]) for kind in (WORD, CONTEXT))
         del kinds, keys, found
-        rows = []
+        parts = []
         for packed in texts.column("texts"):
             for part in unpacked(packed.as_py()):
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    words, counts = tables[WORD]
-                    known = counts[np.searchsorted(words, np.sort(tokens(text)))]
-                    nodes, chances = tables[CONTEXT]
-                    chance = chances[np.searchsorted(nodes, np.sort(contexts(text, order)))].sum()
-                    rows.append((doc_id, len(known), int((known > 0).sum()), np.log10(known + 1).sum(), chance))
-        names = ("doc_id", "n_tokens", "n_known", "word_score", "score")
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=names)
+                rows = part.column("text").to_pylist()
+                known, n_tokens = words.of_all([tokens(text) for text in rows])
+                chances, n_bytes = nodes.of_all([contexts(text, order) for text in rows])
+                begins = np.cumsum(n_tokens) - n_tokens
+                parts.append(pa.table({
+                    "doc_id": part.column("doc_id"), "n_tokens": n_tokens, "n_known": np.add.reduceat((known > 0).astype(np.int64), begins),
+                    "word_score": np.add.reduceat(np.log10(known + 1), begins),
+                    "score": np.add.reduceat(chances, np.cumsum(n_bytes) - n_bytes)}))
+        return pa.concat_tables(parts)
 
     scored = blocks.groupBy("block").cogroup(extracts.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, word_score double, score double")
