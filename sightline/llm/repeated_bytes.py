@@ -35,6 +35,8 @@ from sightline.llm.work import read_table, stored
 TRIGGER = 48
 #: Texts are parsed in pieces of so many string starts, so that places fit into 24 bits.
 PIECE = 1 << 23
+#: About so many bytes of phrases are sorted at once.
+SORTED_BYTES = 4 << 20
 
 
 def phrases(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -133,32 +135,44 @@ def repeated_starts(dictionary: DataFrame, length: int) -> DataFrame:
     ``dictionary`` has trigger, phrase, single and bytes. Only single phrases are reported.
     """
 
-    def rows(batches):
-        batches = [batch for batch in batches if batch.num_rows]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
+    def runs(table: pa.Table) -> pa.RecordBatch:
         content = table.column("bytes").to_pylist()
         text = np.frombuffer(b"".join(content), np.uint8)
         sizes = np.array([len(x) for x in content])
         ends = np.cumsum(sizes)
         ranks = suffix_ranks(text, length)
-        within = np.zeros(len(text) + 1, np.int64)
-        within[ends - sizes] += 1
-        within[ends - length + 1] -= 1
-        is_start = np.cumsum(within[:-1]) > 0
-        often = np.bincount(ranks[is_start].astype(np.int64), minlength=len(text) + 1) > 1
-        often[0] = False
-        again = is_start & often[ranks.astype(np.int64)]
+        again = ranks > 0
+        beyond = np.zeros(len(text) + 1, np.int64)  # starts of strings that would cross into the next phrase
+        beyond[ends - length + 1] += 1
+        beyond[ends] -= 1
+        again &= np.cumsum(beyond[:-1]) == 0
+        again &= np.bincount(ranks[again].astype(np.int64), minlength=int(ranks.max()) + 1)[ranks.astype(np.int64)] > 1
         edge = np.diff(np.concatenate(([False], again, [False])).astype(np.int8))
         first, until = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         owner = np.searchsorted(ends, first, side="right")
-        keep = table.column("single").to_numpy(zero_copy_only=False)[owner]
+        keep = table.column("single").to_numpy()[owner]
         first, until, owner = first[keep], until[keep], owner[keep]
-        yield pa.record_batch([pa.array(table.column("phrase").to_numpy()[owner]), pa.array((first - (ends - sizes)[owner]).astype(np.int32)),
-                               pa.array((until - first).astype(np.int32))], ["phrase", "offset", "run"])
+        return pa.record_batch([pa.array(table.column("phrase").to_numpy()[owner]), pa.array((first - (ends - sizes)[owner]).astype(np.int32)),
+                                pa.array((until - first).astype(np.int32))], ["phrase", "offset", "run"])
 
-    return dictionary.repartition("trigger").mapInArrow(rows, "phrase long, offset int, run int")
+    def rows(batches):
+        held, size = [], 0
+        for batch in batches:
+            trigger = batch.column("trigger").to_numpy()
+            turns = np.flatnonzero(trigger[1:] != trigger[:-1]) + 1
+            if held and batch.num_rows and trigger[0] != held[-1].column("trigger")[-1].as_py():
+                turns = np.concatenate(([0], turns))
+            start = 0
+            for turn in turns:  # a trigger's phrases stay together
+                if size + (turn - start) * 2 * length >= SORTED_BYTES:
+                    yield runs(pa.Table.from_batches([*held, batch.slice(start, turn - start)]))
+                    held, size, start = [], 0, turn
+            held.append(batch.slice(start))
+            size += (batch.num_rows - start) * 2 * length
+        if any(batch.num_rows for batch in held):
+            yield runs(pa.Table.from_batches(held))
+
+    return dictionary.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(rows, "phrase long, offset int, run int")
 
 
 def phrase_bytes(places: DataFrame, docs: DataFrame, length: int) -> DataFrame:
