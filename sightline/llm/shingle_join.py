@@ -8,10 +8,10 @@ similar sets agree in whole blocks. Each block's content names a posting list of
 index, and scanning the lists gives the candidates. The boundary between small and large
 sets is where enumeration starts to cost more than posting and checking blocks.
 
-Equal sets are one class from the start. On each list the members are compared with
-the first one; members left in different components are then compared with each other.
-So the work on a list of thousands of copies grows with its length, and no link is missed.
-The one exception: two sets that agree in empty blocks only. Blocks hold about seven
+Equal sets are one class from the start. Sets that posting lists connect form a cluster, in
+which all sets are compared exactly. A cluster of any size is compared in pairs of bounded
+parts, by products of incidence matrices inside a task; only the resulting components leave
+it, never the pairs. So no link is missed. The one exception: two sets that agree in empty blocks only. Blocks hold about seven
 elements, and similar sets agree in two of them at least, so this takes odds below one in
 a million among pairs just at the threshold.
 
@@ -38,6 +38,8 @@ from sightline.llm.work import read_table, stored
 SPAN = 1.4
 #: Checking a candidate of a posting list costs as much as so many postings.
 CHECK_COST = 8
+#: Sets that a task compares at once, and elements that it holds in a matrix at once.
+PART, COLUMNS = 500, 8192
 
 
 def blocks(size: int, percent: int) -> int:
@@ -124,13 +126,67 @@ def sets_of(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(rows, "doc_id long, elements array<long>")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, decided exactly."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("elements").alias(f"set_{side}")), side)
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    both = F.size("set_a") + F.size("set_b")
-    return pairs.where((100 + percent) * common >= percent * both).select("a", "b")
+def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Matrix that tells which of several sets are similar enough."""
+    sizes = np.array([len(elements) for elements in sets])
+    values, column, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = often > 1
+    column, row = (np.cumsum(shared) - 1)[column], np.where(shared[column], np.repeat(np.arange(len(sets)), sizes), -1)
+    column, row = column[row >= 0], row[row >= 0]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        some = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[row[some], column[some] - start] = 1
+        common += held @ held.T
+    return (100 + percent) * common.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :])
+
+
+def smallest_reached(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix the smallest row that links lead to."""
+    links, reached = links | np.eye(len(links), dtype=bool), np.arange(len(links))
+    while True:
+        after = np.where(links, reached[None, :], len(links)).min(axis=1)
+        if (after == reached).all():
+            return reached
+        reached = after
+
+
+def links_within(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect just the sets of each cluster that similarity connects.
+
+    Clusters of up to ``PART`` sets are compared several to a task; larger ones are dealt
+    into parts, and each pair of parts is a task of its own.
+    """
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
+    tasks = F.ceil(F.sum(F.when(F.col("n") <= PART, F.col("n")).otherwise(0)) / PART)
+    buckets = int(sizes.agg(tasks).first()[0] or 1)
+    parts = F.ceil(F.col("n") / PART).cast("int")
+    own = F.pmod(F.xxhash64("node"), parts).cast("int")
+    dealt = (clusters.join(sizes, "component").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+             .where((parts <= 2) & (F.col("other") == 0) | (parts > 2) & (F.col("other") != F.col("own")))
+             .select(F.when(parts == 1, F.pmod(F.xxhash64("component"), F.lit(buckets))).otherwise(F.col("component")).alias("task"),
+                     (parts > 1).alias("large"), F.when(parts > 2, F.least("own", "other")).otherwise(0).alias("low"),
+                     F.when(parts > 2, F.greatest("own", "other")).otherwise(0).alias("high"), "component", "node"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("component", "ascending"), ("node", "ascending")])
+        nodes, found = table.column("node").to_numpy(), []
+        component = table.column("component").to_numpy()
+        elements = table.column("elements").combine_chunks()
+        ends, values = elements.offsets.to_numpy(), elements.values.to_numpy()
+        edges = np.flatnonzero(np.concatenate(([True], component[1:] != component[:-1], [True])))
+        for first, until in zip(edges, edges[1:]):
+            sets = [values[ends[i]:ends[i + 1]] for i in range(first, until)]
+            found.append(nodes[first:until][smallest_reached(similar(sets, percent))])
+        low = np.concatenate(found)
+        return pa.table({"a": nodes[low != nodes], "b": low[low != nodes]})
+
+    return (dealt.join(sets, F.col("node") == F.col("doc_id")).select("task", "large", "low", "high", "component", "node", "elements")
+            .groupBy("task", "large", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
@@ -145,11 +201,9 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
     members = stored(postings.join(shared, "list"), "postings")
     sets = stored(sets_of(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), width), "sets")
 
-    stars = members.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(linked(stars, sets, percent), "links")
-    found = stored(components(links), "components")
-    links = links.union(linked(undecided(members, found), sets, percent))
-    found = stored(components(links), "components")
+    stars = members.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+    clusters = stored(components(stars), "clusters")
+    found = stored(components(links_within(clusters, sets, percent)), "components")
 
     reached = classes.join(found, F.col("first") == F.col("node"), "left").select(
         "key", F.coalesce("component", "first").alias("component_id"))
@@ -163,23 +217,6 @@ def one_of_each(docs: DataFrame, **how) -> DataFrame:
     return docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
 
 
-def undecided(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs on one list that lie in different components and were not compared yet.
-
-    Members of a list's largest component need no comparison among each other, so pairs
-    are formed only with the members outside it.
-    """
-    placed = (members.join(found, F.col("doc_id") == F.col("node"), "left")
-              .select("list", "leader", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    sizes = placed.groupBy("list", "component").agg(F.count("*").alias("n"))
-    mixed_lists = (sizes.groupBy("list").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-                   .where("parts > 1").select("list", F.col("main.component").alias("main")))
-    open_lists = stored(placed.where("doc_id != leader").join(mixed_lists, "list"), "open-lists")
-    outside = open_lists.where("component != main").select("list", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-    return (outside.join(open_lists.select("list", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), "main"), "list")
-            .where("of_a != of_b and (of_b = main or a < b)").select("a", "b").distinct())
-
-
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate component of every stored document."""
     return near_duplicates(read_table(spark, root, "documents"))
