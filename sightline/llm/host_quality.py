@@ -106,7 +106,7 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
                     F.sum(F.col("n_docs") * rate * rate)).first()
     docs, failed, count, squares = (float(x or 0) for x in row)
     mean = failed / docs if docs else 0.5
-    if not 0 < mean < 1:
+    if not docs or not 0 < mean < 1:
         return max(mean, 1e-3), max(1 - mean, 1e-3)
     spread = squares / docs - mean * mean - mean * (1 - mean) * count / docs
     strength = min(max(mean * (1 - mean) / max(spread, 1e-9) - 1, 1.0), 1e4)
