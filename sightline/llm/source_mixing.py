@@ -6,7 +6,9 @@ source, then of each language, then of each topic, and repeats until all three h
 A document stays with the probability that its cell's volume needs, drawn from a hash
 of its doc_id, so every run picks the same documents. Probabilities are scaled so that
 the cells most in demand, with ``whole_share`` of all text, keep every document; the
-others are thinned in proportion. No document is ever repeated.
+others are thinned in proportion. No document is ever repeated, so shares miss their
+targets by what those few cells lack; with a ``whole_share`` of 0 they are met, but the
+scarcest cell then decides how much text stays.
 
 A missing source, language or topic counts as a value of its own, the empty text. NULL
 and empty texts have no volume to weigh; they keep the probability of their cell, which
@@ -71,7 +73,7 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
 
 
 def mix(docs: DataFrame, topic: Column, targets: Mapping[str, DataFrame] | None = None,
-        exponent: float = 0.7, whole_share: float = 0.5, seed: int = 7) -> DataFrame:
+        exponent: float = 0.85, whole_share: float = 0.05, seed: int = 7) -> DataFrame:
     """The sampled rows of ``docs``, with ``_chance``, the probability each row had.
 
     Without ``targets`` the shares are tempered: each value's volume to the power of
