@@ -21,7 +21,7 @@ POLAR_CODE = "AQ"
 
 # Accepted shapes of the sighting date text once trimmed: year-month-day with
 # optional hour:minute and optional seconds; 1 or 2 digits outside the year.
-DATETIME_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{1,2}(:\d{1,2})?)?$"
+DATETIME_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{1,2}(:\d{1,2})?)?\z"
 
 # Legacy conservation category codes and the current codes they stand for.
 # Matching is exact and case-sensitive; any other code is kept as it is.

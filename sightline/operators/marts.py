@@ -24,7 +24,10 @@ SUMMARY_COLUMNS = SUMMARY_KEYS + ("total_individuals", "individuals_per_checklis
 WINDOW_DAYS = 8
 
 
-def as_date(value) -> dt.date:
+def as_date(value=None) -> dt.date:
+    """A date from a date, a datetime or ISO text; without a value, today in UTC."""
+    if value is None:
+        return dt.datetime.now(dt.timezone.utc).date()
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -32,6 +35,12 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def date_range(first=None, last=None, days: int = 14) -> tuple[dt.date, dt.date]:
+    """Reference dates from ``first`` to ``last``; by default the ``days`` up to today."""
+    last = as_date(last)
+    return (as_date(first) if first else last - dt.timedelta(days=days)), last
+
+
 def window_bounds(as_of, days: int = WINDOW_DAYS) -> tuple[dt.date, dt.date]:
     """First and last date of the summary window: as_of - days .. as_of - 1."""
     d = as_date(as_of)

@@ -24,25 +24,36 @@ from pyspark.sql import functions as F
 
 from sightline.functions import expressions as X
 from sightline.operators.sightings import exact_medians
+from sightline.sources.tables import stored
 
 PRIOR_WEIGHT = 20.0
 LABEL = "failed_review"
 
 
-def _rate(reviewed: DataFrame, key: str, prior: float, name: str) -> DataFrame:
-    return (reviewed.groupBy(F.col(key).alias(f"_{name}_key"))
-            .agg(F.sum(LABEL).alias("_bad"), F.count("*").alias("_n"))
-            .select(f"_{name}_key", ((F.col("_bad") + F.lit(prior * PRIOR_WEIGHT))
-                                     / (F.col("_n") + F.lit(PRIOR_WEIGHT))).alias(name)))
+def _outcomes(reviewed: DataFrame, key: str, name: str) -> DataFrame:
+    """Reviewed and failed sightings per key, stored so that Spark knows how small they are."""
+    return stored(reviewed.groupBy(F.col(key).alias(f"_{name}_key"))
+                  .agg(F.sum(LABEL).alias(f"_{name}_bad"), F.count("*").alias(f"_{name}_n")), name)
 
 
-def review_features(staged: DataFrame, reviewed: DataFrame) -> DataFrame:
-    """Feature columns for every staged sighting, from rates learnt on ``reviewed``."""
+def _rate(name: str, prior: float):
+    """Smoothed rate of failed reviews among the other sightings with the row's key."""
+    bad = F.coalesce(f"_{name}_bad", F.lit(0.0)) - F.coalesce(LABEL, F.lit(0.0))
+    n = F.coalesce(f"_{name}_n", F.lit(0)) - F.col(LABEL).isNotNull().cast("int")
+    return ((bad + prior * PRIOR_WEIGHT) / (n + PRIOR_WEIGHT)).alias(name)
+
+
+def review_features(staged: DataFrame) -> DataFrame:
+    """Feature columns for every staged sighting, with rates learnt on the labelled ones.
+
+    A row's own label never enters its features.
+    """
+    reviewed = staged.filter(F.col(LABEL).isNotNull())
     prior = reviewed.agg(F.avg(LABEL)).first()[0] or 0.0
     key = "ebird_scientific_name"
-    species = _rate(reviewed, key, prior, "species_rate")
-    country = _rate(reviewed, "country_code", prior, "country_rate")
-    medians = exact_medians(staged).withColumnRenamed(key, "_median_key")
+    species = _outcomes(reviewed, key, "species_rate")
+    country = _outcomes(reviewed, "country_code", "country_rate")
+    medians = stored(exact_medians(staged).withColumnRenamed(key, "_median_key"), "medians")
     out = (staged
            .join(species, F.col(key).eqNullSafe(F.col("_species_rate_key")), "left")
            .join(country, F.col("country_code").eqNullSafe(F.col("_country_rate_key")), "left")
@@ -52,8 +63,8 @@ def review_features(staged: DataFrame, reviewed: DataFrame) -> DataFrame:
         *staged.columns,
         F.log1p(count).alias("log_count"),
         F.log1p(count / F.greatest(F.col("species_median"), F.lit(1))).alias("log_ratio"),
-        F.coalesce(F.col("species_rate"), F.lit(prior)).alias("species_rate"),
-        F.coalesce(F.col("country_rate"), F.lit(prior)).alias("country_rate"),
+        _rate("species_rate", prior),
+        _rate("country_rate", prior),
         X.null_safe_flag("is_location_private").cast("double").alias("private"),
         X.time_of_day("observation_time").alias("band"),
     )
@@ -88,7 +99,7 @@ def fail_probability(model, features: DataFrame) -> DataFrame:
 def validity_scores(staged: DataFrame) -> DataFrame:
     """Unreviewed sightings with their estimated probability of failing review."""
     rows = with_label(staged)
-    features = review_features(rows, rows.filter(F.col(LABEL).isNotNull()))
+    features = review_features(rows)
     model = fit_review_model(features.filter(F.col(LABEL).isNotNull()))
     unreviewed = features.filter(~X.null_safe_flag("is_reviewed"))
     return (fail_probability(model, unreviewed)

@@ -319,10 +319,14 @@ def exact_medians(staged: DataFrame, key: str = "ebird_scientific_name",
 
 
 def count_outlier_flags(staged: DataFrame, factor: int = 10) -> DataFrame:
-    """Sightings counting more than ``factor`` times their species' median."""
+    """Sightings counting more than ``factor`` times their species' median, taken as 1 at least.
+
+    Counts up to ``factor`` can never exceed it, so only the few larger ones are joined.
+    """
     key = "ebird_scientific_name"
     medians = exact_medians(staged).withColumnRenamed(key, "_median_key")
-    joined = staged.join(medians, F.col(key).eqNullSafe(F.col("_median_key")), "inner")
+    large = staged.filter(F.col("individual_count") > factor)
+    joined = large.join(medians, F.col(key).eqNullSafe(F.col("_median_key")), "inner")
     return (joined.filter(F.col("individual_count")
                           > factor * F.greatest(F.col("species_median"), F.lit(1)))
             .select("sub_id", "country_code", "ebird_scientific_name", "observation_date",

@@ -7,19 +7,12 @@ and applies one operator from :mod:`sightline.operators.sightings` or
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
-from sightline.operators import audits
+from sightline.operators import audits, marts
 from sightline.operators import sightings as S
-from sightline.plans.jobs import DEFAULT_AS_OF
 from sightline.plans.models import Models
 
-# Range of reference dates used when a series job is called without one.
-DEFAULT_FIRST_AS_OF = DEFAULT_AS_OF - dt.timedelta(days=14)
-DEFAULT_LAST_AS_OF = DEFAULT_AS_OF
-
 
 def _enriched(spark: SparkSession, root: str) -> DataFrame:
     return Models(spark, root).observations_with_status
@@ -89,13 +82,12 @@ def approx_species_richness(spark: SparkSession, root: str) -> DataFrame:
     return S.approx_species_richness(_enriched(spark, root))
 
 
-def weekly_trend(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def weekly_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return S.weekly_trend(_enriched(spark, root), as_of)
 
 
-def rolling_eight_day_series(spark: SparkSession, root: str, first=DEFAULT_FIRST_AS_OF,
-                             last=DEFAULT_LAST_AS_OF) -> DataFrame:
-    return S.rolling_eight_day_series(_enriched(spark, root), first, last)
+def rolling_eight_day_series(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    return S.rolling_eight_day_series(_enriched(spark, root), *marts.date_range(first, last))
 
 
 # -- staged sightings ----------------------------------------------------------
@@ -195,9 +187,8 @@ def synonym_resolution(spark: SparkSession, root: str) -> DataFrame:
     return audits.synonym_resolution(spark, Models(spark, root).raw("taxonomy"))
 
 
-def daily_summaries(spark: SparkSession, root: str, first=DEFAULT_FIRST_AS_OF,
-                    last=DEFAULT_LAST_AS_OF) -> DataFrame:
-    return S.dated_summaries(_enriched(spark, root), first, last)
+def daily_summaries(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    return S.dated_summaries(_enriched(spark, root), *marts.date_range(first, last))
 
 
 def validity_classifier(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ loaders' rules from :mod:`sightline.sources.landed`, and writes Parquet:
 * the assessment snapshot is replaced as a whole, and only from a complete
   paged fetch.
 
-Jobs that write return the rows read back from what they wrote.
+Jobs that write return the rows they wrote.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import expressions as X
 from sightline.operators import staging
-from sightline.plans.jobs import DEFAULT_AS_OF
+from sightline.operators.marts import as_date
 from sightline.sources import landed, schemas, tables
 
 
@@ -29,20 +29,22 @@ def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return tables.scan_table(spark, root, name)
 
 
-def _date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
-
-
 # -- countries and requests --------------------------------------------------
 
 def scan_countries(spark: SparkSession, root: str) -> DataFrame:
     return landed.scan_countries(_raw(spark, root, "countries"))
 
 
-def request_manifest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def load_country_list(spark: SparkSession, file: str, stored_list: str) -> DataFrame:
+    """Replace the stored country list by the rows of a country file."""
+    tables.replace_snapshot(landed.read_countries_csv(spark, file), stored_list)
+    return spark.read.schema(schemas.COUNTRIES).parquet(stored_list)
+
+
+def request_manifest(spark: SparkSession, root: str, as_of=None,
                      days: int = 1) -> DataFrame:
     """One request per country with a code and per day from as_of - days to as_of - 1."""
-    as_of = _date(as_of)
+    as_of = as_date(as_of)
     lo, hi = as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
     countries = landed.scan_countries(_raw(spark, root, "countries")).filter(
         F.col("country_code").isNotNull())
@@ -100,7 +102,7 @@ def country_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
     return request_outcomes(_raw(spark, root, "observation_responses"))
 
 
-def silent_countries(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def silent_countries(spark: SparkSession, root: str, as_of=None,
                      days: int = 7) -> DataFrame:
     """Countries without sightings on any request date of the ``days`` before ``as_of``.
 
@@ -108,7 +110,7 @@ def silent_countries(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     silent exactly when its last request date before ``as_of`` is missing or
     older than the window.
     """
-    as_of = _date(as_of)
+    as_of = as_date(as_of)
     lo = as_of - dt.timedelta(days=days)
     last = (_raw(spark, root, "observations").select("countryCode", "request_date")
             .filter(F.col("request_date") < F.lit(as_of))
@@ -128,7 +130,7 @@ def latest_request_date(responses: DataFrame) -> Column:
 
 def day_rows(responses: DataFrame, countries: DataFrame, request_date=None) -> DataFrame:
     """Raw sighting rows one request date's landed replies give (latest date if None)."""
-    day = latest_request_date(responses) if request_date is None else F.lit(_date(request_date))
+    day = latest_request_date(responses) if request_date is None else F.lit(as_date(request_date))
     return landed.load_observation_rows(responses.filter(F.col("request_date") == day),
                                         countries)
 
@@ -140,7 +142,7 @@ def _read_sightings(spark: SparkSession, path: str) -> DataFrame:
 
 def observation_daily_load(spark: SparkSession, root: str, request_date=None,
                            target: str | None = None) -> DataFrame:
-    """Append one request date's sightings to the raw table and return them.
+    """Append one request date's sightings to the raw table and return just these rows.
 
     ``request_date`` defaults to the latest landed date; ``target`` to a new
     table in the shared work folder.
@@ -149,10 +151,7 @@ def observation_daily_load(spark: SparkSession, root: str, request_date=None,
     responses = _raw(spark, root, "observation_responses")
     batch = day_rows(responses, _raw(spark, root, "countries"), request_date)
     tables.append_observations(batch, target)
-    written = _read_sightings(spark, target)
-    if request_date is None:
-        return written.filter(F.col("request_date") == latest_request_date(responses))
-    return written.filter(F.col("request_date") == F.lit(_date(request_date)))
+    return batch
 
 
 def replace_day(spark: SparkSession, responses: DataFrame, countries: DataFrame,
@@ -162,12 +161,18 @@ def replace_day(spark: SparkSession, responses: DataFrame, countries: DataFrame,
     Only that date's partition is replaced; when the new batch is empty its
     old rows are removed and every other day is still left untouched.
     """
-    day = _date(request_date)
+    day = as_date(request_date)
     batch = day_rows(responses, countries, day)
-    tables.replace_partition(spark, batch, table, "request_date", day, schemas.OBSERVATIONS)
+    tables.replace_days(batch, table, "request_date", [day], order=["obsDt"])
     return _read_sightings(spark, table)
 
 
+def reload_day(spark: SparkSession, root: str, table: str, request_date) -> DataFrame:
+    """:func:`replace_day` from the landed replies under ``root``."""
+    return replace_day(spark, _raw(spark, root, "observation_responses"), _raw(spark, root, "countries"),
+                       request_date, table)
+
+
 def observation_backfill(spark: SparkSession, root: str, first=None, last=None,
                          target: str | None = None) -> DataFrame:
     """Load every request date in [first, last] from one scan of the landed replies.
@@ -179,9 +184,9 @@ def observation_backfill(spark: SparkSession, root: str, first=None, last=None,
     target = target or f"{tables.fresh_folder(spark, 'backfill')}/observations"
     responses = _raw(spark, root, "observation_responses")
     if first is not None:
-        responses = responses.filter(F.col("request_date") >= F.lit(_date(first)))
+        responses = responses.filter(F.col("request_date") >= F.lit(as_date(first)))
     if last is not None:
-        responses = responses.filter(F.col("request_date") <= F.lit(_date(last)))
+        responses = responses.filter(F.col("request_date") <= F.lit(as_date(last)))
     batch = landed.load_observation_rows(responses, _raw(spark, root, "countries"))
     tables.append_observations(batch, target)
     return _read_sightings(spark, target)
@@ -275,31 +280,35 @@ def status_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     both = o.join(n, ["taxon_scientific_name", "scopes"], "full")
     change = (F.when(F.col("_o").isNull(), "added").when(F.col("_n").isNull(), "removed")
               .otherwise("changed"))
-    return (both.filter(~F.col("old_code").eqNullSafe(F.col("new_code"))
-                        | F.col("_o").isNull() | F.col("_n").isNull())
+    return (both.filter(~F.col("old_code").eqNullSafe(F.col("new_code")))
             .select("taxon_scientific_name", "scopes", change.alias("change"),
                     "old_code", "new_code"))
 
 
-def upsert_statuses(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Current statuses after merging: the new code where the new snapshot has the pair."""
-    o = current_statuses(old)
-    n = current_statuses(new)
-    kept_old = o.join(n.select("taxon_scientific_name", "scopes"),
-                      ["taxon_scientific_name", "scopes"], "left_anti")
-    return n.unionByName(kept_old)
+def upsert_assessments(old: DataFrame, new: DataFrame) -> DataFrame:
+    """All new assessments, and the old ones that no new one supersedes.
+
+    A new assessment supersedes the old ones of the same name, scope and
+    ``latest`` flag.
+    """
+    keys = ("taxon_scientific_name", "scopes", "latest")
+    superseded = new.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return new.unionByName(old.join(superseded, same, "left_anti"))
 
 
 def assessment_snapshot_diff(spark: SparkSession, root: str,
-                             target: str | None = None) -> DataFrame:
-    """Changes between the stored snapshot and a fresh complete fetch.
+                             snapshot: str | None = None) -> DataFrame:
+    """Changes that a fresh complete fetch makes to a snapshot, which it then updates.
 
-    The merged statuses are written to ``target`` (a new table by default).
+    ``snapshot`` is the table to compare with and to update. By default it is
+    a new table that starts from the stored assessments.
     """
-    work = tables.fresh_folder(spark, "snapshot-diff")
-    target = target or f"{work}/statuses"
-    old = _raw(spark, root, "assessments")
+    old = (spark.read.schema(schemas.ASSESSMENTS).parquet(snapshot) if snapshot
+           else _raw(spark, root, "assessments"))
     new = refresh_snapshot(spark, _raw(spark, root, "assessment_pages"),
-                           f"{work}/assessments")
-    upsert_statuses(old, new).write.mode("overwrite").parquet(target)
-    return status_changes(old, new)
+                           tables.fresh_folder(spark, "fetched-assessments"))
+    changes = tables.stored(status_changes(old, new), "status-changes")
+    tables.replace_snapshot(upsert_assessments(old, new),
+                            snapshot or tables.fresh_folder(spark, "assessments"))
+    return changes

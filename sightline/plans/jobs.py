@@ -6,13 +6,11 @@ DataFrame. Jobs that store tables write them under a fresh folder of the
 cluster's shared work folder (see :func:`sightline.sources.tables.work_root`)
 and return what they read back.
 
-Reference dates default to ``DEFAULT_AS_OF``; a scheduler passes the run date.
+Reference dates default to the current date in UTC.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +18,6 @@ from sightline.functions import expressions as X
 from sightline.operators import marts, quality
 from sightline.plans.models import Models
 
-# Reference date used when a job is called without one.
-DEFAULT_AS_OF = dt.date(2024, 7, 1)
-
 
 def stage_observations(spark: SparkSession, root: str) -> DataFrame:
     return Models(spark, root).stage_observations
@@ -52,11 +47,11 @@ def observations_with_status(spark: SparkSession, root: str) -> DataFrame:
     return Models(spark, root).observations_with_status
 
 
-def weekly_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def weekly_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return Models(spark, root).weekly_summary(as_of)
 
 
-def species_by_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def species_by_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Distinct species and individuals per date and global status of the summary.
 
     The summary's day totals do not enter this result, so the summary groups

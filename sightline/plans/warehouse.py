@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from sightline.operators import enrich, marts, quality, staging
 from sightline.operators import sightings as S
-from sightline.plans.analysis import DEFAULT_FIRST_AS_OF, DEFAULT_LAST_AS_OF
-from sightline.plans.jobs import DEFAULT_AS_OF
 from sightline.plans.models import Models
 from sightline.sources import tables
 
@@ -44,8 +42,37 @@ def _store(spark: SparkSession, df: DataFrame, root: str, layer: str, name: str,
     return spark.read.parquet(path).select(*columns)
 
 
+def publish_summary(spark: SparkSession, enriched: str, view: str, as_of=None) -> DataFrame:
+    """Publish the eight-day summary of a stored table as a view in the catalog.
+
+    The view outlives the session. Without ``as_of`` its window ends with
+    yesterday (UTC) whenever it is read.
+    """
+    today = (f"DATE'{marts.as_date(as_of).isoformat()}'" if as_of
+             else "CAST(to_utc_timestamp(current_timestamp(), current_timezone()) AS DATE)")
+    keys = ", ".join(f"`{key}`" for key in marts.SUMMARY_KEYS)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW `{view}` AS
+        WITH checklists AS (
+            SELECT {keys}, sub_id, sum(individual_count) AS individuals FROM parquet.`{enriched}`
+            WHERE observation_date BETWEEN date_sub({today}, {marts.WINDOW_DAYS}) AND date_sub({today}, 1)
+            GROUP BY {keys}, sub_id),
+        totals AS (
+            SELECT {keys}, sum(individuals) AS total_individuals, nullif(count(sub_id), 0) AS checklists
+            FROM checklists GROUP BY {keys}),
+        days AS (
+            SELECT observation_date, sum(individuals) AS total_birds_observed
+            FROM checklists GROUP BY observation_date)
+        SELECT {keys}, total_individuals,
+               sign(total_individuals) * ((200 * abs(total_individuals) + checklists) DIV (2 * checklists)) / 100
+                   AS individuals_per_checklist,
+               total_birds_observed
+        FROM totals JOIN days USING (observation_date)""")
+    return spark.table(view)
+
+
 def build_models(spark: SparkSession, raw_root: str, built_root: str,
-                 as_of=DEFAULT_AS_OF) -> dict[str, tuple[str, DataFrame]]:
+                 as_of=None) -> dict[str, tuple[str, DataFrame]]:
     """Rebuild every stored model from the raw tables; returns name -> (layer, table)."""
     m = Models(spark, raw_root)
     built: dict[str, tuple[str, DataFrame]] = {}
@@ -58,8 +85,8 @@ def build_models(spark: SparkSession, raw_root: str, built_root: str,
                 "observations_with_taxonomy")
     m7 = _store(spark, enrich.observations_with_status(m6, m5), built_root, INTERMEDIATE,
                 "observations_with_status", partition_by="observation_date")
-    summary = marts.weekly_summary(m7, as_of)
-    tables.publish_view(summary, SUMMARY_VIEW)
+    summary = publish_summary(spark, f"{built_root.rstrip('/')}/{INTERMEDIATE}/observations_with_status",
+                              SUMMARY_VIEW, as_of)
     for name, layer, df in (("stage_observations", STAGING, m1),
                             ("stage_assessments", STAGING, m2),
                             ("stage_taxonomy", STAGING, m3),
@@ -78,7 +105,7 @@ def build_report(spark: SparkSession, built: dict[str, tuple[str, DataFrame]]) -
     return spark.createDataFrame(rows, "model STRING, layer STRING, row_count BIGINT")
 
 
-def warehouse_model_build(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def warehouse_model_build(spark: SparkSession, root: str, as_of=None,
                           target: str | None = None) -> DataFrame:
     target = target or tables.fresh_folder(spark, "warehouse")
     return build_report(spark, build_models(spark, root, target, as_of))
@@ -101,7 +128,7 @@ def run_quality_tests(spark: SparkSession, built: dict[str, tuple[str, DataFrame
     return report
 
 
-def model_quality_tests(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
+def model_quality_tests(spark: SparkSession, root: str, as_of=None,
                         target: str | None = None, fail_on_error: bool = False) -> DataFrame:
     """Build the warehouse, then run and store every not-NULL assertion.
 
@@ -117,117 +144,108 @@ def write_daily_marts(spark: SparkSession, obs_status: DataFrame, first, last,
                       target: str) -> DataFrame:
     """Store the summary of every reference date in [first, last], one folder per date.
 
-    Dynamic partition overwrite replaces exactly the reference dates of this
-    run; stored dates outside the range keep their files.
+    Exactly the reference dates of this run are replaced, also those that now
+    have no rows; stored dates outside the range keep their files.
     """
+    first, last = marts.date_range(first, last)
     dated = S.dated_summaries(obs_status, first, last)
-    columns = dated.columns
-    (dated.hint("rebalance", "as_of").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(target))
-    stored = spark.read.parquet(target).select(*columns)
-    return stored.filter(F.col("as_of").between(F.lit(marts.as_date(first)),
-                                                F.lit(marts.as_date(last))))
+    days = [first + dt.timedelta(days=n) for n in range((last - first).days + 1)]
+    tables.replace_days(dated, target, "as_of", days)
+    return (spark.read.schema(dated.schema).parquet(target).select(*dated.columns)
+            .filter(F.col("as_of").between(F.lit(first), F.lit(last))))
 
 
-def daily_mart_snapshot(spark: SparkSession, root: str, first=DEFAULT_FIRST_AS_OF,
-                        last=DEFAULT_LAST_AS_OF, target: str | None = None) -> DataFrame:
-    target = target or f"{tables.fresh_folder(spark, 'daily-marts')}/weekly_summary"
+def daily_mart_snapshot(spark: SparkSession, root: str, first=None, last=None,
+                        target: str | None = None) -> DataFrame:
+    target = target or tables.fresh_folder(spark, 'daily-marts')
     return write_daily_marts(spark, Models(spark, root).observations_with_status, first, last,
                              target)
 
 
-# -- incremental summary --------------------------------------------------------
+# -- incremental tables ----------------------------------------------------------
+#
+# Both tables below are partitioned by request date and, within it, by observation
+# date. Loading a request date replaces all that it gave before; reading a window of
+# observation dates leaves the folders of all other dates unread.
 
 PARTIAL_KEYS = marts.SUMMARY_KEYS + ("sub_id",)
+BATCH = "request_date"
 
 
-def summary_partials(obs_status: DataFrame) -> DataFrame:
-    """Per summary group and checklist, the individuals counted: the mergeable grain.
+def batches(raw: DataFrame, request_dates=None) -> list[dt.date]:
+    """The given request dates (also as comma-separated text), or all that ``raw`` holds."""
+    if request_dates is None:
+        return [row[0] for row in raw.select(BATCH).where(F.col(BATCH).isNotNull()).distinct().collect()]
+    if isinstance(request_dates, str):
+        request_dates = request_dates.split(",")
+    return [marts.as_date(d) for d in request_dates]
 
-    Sums add across batches and distinct checklists are recovered by
-    counting checklists after merging, so partials of different batches
-    combine exactly.
-    """
-    dated = obs_status.filter(F.col("observation_date").isNotNull())
-    return marts.checklist_partials(dated).withColumnRenamed("_individuals", "individuals")
+
+def enriched_batches(m: Models, days) -> DataFrame:
+    """Enriched sightings of some request dates, with their request date."""
+    carry = (BATCH,)
+    raw = m.raw("observations").filter(F.col(BATCH).isin(days))
+    return enrich.observations_with_status(
+        enrich.observations_with_taxonomy(staging.stage_observations(raw, carry),
+                                          m.stage_crosswalk, m.stage_taxonomy, carry),
+        m.status_by_scope, carry)
 
 
-def add_summary_batch(spark: SparkSession, raw_batch: DataFrame, dims: Models,
-                      partials_path: str, batch_id: str) -> None:
-    """Fold one batch of raw sightings into the stored per-date partials.
+def add_summary_batches(spark: SparkSession, root: str, partials: str, request_dates=None) -> None:
+    """Fold request dates into the stored partials: individuals per group and checklist.
 
-    Partials are stored by (observation_date, batch); a batch writes only the
-    dates its rows fall on, and rerunning a batch replaces its own files.
+    Sums add across batches, and distinct checklists are recovered by counting
+    checklists after merging, so partials of different batches combine exactly.
     """
-    enriched = enrich.observations_with_status(
-        enrich.observations_with_taxonomy(staging.stage_observations(raw_batch),
-                                          dims.stage_crosswalk, dims.stage_taxonomy),
-        dims.status_by_scope)
-    (summary_partials(enriched).withColumn("batch", F.lit(batch_id))
-     .hint("rebalance", "observation_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("observation_date", "batch").parquet(partials_path))
+    m = Models(spark, root)
+    days = batches(m.raw("observations"), request_dates)
+    dated = enriched_batches(m, days).filter(F.col("observation_date").isNotNull())
+    tables.replace_days(marts.checklist_partials(dated, (BATCH, *marts.SUMMARY_KEYS))
+                        .withColumnRenamed("_individuals", "individuals"),
+                        partials, BATCH, days, within=["observation_date"])
 
 
-def summary_from_partials(spark: SparkSession, partials_path: str, as_of,
+def summary_from_partials(spark: SparkSession, partials: str, as_of=None,
                           days: int = marts.WINDOW_DAYS) -> DataFrame:
     """The eight-day summary from stored partials; only the window's folders are read."""
-    partials = marts.trailing_days(spark.read.parquet(partials_path), as_of, days)
-    merged = partials.groupBy(*PARTIAL_KEYS).agg(F.sum("individuals").alias("_individuals"))
+    kept = marts.trailing_days(spark.read.parquet(partials), as_of, days)
+    merged = kept.groupBy(*PARTIAL_KEYS).agg(F.sum("individuals").alias("_individuals"))
     return marts.summary_with_day_totals(merged).select(*marts.SUMMARY_COLUMNS)
 
 
-def weekly_summary_incremental(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                               target: str | None = None) -> DataFrame:
-    """Maintain the summary from request-date batches, then read it for ``as_of``.
+def weekly_summary_incremental(spark: SparkSession, root: str, as_of=None,
+                               target: str | None = None, request_dates=None) -> DataFrame:
+    """Fold request dates into the partials stored at ``target``, then summarise for ``as_of``.
 
-    The sightings table is processed as two batches of request dates (the
-    history before the last two windows, then the rest, late rows included),
-    showing that batches merge to the same result as a full rebuild.
+    A daily run names its new ``request_dates``; by default every request date
+    is processed. The same partials serve any reference date.
     """
-    target = target or f"{tables.fresh_folder(spark, 'summary-partials')}/partials"
-    m = Models(spark, root)
-    raw = m.raw("observations")
-    split = marts.as_date(as_of) - dt.timedelta(days=2 * marts.WINDOW_DAYS)
-    early = F.col("request_date") < F.lit(split)
-    add_summary_batch(spark, raw.filter(early), m, target, "history")
-    add_summary_batch(spark, raw.filter(~early), m, target, f"from-{split.isoformat()}")
+    target = target or tables.fresh_folder(spark, "summary-partials")
+    add_summary_batches(spark, root, target, request_dates)
     return summary_from_partials(spark, target, as_of)
 
 
-# -- incremental enrichment -------------------------------------------------------
+def refresh_enriched(spark: SparkSession, root: str, table: str, request_dates=None) -> DataFrame:
+    """Enrich the raw sightings of the given request dates into ``table``.
 
-def refresh_enriched(spark: SparkSession, root: str, table: str, request_dates) -> DataFrame:
-    """Re-enrich only the raw sightings of the given request dates into ``table``.
-
-    ``table`` holds the enriched sightings plus their ``request_date``,
-    partitioned by it. Each listed date's partition is replaced (dynamic
-    partition overwrite), so a daily run costs one day of sightings instead
-    of a rebuild of all history, and rerunning a date is harmless. Rows are
-    ordered by observation date within each file, so the Parquet statistics
-    let a date-window query skip most row groups. The dimensions are small
-    and read whole; when they change, rebuild with :func:`build_models`.
+    A daily run costs one day of sightings instead of a rebuild of all history,
+    and rerunning a date is harmless. The dimensions are small and read whole;
+    when they change, rebuild with :func:`build_models`.
     """
-    days = [marts.as_date(d) for d in request_dates]
     m = Models(spark, root)
-    raw = m.raw("observations").filter(F.col("request_date").isin(days))
-    carry = ("request_date",)
-    enriched = enrich.observations_with_status(
-        enrich.observations_with_taxonomy(staging.stage_observations(raw, carry),
-                                          m.stage_crosswalk, m.stage_taxonomy, carry),
-        m.status_by_scope, carry)
-    (enriched.hint("rebalance", "request_date").sortWithinPartitions("observation_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("request_date").parquet(table))
+    days = batches(m.raw("observations"), request_dates)
+    tables.replace_days(enriched_batches(m, days), table, BATCH, days, within=["observation_date"])
     return spark.read.parquet(table)
 
 
-def summary_from_enriched(spark: SparkSession, table: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The eight-day summary read from a table kept by :func:`refresh_enriched`.
+def summary_from_enriched(spark: SparkSession, table: str, as_of=None) -> DataFrame:
+    """The eight-day summary read from a table kept by :func:`refresh_enriched`."""
+    return marts.weekly_summary(spark.read.parquet(table).drop(BATCH), as_of)
 
-    The window filter on observation date is pushed to the Parquet scan,
-    where the per-file ordering by observation date lets most row groups be
-    skipped from their statistics.
-    """
-    enriched = spark.read.parquet(table).drop("request_date")
-    return marts.weekly_summary(enriched, as_of)
+
+def weekly_summary_from_store(spark: SparkSession, root: str, as_of=None,
+                              target: str | None = None, request_dates=None) -> DataFrame:
+    """Bring the enriched table at ``target`` up to date, then summarise from it alone."""
+    target = target or tables.fresh_folder(spark, "enriched")
+    refresh_enriched(spark, root, target, request_dates)
+    return summary_from_enriched(spark, target, as_of)

@@ -28,11 +28,23 @@ RECORD_FIELDS = ("comName", "sciName", "obsDt", "lat", "lng", "howMany", "obsVal
                  "obsReviewed", "locationPrivate", "subId")
 
 
+def is_json_value(body) -> Column:
+    """True when the text is one complete, valid JSON value and nothing else.
+
+    The text must be the only element of an array and the only field of an
+    object written around it, so text after the value never passes. Repeated
+    field names and values of any size are accepted.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    element = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    fields = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), body, F.lit("}"))))
+    return F.coalesce((element == 1) & (fields == 1), F.lit(False))
+
+
 def is_json_array(body) -> Column:
     """True when the text is one complete, valid JSON array."""
     body = F.col(body) if isinstance(body, str) else body
-    return (F.try_parse_json(body).isNotNull()
-            & F.json_array_length(body).isNotNull())
+    return F.json_array_length(body).isNotNull() & is_json_value(body)
 
 
 def is_decisive(status="status", body="body") -> Column:
@@ -90,10 +102,12 @@ def read_countries_csv(spark, path: str) -> DataFrame:
     """Read the semicolon-separated, BOM-prefixed country file as text columns.
 
     Every value is kept as text (codes keep leading zeros and ``NA`` stays a
-    code); empty fields are NULL. Columns get the stored table's names.
+    code); empty fields are NULL; quoted values may hold separators, doubled
+    quotes and line breaks. Columns get the stored table's names.
     """
     raw = (spark.read.option("sep", ";").option("header", True).option("encoding", "UTF-8")
            .option("nullValue", "").option("mode", "PERMISSIVE")
+           .option("multiLine", True).option("escape", '"')
            .schema(schemas.COUNTRIES_CSV).csv(path))
     stored = [c.split(" ")[0] for c in schemas.COUNTRIES.split(", ")]
     return raw.toDF(*stored)
@@ -151,8 +165,7 @@ def page_assessment_count(body="body") -> Column:
     NULL when the body is not valid JSON."""
     body = F.col(body) if isinstance(body, str) else body
     n = F.json_array_length(F.get_json_object(body, "$.assessments"))
-    return F.when(F.try_parse_json(body).isNull(), F.lit(None).cast("bigint")).otherwise(
-        F.coalesce(n, F.lit(0)).cast("bigint"))
+    return F.when(is_json_value(body), F.coalesce(n, F.lit(0)).cast("bigint"))
 
 
 def page_stops(status="status", body="body") -> Column:

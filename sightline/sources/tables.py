@@ -7,10 +7,10 @@ partitioning the table needs for pruning.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.sources import schemas
 
@@ -39,51 +39,48 @@ def append_observations(df: DataFrame, path: str) -> None:
     """Append a batch to the raw sightings table, one folder per request date.
 
     No deduplication: loading a day twice doubles its rows, as the daily load
-    always has. Use :func:`replace_observation_days` for an idempotent rerun.
+    always has. Use :func:`replace_days` for an idempotent rerun.
     """
     by_request_date(df).write.mode("append").partitionBy("request_date").parquet(path)
 
 
-def replace_observation_days(df: DataFrame, path: str) -> None:
-    """Replace exactly the request-date partitions present in ``df``.
+def replace_day(df: DataFrame, path: str, column: str, day, within=()) -> None:
+    """Replace everything a table partitioned by date holds for one day, also with nothing.
 
-    Dynamic partition overwrite rewrites only the folders the batch touches;
-    every other day keeps its files.
+    ``within`` names further partition columns below the date.
     """
-    (by_request_date(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("request_date").parquet(path))
+    (df.drop(column).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*within).parquet(f"{path.rstrip('/')}/{column}={day.isoformat()}"))
 
 
-def replace_partition(spark: SparkSession, df: DataFrame, path: str, column: str, value,
-                      ddl: str) -> None:
-    """Replace one partition of a partitioned Parquet table, even with no rows.
+def replace_days(df: DataFrame, path: str, column: str, days, within=(), order=()) -> None:
+    """Replace the given days of a table partitioned by date; other days keep their files.
 
-    The table is registered as an external catalog table for the duration of
-    the call and written with a static-partition ``INSERT OVERWRITE``, which
-    removes the partition's old files whether or not the batch has rows. Other
-    partitions are never touched. ``ddl`` is the full table schema with the
-    partition column last.
+    A day without rows in ``df`` ends up empty. Days new to the table are
+    written together; those that it already holds are replaced one by one.
     """
-    name = f"_replace_{uuid.uuid4().hex}"
-    view = f"{name}_batch"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY ({column}) "
-              f"LOCATION '{path}'")
-    try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        df.drop(column).createOrReplaceTempView(view)
-        literal = f"DATE'{value.isoformat()}'" if hasattr(value, "isoformat") else repr(value)
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({column} = {literal}) "
-                  f"SELECT * FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark = df.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    files = folder(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    held = [day for day in days if files.exists(folder(f"{path.rstrip('/')}/{column}={day.isoformat()}"))]
+    fresh = [day for day in days if day not in held]
+
+    def rows(some):
+        return df.filter(F.col(column).isin(some)).hint("rebalance", column).sortWithinPartitions(column, *within, *order)
+
+    if fresh:
+        rows(fresh).write.mode("append").partitionBy(column, *within).parquet(path)
+    for day in held:
+        replace_day(rows([day]), path, column, day, within)
 
 
 def replace_snapshot(df: DataFrame, path: str) -> None:
-    """Replace a whole snapshot table."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace a whole snapshot table.
+
+    The rows are computed and stored elsewhere first, so a failure while
+    computing them leaves the old snapshot as it was, and ``df`` may read it.
+    """
+    stored(df, "new-snapshot").write.mode("overwrite").parquet(path)
 
 
 def materialize_table(df: DataFrame, root: str, layer: str, name: str,
@@ -97,30 +94,32 @@ def materialize_table(df: DataFrame, root: str, layer: str, name: str,
     return path
 
 
-def publish_view(df: DataFrame, name: str) -> None:
-    """Expose a lazily evaluated model as a session view."""
-    df.createOrReplaceTempView(name)
-
-
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables a job writes for itself.
 
-    This is the cluster's checkpoint folder when one is configured (it must be
-    visible to every executor), else the SQL warehouse folder.
+    This is the cluster's checkpoint folder, which every executor must reach.
+    Only a local session may go without one; it uses the SQL warehouse folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under :func:`work_root` for one run of a job."""
-    path = f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Path of a new, unique folder under :func:`work_root` for one run of a job."""
+    return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back.
+
+    This cuts its lineage, and its size is then known to the optimizer.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -55,7 +55,11 @@ def dedup_replies(spark: SparkSession, landing: str, target: str, checkpoint: st
 
 def ingest_replies(spark: SparkSession, landing: str, countries: DataFrame, target: str,
                    checkpoint: str) -> DataFrame:
-    """Keep the raw sightings table in step with newly landed replies."""
+    """Keep the raw sightings table in step with newly landed replies.
+
+    Land the replies in folders by ``request_date``: a micro-batch then reads
+    only the dates that it touches.
+    """
 
     def load_dates(batch: DataFrame, batch_id: int) -> None:
         dates = [r["request_date"] for r in
@@ -65,18 +69,7 @@ def ingest_replies(spark: SparkSession, landing: str, countries: DataFrame, targ
         landed_so_far = spark.read.schema(schemas.OBSERVATION_RESPONSES).parquet(landing)
         touched = landed_so_far.filter(F.col("request_date").isin(dates))
         rows = landed.load_observation_rows(touched, countries)
-        # Dates whose decisive replies now carry records; the others must end
-        # up with an empty partition even if an earlier batch filled it.
-        with_records = {r["request_date"] for r in
-                        landed.select_responses(touched)
-                        .filter(F.json_array_length("body") > 0)
-                        .select("request_date").distinct().collect()}
-        if with_records:
-            tables.replace_observation_days(rows, target)
-        for day in dates:
-            if day not in with_records:
-                tables.replace_partition(spark, rows.limit(0), target, "request_date", day,
-                                         schemas.OBSERVATIONS)
+        tables.replace_days(rows, target, "request_date", dates, order=["obsDt"])
 
     replies = read_stream(spark, landing, schemas.OBSERVATION_RESPONSES)
     query = (replies.select("request_date").writeStream.foreachBatch(load_dates)

@@ -55,13 +55,14 @@ def test_approx_quantiles_rank_error(spark, medium):
 
 
 def test_review_scores_separate_held_out_sightings(spark, medium):
+    learnt = F.when(F.abs(F.xxhash64("sub_id")) % 10 < 7, F.col(review.LABEL))
     rows = (review.with_label(jobs.stage_observations(spark, medium))
-            .withColumn("_train", F.abs(F.xxhash64("sub_id")) % 10 < 7))
+            .withColumn("_outcome", F.col(review.LABEL)).withColumn(review.LABEL, learnt))
     known = F.col(review.LABEL).isNotNull()
-    features = review.review_features(rows, rows.filter(known & F.col("_train")))
-    model = review.fit_review_model(features.filter(known & F.col("_train")))
-    scored = review.fail_probability(model, features.filter(known & ~F.col("_train")))
-    pairs = [(r[0], r[1]) for r in scored.select("fail_probability", review.LABEL).collect()]
+    features = review.review_features(rows)
+    model = review.fit_review_model(features.filter(known))
+    scored = review.fail_probability(model, features.filter(~known & F.col("_outcome").isNotNull()))
+    pairs = [(r[0], r[1]) for r in scored.select("fail_probability", "_outcome").collect()]
     positives = [p for p, y in pairs if y == 1.0]
     negatives = sorted(p for p, y in pairs if y == 0.0)
     assert positives and negatives

@@ -79,7 +79,7 @@ def test_failing_quality_run_raises_after_storing_report(spark, small):
     assert report.count() == 52
 
 
-def test_refreshed_summary_pushes_date_window_to_scan(spark, small):
+def test_refreshed_summary_reads_only_its_dates(spark, small):
     import os
     import tempfile
 
@@ -89,4 +89,5 @@ def test_refreshed_summary_pushes_date_window_to_scan(spark, small):
             .select("request_date").distinct().collect()]
     warehouse.refresh_enriched(spark, small, table, days)
     text = plan_text(warehouse.summary_from_enriched(spark, table))
-    assert "GreaterThanOrEqual(observation_date," in text
+    filters = [line for line in text.splitlines() if line.startswith("PartitionFilters:")]
+    assert any("observation_date" in line and ">=" in line for line in filters)

@@ -10,11 +10,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sightline.functions import expressions as X
 from sightline.operators import marts
-from sightline.sources import landed, schemas
+from sightline.sources import landed, schemas, tables
 
 
 def _single(spark, values, ddl, expr):
@@ -158,14 +159,14 @@ def test_countries_csv_keeps_codes_as_text(spark):
     path = os.path.join(folder, "countries.csv")
     header = ";".join(c.split("`")[1] for c in schemas.COUNTRIES_CSV.split(", "))
     # Made-up country rows in the file's layout.
-    lines = ["001;World;002;Africa;202;Sub-Saharan Africa;014;Eastern Africa;Namibia;516;NA;NAM;;;",
-             "001;World;;;;;;;Antarctica;010;AQ;ATA;;;"]
+    lines = ['001;World;002;Africa;202;Sub-Saharan Africa;014;Eastern Africa;"Novia; the ""old"" land";516;NA;NVA;;;',
+             "001;World;;;;;;;Polaria;010;AQ;PLA;;;"]
     with open(path, "w", encoding="utf-8-sig") as fh:
         fh.write(header + "\n" + "\n".join(lines) + "\n")
     df = landed.read_countries_csv(spark, path)
     assert df.columns[0] == "global_code"
     rows = landed.scan_countries(df).collect()
-    assert [tuple(r) for r in rows] == [("NA", "Namibia", "Africa"), ("AQ", "Antarctica", None)]
+    assert [tuple(r) for r in rows] == [("NA", 'Novia; the "old" land', "Africa"), ("AQ", "Polaria", None)]
     assert df.select("m49_code").collect()[1][0] == "010"
 
 
@@ -182,3 +183,42 @@ def test_union_and_sort_batches(spark):
     rows = landed.sort_batch(landed.union_batches(a, b, a)).collect()
     assert [r["obsDt"] for r in rows] == ["2024-01-01", "2024-01-02", "2024-01-02", None]
     assert rows[0]["subId"] is None and rows[1]["howMany"] is None
+
+
+@pytest.mark.parametrize(("body", "array"), [
+    ('[]', True), ('[{"a": 1, "a": 2}]', True), (' [1, [2]] ', True), ('[{"a":1}] x', False), ('[{"a":1}', False), ('[1], [2]', False),
+    ('[1]] , [[2]', False), ('[1], "b": [2]', False), ('{"a": []}', False), ('null', False), ('', False), (None, False)])
+def test_only_one_whole_json_array_counts(spark, body, array):
+    assert _single(spark, [body], "b STRING", landed.is_json_array("b")) == [array]
+
+
+def test_replies_and_pages_of_any_size_are_read(spark):
+    record = '{"taxon_scientific_name": "X", "note": "%s"}' % ("n" * 1000)
+    large = spark.range(1).select(F.array_join(F.array_repeat(F.lit(record), 20000), ",").alias("items"))
+    found = large.select(landed.is_json_array(F.concat(F.lit("["), "items", F.lit("]"))),
+                         landed.page_assessment_count(F.concat(F.lit('{"assessments": ['), "items", F.lit("]}")))).first()
+    assert tuple(found) == (True, 20000)
+
+
+def test_pages_with_repeated_fields_count_and_broken_ones_do_not(spark):
+    pages = ['{"x": 1, "x": 2, "assessments": [{}]}', '{"assessments": [{}]} x', '{"assessments": [{}', '{"y": 1}', None]
+    assert _single(spark, pages, "b STRING", landed.page_assessment_count("b")) == [1, None, None, 0, None]
+
+
+def test_nothing_may_follow_a_date_text(spark):
+    found = _single(spark, ["2024-01-05", "2024-01-05\n", "2024-01-05 06:00\n"], "d STRING", X.datetime_date(X.parse_datetime("d")))
+    assert found == [dt.date(2024, 1, 5), None, None]
+
+
+def test_a_cluster_needs_a_shared_work_folder():
+    class Cluster:
+        """Stands in for a session on a cluster without a checkpoint folder."""
+        class sparkContext:
+            master = "yarn"
+            getCheckpointDir = staticmethod(lambda: None)
+
+        class conf:
+            get = staticmethod(lambda key, default=None: default)
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        tables.work_root(Cluster)

@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sightline.plans import analysis, ingest, jobs, warehouse
@@ -16,6 +17,7 @@ from sightline.sources import schemas, tables
 from tests.matching import normalized
 from tests.tables import observation, write_tables
 
+AS_OF = dt.date(2024, 7, 1)
 D1, D2 = dt.date(2024, 1, 8), dt.date(2024, 1, 9)
 BODY = ('[{"comName": "Alpha", "sciName": "Aus unus", "obsDt": "2024-01-09 06:00", '
         '"lat": 1.0, "lng": 2.0, "howMany": 3, "subId": "N1"}]')
@@ -47,7 +49,7 @@ def test_daily_load_appends(spark):
     first = ingest.observation_daily_load(spark, root, D2, target)
     assert first.count() == 1
     assert first.first()["countryName"] == "France"
-    ingest.observation_daily_load(spark, root, D2, target)
+    assert ingest.observation_daily_load(spark, root, D2, target).count() == 1
     assert spark.read.parquet(target).count() == 2
 
 
@@ -113,8 +115,10 @@ def test_status_changes_and_upsert(spark):
                for r in ingest.status_changes(old, new).collect()}
     assert changes == {"A": ("changed", "VU", "EN"), "C": ("removed", "EN", None),
                        "D": ("added", None, "CR")}
-    merged = {r["taxon_scientific_name"]: r["code"]
-              for r in ingest.upsert_statuses(old, new).collect()}
+    both = ingest.upsert_assessments(old, new)
+    assert both.columns == old.columns
+    assert normalized(ingest.upsert_assessments(both, new).collect()) == normalized(both.collect())
+    merged = {r["taxon_scientific_name"]: r["code"] for r in ingest.current_statuses(both).collect()}
     assert merged == {"A": "EN", "B": "LC", "C": "EN", "D": "CR"}
 
 
@@ -132,9 +136,63 @@ def test_daily_marts_replace_only_the_dates_run(spark, medium):
 
 
 def test_incremental_summary_equals_rebuild(spark, medium):
-    incremental = warehouse.weekly_summary_incremental(spark, medium)
-    rebuilt = jobs.weekly_summary(spark, medium)
-    assert normalized(incremental.collect()) == normalized(rebuilt.collect())
+    rebuilt = normalized(jobs.weekly_summary(spark, medium, AS_OF).collect())
+    assert normalized(warehouse.weekly_summary_incremental(spark, medium, AS_OF).collect()) == rebuilt
+    assert normalized(warehouse.weekly_summary_from_store(spark, medium, AS_OF).collect()) == rebuilt
+
+
+@pytest.mark.parametrize("job", [warehouse.weekly_summary_incremental, warehouse.weekly_summary_from_store])
+def test_daily_runs_into_one_table_equal_rebuilds(spark, job):
+    def sightings(*days):
+        return [observation("FR", f"S{d}{n}", "Alpha", "Aus unus", f"2024-01-{d - late:02d} 06:00", float(d + n),
+                            request_date=dt.date(2024, 1, d)) for d in days for n, late in enumerate((0, 0, 3))]
+
+    target = os.path.join(tempfile.mkdtemp(prefix="daily-"), "table")
+    landed = [8, 9, 10]
+    root = write_tables(spark, {"observations": sightings(*landed)})
+    runs = [("2024-01-11", "2024-01-10,2024-01-08,2024-01-09", landed), ("2024-01-12", "2024-01-11", [*landed, 11]),
+            ("2024-01-13", "2024-01-12", [*landed, 11, 12]), ("2024-01-13", "2024-01-12", [*landed, 11, 12]),
+            ("2024-01-13", "2024-01-09", [8, 10, 11, 12])]
+    for as_of, days, present in runs:
+        write_tables(spark, {"observations": sightings(*present)}, root)
+        found = job(spark, root, as_of, target, days)
+        assert normalized(found.collect()) == normalized(jobs.weekly_summary(spark, root, as_of).collect())
+
+
+def test_daily_marts_drop_dates_that_have_no_rows_any_more(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="marts-"), "summaries")
+    root = _root(spark, [])
+    assert warehouse.daily_mart_snapshot(spark, root, D2, dt.date(2024, 1, 10), target).count() == 3
+    empty = write_tables(spark, {})
+    assert warehouse.daily_mart_snapshot(spark, empty, D2, D2, target).count() == 0
+    assert {r["as_of"] for r in spark.read.parquet(target).collect()} == {dt.date(2024, 1, 10)}
+
+
+def test_published_summary_outlives_the_session(spark, medium):
+    warehouse.build_models(spark, medium, tempfile.mkdtemp(prefix="built-"), AS_OF)
+    expected = normalized(jobs.weekly_summary(spark, medium, AS_OF).collect())
+    assert normalized(spark.newSession().table("weekly_summary").collect()) == expected
+
+
+def test_reference_date_defaults_to_today(spark):
+    yesterday = dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+    root = write_tables(spark, {"observations": [observation("FR", "A", "Alpha", "Aus unus", f"{yesterday} 06:00", 2.0)]})
+    assert jobs.weekly_summary(spark, root).first()["observation_date"] == yesterday
+    warehouse.build_models(spark, root, tempfile.mkdtemp(prefix="built-"))
+    assert spark.table("weekly_summary").first()["total_individuals"] == 2
+
+
+def test_snapshot_diff_updates_the_given_snapshot(spark, medium):
+    snapshot = os.path.join(tempfile.mkdtemp(prefix="snapshot-"), "assessments")
+    tables.scan_table(spark, medium, "assessments").write.parquet(snapshot)
+    assert ingest.assessment_snapshot_diff(spark, medium, snapshot).count() > 0
+    again = ingest.assessment_snapshot_diff(spark, medium, snapshot)
+    assert again.where("change != 'removed'").count() == 0
+
+
+def test_codes_missing_on_both_sides_are_no_change(spark):
+    old = spark.createDataFrame([("A", "1", None, "Global", True)], schemas.ASSESSMENTS)
+    assert ingest.status_changes(old, old.limit(0)).count() == ingest.status_changes(old, old).count() == 0
 
 
 def test_daily_summaries_match_each_reference_date(spark, medium):
@@ -157,8 +215,8 @@ def test_refreshing_enriched_days_rebuilds_the_model(spark, medium):
     rebuilt = jobs.observations_with_status(spark, medium)
     assert normalized(refreshed.drop("request_date").select(*rebuilt.columns).collect()) == \
         normalized(rebuilt.collect())
-    assert normalized(warehouse.summary_from_enriched(spark, table).collect()) == \
-        normalized(jobs.weekly_summary(spark, medium).collect())
+    assert normalized(warehouse.summary_from_enriched(spark, table, AS_OF).collect()) == \
+        normalized(jobs.weekly_summary(spark, medium, AS_OF).collect())
 
 
 def test_daily_load_without_records_is_empty_and_typed(spark):

@@ -12,7 +12,7 @@ from sightline.plans import analysis, checking_sql, jobs
 from tests.matching import assert_same_rows
 from tests.tables import observation, write_tables
 
-AS_OF = jobs.DEFAULT_AS_OF
+AS_OF = dt.date(2024, 7, 1)
 
 
 @pytest.fixture(scope="module")
