@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.components import components
 from sightline.llm.word_hashes import mixed, shingles, word_hashes
-from sightline.llm.work import read_table, stored
+from sightline.llm.work import free_shuffle_files, read_table, stored
 
 #: Ratio between the largest and the smallest size of the sets that share a blocking.
 SPAN = 1.4
@@ -196,10 +196,13 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
     classes = stored(sketches.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first")), "classes")
     postings = (sketches.join(classes, (sketches["key"] == classes["key"]) & (F.col("doc_id") == F.col("first")), "left_semi")
                 .select(F.explode("lists").alias("list"), "doc_id"))
-    shared = (postings.groupBy("list").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other"))
-              .where("leader != other").drop("other"))
+    shared = stored(postings.groupBy("list").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other"))
+                    .where("leader != other").drop("other"), "shared-lists")
+    free_shuffle_files(docs.sparkSession)
     members = stored(postings.join(shared, "list"), "postings")
+    free_shuffle_files(docs.sparkSession)
     sets = stored(sets_of(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), width), "sets")
+    free_shuffle_files(docs.sparkSession)
 
     stars = members.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
     clusters = stored(components(stars), "clusters")

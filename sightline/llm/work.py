@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps.
+
+    Spark keeps them until the driver collects the plans that wrote them as garbage, which
+    it may put off while executors' disks fill up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def words_of(text):
     """Array of a text's words; NULL counts as an empty text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"{SPACE}+"), "")
