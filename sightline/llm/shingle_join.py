@@ -194,14 +194,16 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     sketches = stored(sketch(docs, width, percent), "sketches")
     classes = stored(sketches.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first")), "classes")
-    postings = (sketches.join(classes, (sketches["key"] == classes["key"]) & (F.col("doc_id") == F.col("first")), "left_semi")
-                .select(F.explode("lists").alias("list"), "doc_id"))
+    # Short lists of ids are stored, so that Spark sees whether it can broadcast them instead of shuffling texts.
+    equal = stored(sketches.select("key", "doc_id").join(classes, "key").where("doc_id != first").drop("first"), "equal-sets")
+    postings = sketches.join(equal, ["doc_id", "key"], "left_anti").select(F.explode("lists").alias("list"), "doc_id")
     shared = stored(postings.groupBy("list").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other"))
                     .where("leader != other").drop("other"), "shared-lists")
     free_shuffle_files(docs.sparkSession)
     members = stored(postings.join(shared, "list"), "postings")
     free_shuffle_files(docs.sparkSession)
-    sets = stored(sets_of(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), width), "sets")
+    candidates = stored(members.select("doc_id").distinct(), "candidates")
+    sets = stored(sets_of(docs.join(candidates, "doc_id", "left_semi"), width), "sets")
     free_shuffle_files(docs.sparkSession)
 
     stars = members.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
@@ -216,7 +218,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
 
 def one_of_each(docs: DataFrame, **how) -> DataFrame:
     """``docs`` without the documents that a near duplicate with a smaller doc_id stands for."""
-    copies = near_duplicates(docs, **how).where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
+    copies = stored(near_duplicates(docs, **how).where("doc_id != component_id").select(F.col("doc_id").alias("_copy")), "copies")
     return docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
 
 
