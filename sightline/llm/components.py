@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.work import stored
+from sightline.llm.work import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -23,12 +23,15 @@ def components(links: DataFrame) -> DataFrame:
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = (both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .where("a != b").distinct())
-        large = stored(large, "links")
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(low, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
+        large_links = stored(large, "links")
+        low = large_links.groupBy("a").agg(F.min("b").alias("low"))
+        small = (large_links.join(low, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
                                              F.col("low").alias("b")).distinct())
         after = stored(small, "links")
-        if same(edges, after):
+        discard(large_links)
+        done = same(edges, after)
+        discard(edges)
+        if done:
             return after.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 after.select("b", "b").distinct())
         edges = after

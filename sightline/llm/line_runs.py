@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightline.llm.work import SPACE, read_table, stored, words_of
+from sightline.llm.work import SPACE, discard, read_table, stored, words_of
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
@@ -62,9 +62,11 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     first = (found.join(shared, "fingerprint", "left_semi").groupBy("passage")
              .agg(F.min(F.struct("doc_id", "first", "last")).alias("origin"), F.count("*").alias("n")).where("n > 1"))
     later = ((F.col("doc_id") != F.col("origin.doc_id")) | (F.col("first") > F.col("origin.last")))
-    return (found.join(first, "passage").where(later)
-            .select("doc_id", F.explode(F.sequence("first", "last")).alias("at"))
-            .groupBy("doc_id").agg(F.collect_set("at").alias("lines")))
+    runs = stored(found.join(first, "passage").where(later)
+                  .select("doc_id", F.explode(F.sequence("first", "last")).alias("at"))
+                  .groupBy("doc_id").agg(F.collect_set("at").alias("lines")), "line-runs")
+    discard(found)
+    return runs
 
 
 def without_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:

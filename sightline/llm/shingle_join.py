@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.components import components
 from sightline.llm.word_hashes import mixed, shingles, word_hashes
-from sightline.llm.work import free_shuffle_files, read_table, stored
+from sightline.llm.work import discard, free_shuffle_files, read_table, stored
 
 #: Ratio between the largest and the smallest size of the sets that share a blocking.
 SPAN = 1.4
@@ -40,6 +40,8 @@ SPAN = 1.4
 CHECK_COST = 8
 #: Sets that a task compares at once, and elements that it holds in a matrix at once.
 PART, COLUMNS = 500, 8192
+#: Postings that a task scans at once, on average.
+SCANNED = 500_000
 
 
 def blocks(size: int, percent: int) -> int:
@@ -189,31 +191,79 @@ def links_within(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .groupBy("task", "large", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
+def leaders(lists: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each posting list with its smallest document, and the distinct (smallest, other) pairs on the lists."""
+    order = np.lexsort((docs, lists))
+    lists, docs = lists[order], docs[order]
+    new = np.concatenate((np.ones(min(len(lists), 1), bool), lists[1:] != lists[:-1]))
+    pairs = np.stack((docs[new][np.cumsum(new) - 1], docs), axis=1)
+    return lists[new], docs[new], np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+
+
+def scan_lists(sketches: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the documents of each posting list.
+
+    Every batch of documents first scans its own lists and sends on one document for each, so
+    a list that very many documents share burdens no task. The documents found together meet
+    again on a list named for the smallest of them. Lists travel in ranges, without a row each.
+    """
+    ranges = 1 + (sketches.agg(F.sum(F.size("lists"))).first()[0] or 0) // SCANNED
+
+    def send(batches):
+        for batch in batches:
+            sizes = batch.column("lists").value_lengths().to_numpy()
+            one_of_equal = np.zeros(len(sizes), bool)
+            one_of_equal[np.unique(batch.column("key").dictionary_encode().indices.to_numpy(), return_index=True)[1]] = True
+            chosen = np.repeat(one_of_equal, sizes)
+            lists, docs, pairs = leaders(batch.column("lists").flatten().to_numpy()[chosen],
+                                         np.repeat(batch.column("doc_id").to_numpy(), sizes)[chosen])
+            named = mixed(pairs[:, 0].view(np.uint64)).view(np.int64) if len(pairs) else pairs[:, 0]
+            lists, docs = np.concatenate((lists, named, named)), np.concatenate((docs, pairs[:, 0], pairs[:, 1]))
+            order = np.argsort(lists)
+            lists, docs = lists[order], docs[order]
+            part = ((lists >> 32) + 2**31) * ranges >> 32
+            starts = np.flatnonzero(np.concatenate((np.ones(min(len(part), 1), bool), part[1:] != part[:-1])))
+            ends = pa.array(np.append(starts, len(part)), pa.int32())
+            yield pa.record_batch([pa.array(part[starts], pa.int64()), pa.ListArray.from_arrays(ends, pa.array(lists)),
+                                   pa.ListArray.from_arrays(ends, pa.array(docs))], ["part", "lists", "docs"])
+
+    def scan(table: pa.Table) -> pa.Table:
+        lists, docs = (np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks]) for name in ("lists", "docs"))
+        pairs = leaders(lists, docs)[2]
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return (sketches.where("n_shingles > 0").select("doc_id", "key", "lists")
+            .mapInArrow(send, "part long, lists array<long>, docs array<long>")
+            .groupBy("part").applyInArrow(scan, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links reach."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     sketches = stored(sketch(docs, width, percent), "sketches")
-    classes = stored(sketches.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first")), "classes")
-    # Short lists of ids are stored, so that Spark sees whether it can broadcast them instead of shuffling texts.
-    equal = stored(sketches.select("key", "doc_id").join(classes, "key").where("doc_id != first").drop("first"), "equal-sets")
-    postings = sketches.join(equal, ["doc_id", "key"], "left_anti").select(F.explode("lists").alias("list"), "doc_id")
-    shared = stored(postings.groupBy("list").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("other"))
-                    .where("leader != other").drop("other"), "shared-lists")
-    free_shuffle_files(docs.sparkSession)
-    members = stored(postings.join(shared, "list"), "postings")
-    free_shuffle_files(docs.sparkSession)
-    candidates = stored(members.select("doc_id").distinct(), "candidates")
-    sets = stored(sets_of(docs.join(candidates, "doc_id", "left_semi"), width), "sets")
+    classes = sketches.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
+    sized = stored(sketches.select("key", "doc_id", "n_shingles").join(classes, "key", "left")
+                   .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "sized")
+    met = stored(scan_lists(sketches), "met")
+    discard(sketches)
     free_shuffle_files(docs.sparkSession)
 
-    stars = members.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+    firsts = sized.select("doc_id", "first").distinct()
+    stars = (met.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
+             .select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
     clusters = stored(components(stars), "clusters")
-    found = stored(components(links_within(clusters, sets, percent)), "components")
-
-    reached = classes.join(found, F.col("first") == F.col("node"), "left").select(
-        "key", F.coalesce("component", "first").alias("component_id"))
-    return sketches.join(reached, "key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    discard(met)
+    # The short list of ids is stored, so that Spark sees whether it can broadcast it instead of shuffling texts.
+    candidates = stored(clusters.select(F.col("node").alias("doc_id")), "candidates")
+    sets = stored(sets_of(docs.join(candidates, "doc_id", "left_semi"), width), "sets")
+    free_shuffle_files(docs.sparkSession)
+    links = stored(links_within(clusters, sets, percent), "similar")
+    discard(sets, candidates, clusters)
+    free_shuffle_files(docs.sparkSession)
+    found = stored(components(links), "components")
+    discard(links)
+    return sized.join(found, F.col("first") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, **how) -> DataFrame:

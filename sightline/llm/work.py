@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import gc
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: White space that separates words; everything else belongs to a word.
 SPACE = r"[\x20\x09-\x0D]"
+#: Folders that ``stored`` wrote in this run, by table.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,7 +39,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = f"{shared_folder(df.sparkSession)}/{purpose}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes the folders of tables that ``stored`` returned and that nothing reads any more."""
+    for table in tables:
+        jvm = table.sparkSession._jvm
+        path = jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def free_shuffle_files(spark: SparkSession) -> None:
