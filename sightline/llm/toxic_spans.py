@@ -17,6 +17,7 @@ model knows no toxic word and scores every text 0.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,6 +62,14 @@ def words(texts: list[str | None]) -> Words:
     return Words(np.concatenate(features), np.concatenate(places), np.cumsum(sizes) - sizes, sizes)
 
 
+def parts(of: Words, size: int = 200_000) -> Iterator[tuple[slice, Words]]:
+    """Whole texts in parts of about ``size`` words, each with its place among all words."""
+    ends = of.begins + of.sizes
+    for texts in np.split(np.arange(len(ends)), np.flatnonzero(np.diff(ends // size)) + 1):
+        at = slice(of.begins[texts[0]], ends[texts[-1]])
+        yield at, Words(of.features[at], of.places[at], of.begins[texts] - at.start, of.sizes[texts])
+
+
 @dataclass
 class Field:
     """Feature weights for the toxic state, transition weights, and the document curve."""
@@ -121,34 +130,46 @@ def train(texts: list[str | None], toxic: np.ndarray, rounds: int = 30, rate: fl
     field = Field(np.zeros(1 << BITS), -4.0, np.zeros((2, 2)), (1.0, 0.0))
     if not (toxic == 1).any() or not (toxic == 0).any():
         return Field(field.weights, -30.0, field.moves, (1.0, -30.0))
-    of = words(texts)
+    order = np.argsort([len(text or "") for text in texts], kind="stable")  # a part's texts are about equally long
+    toxic, of = toxic[order], words([texts[i] for i in order])
     truth = labelled_words(of, toxic)
-    inner = np.ones(len(truth), bool)
-    inner[of.begins[of.sizes > 0]] = False
-    inner = np.flatnonzero(inner)
-    states = truth.astype(np.int64)
-    moved = np.bincount(2 * states[inner - 1] + states[inner], minlength=4).reshape(2, 2)
     squares, bias_square, move_squares = np.full(1 << BITS, 1e-8), 1e-8, np.full((2, 2), 1e-8)
     for _ in range(rounds):
-        alone, before, after = field.passes(of)
-        odds = before * after
-        miss = truth - odds / (1 + odds)
-        slope = sum(np.bincount(feature, miss, 1 << BITS) for feature in of.features.T) - decay * field.weights
+        slope, bias_slope, move_slope = -decay * field.weights, 0.0, -decay * field.moves
+        for at, part in parts(of):
+            alone, before, after = field.passes(part)
+            odds = before * after
+            miss = truth[at] - odds / (1 + odds)
+            for feature in part.features.T:
+                slope += np.bincount(feature, miss, 1 << BITS)
+            bias_slope += miss.sum()
+            move_slope += moves_missed(field, part, truth[at], alone, before, after)
         squares += slope**2
+        bias_square += bias_slope**2
+        move_squares += move_slope**2
         field.weights += rate * slope / np.sqrt(squares)
-        bias_square += miss.sum() ** 2
-        field.bias += rate * miss.sum() / np.sqrt(bias_square)
-        back, ahead = before[inner - 1], alone[inner] * after[inner]
-        joint = np.exp(field.moves)[:, :, None] * np.stack((np.stack((np.ones_like(back), ahead)), np.stack((back, back * ahead))))
-        slope = moved - (joint / joint.sum(axis=(0, 1))).sum(axis=2) - decay * field.moves
-        move_squares += slope**2
-        field.moves += 0.1 * slope / np.sqrt(move_squares)
-    _, before, after = field.passes(of)
-    odds = before * after
-    field.curve = logistic_curve(np.log(by_text(of, (odds / (1 + odds)) ** 2) + 1e-3), toxic)
+        field.bias += rate * bias_slope / np.sqrt(bias_square)
+        field.moves += 0.1 * move_slope / np.sqrt(move_squares)
+    toxic_words = []
+    for _, part in parts(of):
+        _, before, after = field.passes(part)
+        odds = before * after
+        toxic_words.append(by_text(part, (odds / (1 + odds)) ** 2))
+    field.curve = logistic_curve(np.log(np.concatenate(toxic_words) + 1e-3), toxic)
     return field
 
 
+def moves_missed(field: Field, of: Words, truth: np.ndarray, alone: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Labelled moves between neighbouring words' states, less the moves that the field expects."""
+    inner = np.ones(len(truth), bool)
+    inner[of.begins[of.sizes > 0]] = False
+    inner, states = np.flatnonzero(inner), truth.astype(np.int64)
+    moved = np.bincount(2 * states[inner - 1] + states[inner], minlength=4).reshape(2, 2)
+    back, ahead = before[inner - 1], alone[inner] * after[inner]
+    joint = np.exp(field.moves)[:, :, None] * np.stack((np.stack((np.ones_like(back), ahead)), np.stack((back, back * ahead))))
+    return moved - (joint / joint.sum(axis=(0, 1))).sum(axis=2)
+
+
 def logistic_curve(x: np.ndarray, y: np.ndarray, steps: int = 50, decay: float = 0.1) -> tuple[float, float]:
     """Slope and shift of the logistic curve through 0/1 outcomes, by Newton's method."""
     rows, found = np.stack((x, np.ones_like(x)), axis=1), np.zeros(2)
