@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.llm.work import stored
+
 
 def host_of(url: Column) -> Column:
     """Lower-case host of an absolute URL, or NULL."""
@@ -44,7 +46,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def with_list_verdicts(captures: DataFrame, entries: DataFrame, url: str = "url", fetched: str = "fetched_at") -> DataFrame:
     """``captures`` with ``verdict``: host, blocked, and the domain and date of the entry that blocks.
 
-    Of several valid entries the one for the most specific domain is named.
+    Of several valid entries the one for the most specific domain is named. The listed hosts
+    are stored, so that Spark knows their size: it broadcasts a short table, and otherwise can
+    split the pages of a host that has very many.
     """
     keyed = captures.withColumn("_host", host_of(F.col(url)))
     hosts = keyed.select(F.col("_host").alias("host")).where("host is not null").distinct()
@@ -52,6 +56,7 @@ def with_list_verdicts(captures: DataFrame, entries: DataFrame, url: str = "url"
              .join(validity_intervals(entries), "domain")
              .groupBy(F.col("host").alias("_listed_host"))
              .agg(F.sort_array(F.collect_list(F.struct((-F.length("domain")).alias("rank"), "since", "until", "domain"))).alias("_intervals")))
+    found = stored(found, "listed-hosts")
     valid = F.filter("_intervals", lambda x: (x["since"] <= F.col(fetched)) & F.coalesce(F.col(fetched) < x["until"], F.lit(True)))
     entry = F.get(valid, F.lit(0))
     return (keyed.join(found, F.col("_host") == F.col("_listed_host"), "left")
