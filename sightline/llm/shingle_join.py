@@ -241,11 +241,12 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
     """doc_id, n_shingles and component_id, the smallest doc_id that links reach."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     sketches = stored(sketch(docs, width, percent), "sketches")
-    classes = sketches.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
+    # Stored, so that the join can split the copies of a text that very many documents hold.
+    classes = stored(sketches.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first")), "classes")
     sized = stored(sketches.select("key", "doc_id", "n_shingles").join(classes, "key", "left")
                    .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "sized")
     met = stored(scan_lists(sketches), "met")
-    discard(sketches)
+    discard(sketches, classes)
     free_shuffle_files(docs.sparkSession)
 
     firsts = sized.select("doc_id", "first").distinct()
