@@ -7,11 +7,14 @@ not judged on three documents alone. The verdicts are joined back to the documen
 
 * a document that breaks a base rule (too few words, too much repetition) goes;
 * a document that breaks only a host rule (many symbols, many repeated lines) goes
-  if its host's shrunk failure rate is too high, and stays on any other host;
+  if it lies further beyond the rule than its host's shrunk failure rate allows. A host
+  that fails twice as often as hosts do by the prior is allowed nothing, a usual host half
+  the way to a document that consists mostly of symbols or repeated lines, and such a
+  document goes on any host;
 * a document that breaks no rule stays, whatever its host.
 
 A NULL text has no words, so it breaks the base rule. Documents without a host are
-never judged by a host verdict. Repeated rows are measured and judged each by itself.
+never judged by a host verdict, so only the last of these limits holds for them. Repeated rows are measured and judged each by itself.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from sightline.llm.work import SPACE, read_table, stored, words_of
 #: Length in words of the windows in which repetition is sought.
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
+#: A document with more than this percentage of symbols or repeated lines goes on any host.
+MOST = 50
 
 
 def repeated_words(windows):
@@ -75,23 +80,35 @@ def measure(docs: DataFrame, host: str = "source", carried: list[str] | None = N
 
 def with_failures(measured: DataFrame, min_words: int = 20, max_repeat_pct: int = 30,
                   max_symbol_pct: int = 10, max_dup_line_pct: int = 30) -> DataFrame:
-    """Adds ``base_failed`` and ``host_rule_failed`` to measured documents."""
+    """Adds ``base_failed``, ``host_rule_failed`` and ``excess`` to measured documents.
+
+    ``excess`` tells how far a document is beyond the host rules: 0 at their limits, 1 at ``MOST``.
+    """
+    def beyond(part, whole, limit):
+        whole = F.greatest(F.col(whole), F.lit(1))
+        return (100 * F.col(part) - limit * whole) / (max(MOST - limit, 1) * whole)
+
     base = ((F.col("n_words") < min_words)
             | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")))
     soft = ((100 * F.col("n_symbols") > max_symbol_pct * F.col("word_chars"))
             | (100 * F.col("n_dup_lines") > max_dup_line_pct * F.col("n_lines")))
-    return measured.withColumns({"base_failed": base, "host_rule_failed": soft})
+    excess = F.greatest(beyond("n_symbols", "word_chars", max_symbol_pct), beyond("n_dup_lines", "n_lines", max_dup_line_pct))
+    return measured.withColumns({"base_failed": base, "host_rule_failed": soft, "excess": excess})
 
 
 def host_verdicts(judged: DataFrame, max_failure_rate: float = 0.5) -> DataFrame:
-    """One row per host: documents, failures, shrunk failure rate and verdict."""
+    """One row per host: documents, failures, shrunk failure rate and ``allowed``, the excess it may have.
+
+    Nothing is allowed from twice the prior's mean on, nor from ``max_failure_rate`` on.
+    """
     failed = (F.col("base_failed") | F.col("host_rule_failed")).cast("long")
     hosts = stored(judged.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count("*").alias("n_docs"), F.sum(failed).alias("n_failed")), "hosts")
     alpha, beta = beta_prior(hosts)
     rate = (F.col("n_failed") + alpha) / (F.col("n_docs") + alpha + beta)
+    worst = min(2 * alpha / (alpha + beta), max_failure_rate)
     return hosts.select("host", "n_docs", "n_failed", rate.alias("failure_rate"),
-                        (rate > max_failure_rate).alias("host_rejected"))
+                        F.greatest(1 - rate / worst, F.lit(0.0)).alias("allowed"))
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:
@@ -116,8 +133,8 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
 def judge(docs: DataFrame, host: str = "source", carried: list[str] | None = None, **thresholds) -> DataFrame:
     """Measures, host rate and ``kept`` for every document, which is told as in ``measure``."""
     judged = stored(with_failures(measure(docs, host, carried), **thresholds), "measures")
-    hosts = host_verdicts(judged).select("host", "failure_rate", "host_rejected")
-    sent_away = F.col("host_rule_failed") & F.coalesce("host_rejected", F.lit(False))
+    hosts = host_verdicts(judged).select("host", "failure_rate", "allowed")
+    sent_away = F.col("host_rule_failed") & (F.col("excess") > F.coalesce("allowed", F.lit(1.0)))
     return judged.join(hosts, "host", "left").withColumn("kept", ~F.col("base_failed") & ~sent_away)
 
 

@@ -38,6 +38,21 @@ def test_host_verdicts_decide_on_documents_that_break_only_host_rules(spark):
     assert kept == {38, 39, *range(100, 140), 200}
 
 
+def test_hosts_that_mix_good_and_bad_documents(spark):
+    good = prose(1, 40)
+    # Made-up texts: 12 %, 38 % and 100 % symbols.
+    slightly, far, whole = good + " " + "#" * 28, good + " " + "#" * 120, "## ** " * 3 + " ".join("#" * n for n in range(1, 30))
+    rows = []
+    for host in range(12):
+        failing = 40 if host == 0 else 10  # of 100 documents
+        texts = [whole, far, slightly] + ["too short"] * (failing - 3) + [good] * (100 - failing)
+        rows += [(1000 * host + n, text, "en", f"host{host}", 0) for n, text in enumerate(texts)]
+    rows += [(20000, whole, "en", None, 0), (20001, far, "en", None, 0)]
+    judged = host_quality.judge(spark.createDataFrame(rows, SCHEMA)).where("host_rule_failed and not base_failed")
+    kept = {r["document"]["doc_id"] for r in judged.where("kept").collect()}
+    assert kept == {1000 * host + 2 for host in range(1, 12)} | {20001}
+
+
 def test_few_documents_do_not_condemn_a_host(spark):
     hosts = [(f"h{n}", 100, 5 + n % 3) for n in range(50)] + [("tiny", 1, 1), ("bad", 100, 95)]
     alpha, beta = host_quality.beta_prior(spark.createDataFrame(hosts, "host string, n_docs long, n_failed long"))
