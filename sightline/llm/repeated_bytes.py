@@ -12,6 +12,8 @@ twice enter it.
   prefix doubling. Suffixes of the dictionary with equal ranks at ``length`` bytes are
   repeated strings. Phrases reach ``length`` bytes beyond their last start, so a suffix never
   has to be told apart by the phrases that follow it.
+* A line that very many texts hold between different neighbours gives as many phrases with
+  one trigger. They are too many for one sort, so their strings are counted by hash instead.
 
 The parse, which says where each phrase occurs, then carries the results back to the texts.
 All bytes that a repeated string covers are removed, the first occurrence included.
@@ -25,17 +27,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.word_hashes import BYTES, mixed, powers
-from sightline.llm.work import read_table, stored
+from sightline.llm.work import discard, read_table, stored
 
 #: Bytes under the rolling hash.
 TRIGGER = 48
 #: Texts are parsed in pieces of so many string starts, so that places fit into 24 bits.
 PIECE = 1 << 23
-#: About so many bytes of phrases are sorted at once.
+#: About so many bytes of phrases are sorted at once. Triggers with more are counted by string.
 SORTED_BYTES = 4 << 20
 
 
@@ -110,7 +112,7 @@ def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
         keys = keys << np.uint64(8) | text[k : k + count]
     open_, known = np.arange(count), 8
     ranks = np.zeros(len(text), np.uint64)
-    while True:
+    while len(keys):
         order = np.argsort(keys)
         ordered = keys[order]
         fresh = np.concatenate(([True], ordered[1:] != ordered[:-1], [True]))
@@ -127,6 +129,7 @@ def suffix_ranks(text: np.ndarray, length: int) -> np.ndarray:
         keys = ranks[open_] << np.uint64(32) | later[later > 0]
         ranks[before] = 0
         known += step
+    return ranks
 
 
 def repeated_starts(dictionary: DataFrame, length: int) -> DataFrame:
@@ -175,6 +178,47 @@ def repeated_starts(dictionary: DataFrame, length: int) -> DataFrame:
     return dictionary.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(rows, "phrase long, offset int, run int")
 
 
+def strings(dictionary: DataFrame, length: int) -> DataFrame:
+    """trigger, phrase, single, offset and string, the hash of the ``length`` bytes from there, for each string start."""
+
+    def rows(batches):
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 1000):
+                some = batch.slice(begin, 1000)
+                content = some.column("bytes").to_pylist()
+                data = np.frombuffer(b"".join(content), np.uint8)
+                sizes = np.array([len(x) for x in content])
+                starts = sizes - length + 1
+                owner = np.repeat(np.arange(len(sizes)), starts)
+                offset = np.arange(len(owner)) - (np.cumsum(starts) - starts)[owner]
+                at = (np.cumsum(sizes) - sizes)[owner] + offset
+                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTES[data] * powers("up", len(data)), dtype=np.uint64)))
+                string = mixed((sums[at + length] - sums[at]) * powers("down", len(data) + 1)[at])
+                yield pa.record_batch([*(some.column(name).take(pa.array(owner)) for name in ("trigger", "phrase", "single")),
+                                       pa.array(offset.astype(np.int32)), pa.array(string.view(np.int64))],
+                                      ["trigger", "phrase", "single", "offset", "string"])
+
+    return dictionary.mapInArrow(rows, "trigger long, phrase long, single boolean, offset int, string long")
+
+
+def counted_starts(dictionary: DataFrame, length: int) -> DataFrame:
+    """What ``repeated_starts`` returns, for triggers with any number of phrases.
+
+    A phrase holds no string twice, so a string that is counted twice lies in two phrases.
+    """
+    dictionary = stored(dictionary, "common-phrases")
+    found = strings(dictionary, length)
+    # Stored, so that the join can split a string that very many phrases hold.
+    again = stored(found.groupBy("trigger", "string").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "strings")
+    place = F.row_number().over(Window.partitionBy("trigger", "phrase").orderBy("offset"))
+    runs = stored(found.where("single").join(again, ["trigger", "string"], "left_semi")
+                  .select("trigger", "phrase", "offset", (F.col("offset") - place).alias("run_id"))
+                  .groupBy("trigger", "phrase", "run_id").agg(F.min("offset").alias("offset"), F.count("*").cast("int").alias("run"))
+                  .select("phrase", "offset", "run"), "string-runs")
+    discard(dictionary, again)
+    return runs
+
+
 def phrase_bytes(places: DataFrame, docs: DataFrame, length: int) -> DataFrame:
     """``places`` (doc_id, first, starts, trigger, phrase, single) with the phrases' bytes."""
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts", "trigger", "phrase", "single")).alias("places"))
@@ -209,9 +253,17 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     found = stored(parse(docs, length).join(common, "trigger", "left_semi"), "parse")
     distinct = stored(found.groupBy("trigger", "phrase").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "starts")).alias("place")), "phrases")
-    unclear = distinct.groupBy("trigger").agg(F.min("n").alias("least"), F.count("*").alias("phrases")).where("least = 1 and phrases > 1")
-    places = distinct.join(unclear, "trigger", "left_semi").select("place.*", "trigger", "phrase", (F.col("n") == 1).alias("single"))
-    runs = repeated_starts(phrase_bytes(places, packed_texts(docs), length), length)
+    unclear = stored(distinct.groupBy("trigger").agg(F.min("n").alias("least"), F.count("*").alias("phrases"))
+                     .where("least = 1 and phrases > 1").select("trigger", "phrases"), "unclear")
+
+    def dictionary(some):
+        places = distinct.join(some, "trigger", "left_semi").select("place.*", "trigger", "phrase", (F.col("n") == 1).alias("single"))
+        return phrase_bytes(places, packed_texts(docs), length)
+
+    too_many = F.col("phrases") * 2 * length > SORTED_BYTES
+    runs = repeated_starts(dictionary(unclear.where(~too_many)), length)
+    if not unclear.where(too_many).isEmpty():
+        runs = runs.union(counted_starts(dictionary(unclear.where(too_many)), length))
     whole = distinct.where("n > 1").select("phrase", F.lit(0).alias("offset"), F.col("place.starts").alias("run"))
     begin = F.col("first") + F.col("offset")
     return found.join(whole.union(runs), "phrase").select(

@@ -51,3 +51,27 @@ def test_texts_longer_than_a_piece(spark, monkeypatch):
     assert starts.sum() == len(texts[0]) - 199 and (first[1:] == first[:-1] + starts[:-1]).all()
     rows = repeated_bytes.without_repeats(documents(spark, texts)).collect()
     assert {r["doc_id"]: bytes(r["kept"]) for r in rows} == {n: kept for n, (_, _, kept) in expected(texts, 200).items()}
+
+
+def test_a_line_between_many_different_neighbours_is_not_sorted_at_once(spark, monkeypatch):
+    limit, sort = 1 << 14, repeated_bytes.suffix_ranks
+
+    def bounded(text, length):
+        assert len(text) <= 2 * limit
+        return sort(text, length)
+
+    monkeypatch.setattr(repeated_bytes, "SORTED_BYTES", limit)
+    monkeypatch.setattr(repeated_bytes, "suffix_ranks", bounded)
+    line, passage = prose(1, 60)[:150], prose(2, 80)[:230]
+    texts = [f"{prose(10 + n, 60)}\n{passage if n % 3 == 0 else line}\n{prose(1000 + n // 2 * 2, 9)} {prose(2000 + n, 60)}" for n in range(400)]
+    rows = repeated_bytes.without_repeats(documents(spark, texts)).collect()
+    found = {r["doc_id"]: (r["n_bytes"], sum(s["until"] - s["first"] for s in r["spans"]), bytes(r["kept"])) for r in rows}
+    assert found == expected(texts, 200)
+    assert any(gone for _, gone, _ in found.values())
+
+
+def test_texts_that_share_less_than_the_length(spark):
+    shared = prose(1, 30)[:100]
+    texts = [f"{prose(2, 60)} {shared} {prose(3, 60)}", f"{prose(4, 60)} {shared} {prose(5, 60)}"]
+    rows = repeated_bytes.without_repeats(documents(spark, texts)).collect()
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in rows} == dict(enumerate(texts))
