@@ -12,8 +12,9 @@ it goes. Every run but the first is deleted.
 A run that overlaps its own first occurrence is no repetition. Lines without words
 are skipped when runs are compared and go with the run around them. NULL and empty
 texts have no lines and are returned as they are; rows without a doc_id cannot be
-placed in order and pass unchanged. Documents that share a doc_id count as one
-document for finding runs.
+placed in order and pass unchanged. Rows with equal doc_id and text count as one
+document, and all of them lose the same lines. Different texts that share a doc_id are
+documents of their own, told apart by ``version``, a hash of the text.
 """
 
 from __future__ import annotations
@@ -25,23 +26,26 @@ from sightline.llm.work import SPACE, discard, read_table, stored, words_of
 
 
 def line_hashes(docs: DataFrame) -> DataFrame:
-    """One row per line with words: doc_id, at (line number), hash, words, before, upto.
+    """One row per line with words: doc_id, version, at (line number), hash, words, before, upto.
 
     ``before`` and ``upto`` count the document's words ahead of the line and up to its end.
     """
     lines = (docs.where(F.col("doc_id").isNotNull())
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .select("doc_id", "at", F.xxhash64(F.regexp_replace("line", f"^{SPACE}+|{SPACE}+$", "")).alias("hash"),
+             .select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+             .select("doc_id", "version", "at", F.xxhash64(F.regexp_replace("line", f"^{SPACE}+|{SPACE}+$", "")).alias("hash"),
                      F.size(words_of(F.col("line"))).cast("long").alias("words"))
              .where("words > 0"))
-    so_far = Window.partitionBy("doc_id").orderBy("at", "hash").rowsBetween(Window.unboundedPreceding, 0)
-    return (lines.withColumn("upto", F.sum("words").over(so_far))
+    in_order = Window.partitionBy("doc_id", "version").orderBy("at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    # A repeated row has each line number again, next to the first one.
+    return (lines.withColumn("previous", F.lag("at", 1, -1).over(in_order)).where("previous != at").drop("previous")
+            .withColumn("upto", F.sum("words").over(so_far))
             .withColumn("before", F.col("upto") - F.col("words")))
 
 
 def windows(lines: DataFrame, min_words: int) -> DataFrame:
     """Shortest runs of at least ``min_words`` words from and up to each line."""
-    of_doc = Window.partitionBy("doc_id")
+    of_doc = Window.partitionBy("doc_id", "version")
     ahead = of_doc.orderBy("before").rangeBetween(0, min_words - 1)
     back = of_doc.orderBy("upto").rangeBetween(1 - min_words, 0)
 
@@ -50,21 +54,22 @@ def windows(lines: DataFrame, min_words: int) -> DataFrame:
                         F.min("hash").over(frame).alias("fingerprint"), F.sum("words").over(frame).alias("words"),
                         F.xxhash64(F.collect_list("hash").over(frame)).alias("passage"))
 
-    return (lines.select("doc_id", run(ahead).alias("ahead"), run(back).alias("back"))
-            .select("doc_id", F.explode(F.array("ahead", "back")).alias("run"))
-            .select("doc_id", "run.*").where(F.col("words") >= min_words).drop("words").distinct())
+    return (lines.select("doc_id", "version", run(ahead).alias("ahead"), run(back).alias("back"))
+            .select("doc_id", "version", F.explode(F.array("ahead", "back")).alias("run"))
+            .select("doc_id", "version", "run.*").where(F.col("words") >= min_words).drop("words").distinct())
 
 
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """doc_id and ``lines``, the array of line numbers that lie in later repeated runs."""
+    """doc_id, version and ``lines``, the array of line numbers that lie in later repeated runs."""
     found = stored(windows(line_hashes(docs), min_words), "line-windows")
     shared = (found.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint"))
     first = (found.join(shared, "fingerprint", "left_semi").groupBy("passage")
-             .agg(F.min(F.struct("doc_id", "first", "last")).alias("origin"), F.count("*").alias("n")).where("n > 1"))
-    later = ((F.col("doc_id") != F.col("origin.doc_id")) | (F.col("first") > F.col("origin.last")))
+             .agg(F.min(F.struct("doc_id", "version", "first", "last")).alias("origin"), F.count("*").alias("n")).where("n > 1"))
+    later = ((F.col("doc_id") != F.col("origin.doc_id")) | (F.col("version") != F.col("origin.version"))
+             | (F.col("first") > F.col("origin.last")))
     runs = stored(found.join(first, "passage").where(later)
-                  .select("doc_id", F.explode(F.sequence("first", "last")).alias("at"))
-                  .groupBy("doc_id").agg(F.collect_set("at").alias("lines")), "line-runs")
+                  .select("doc_id", "version", F.explode(F.sequence("first", "last")).alias("at"))
+                  .groupBy("doc_id", "version").agg(F.collect_set("at").alias("lines")), "line-runs")
     discard(found)
     return runs
 
@@ -72,12 +77,12 @@ def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
 def without_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with repeated runs deleted from ``text``, and ``n_lines_removed``."""
     runs = repeated_runs(docs.select("doc_id", "text"), min_words).select(
-        F.col("doc_id").alias("_run_doc"), F.col("lines").alias("_run_lines"))
+        F.col("doc_id").alias("_run_doc"), F.col("version").alias("_run_version"), F.col("lines").alias("_run_lines"))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_run_lines", i)), "\n")
-    return (docs.join(runs, F.col("doc_id") == F.col("_run_doc"), "left")
+    return (docs.join(runs, (F.col("doc_id") == F.col("_run_doc")) & (F.xxhash64("text") == F.col("_run_version")), "left")
             .withColumns({"text": F.when(F.col("_run_lines").isNull(), F.col("text")).otherwise(left),
                           "n_lines_removed": F.coalesce(F.size("_run_lines"), F.lit(0)).cast("long")})
-            .drop("_run_doc", "_run_lines"))
+            .drop("_run_doc", "_run_version", "_run_lines"))
 
 
 def with_text_left(docs: DataFrame, min_words: int = 50) -> DataFrame:

@@ -268,9 +268,20 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
 
 
 def one_of_each(docs: DataFrame, **how) -> DataFrame:
-    """``docs`` without the documents that a near duplicate with a smaller doc_id stands for."""
+    """``docs`` without the documents that a near duplicate with a smaller doc_id stands for.
+
+    Of rows with equal doc_id and text a single one stays.
+    """
     copies = stored(near_duplicates(docs, **how).where("doc_id != component_id").select(F.col("doc_id").alias("_copy")), "copies")
-    return docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    left = docs.join(copies, docs["doc_id"] == F.col("_copy"), "left_anti")
+    # Only texts of ids that occur several times are shuffled.
+    several = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("doc_id is not null and n > 1")
+                     .select(F.col("doc_id").alias("_several")), "several")
+    if several.isEmpty():
+        return left
+    listed = F.col("doc_id") == F.col("_several")
+    return left.join(several, listed, "left_anti").union(
+        left.join(several, listed, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

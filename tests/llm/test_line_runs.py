@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import random
 
-from sightline.llm import line_runs
-from tests.llm.documents import documents, prose
+from sightline.llm import line_runs, shingle_join
+from tests.llm.documents import SCHEMA, documents, prose
 
 
 def expected(texts, min_words):
@@ -50,3 +50,15 @@ def test_documents_of_which_nothing_is_left_go(spark):
     passage = "\n".join(prose(n, 20) for n in range(4))
     kept = line_runs.with_text_left(documents(spark, [passage, passage, passage + "\nown line", "", None])).collect()
     assert {r["doc_id"]: r["text"] for r in kept} == {0: passage, 2: "own line", 3: "", 4: None}
+
+
+def test_repeated_rows_and_ids_with_several_texts(spark):
+    passage = "\n".join(prose(n, 20) for n in range(4))
+    texts = [(1, "first\n" + passage), (2, passage + "\nsecond"), (2, passage + "\nsecond"), (3, "third"), (3, passage + "\nfourth")]
+    docs = spark.createDataFrame([(n, text, "en", "site", 0) for n, text in texts], SCHEMA)
+    cut = line_runs.with_text_left(docs)
+    assert sorted((r["doc_id"], r["text"]) for r in cut.collect()) == [
+        (1, "first\n" + passage), (2, "second"), (2, "second"), (3, "fourth"), (3, "third")]
+    left = shingle_join.one_of_each(cut, width=5, percent=80)
+    assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == [
+        (1, "first\n" + passage), (2, "second"), (3, "fourth"), (3, "third")]
