@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators import audits, marts
 from sightline.operators import sightings as S
-from sightline.plans.models import Models
+from sightline.plans.models import Models, enriched_sightings
 
 
 def _enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -82,12 +82,17 @@ def approx_species_richness(spark: SparkSession, root: str) -> DataFrame:
     return S.approx_species_richness(_enriched(spark, root))
 
 
-def weekly_trend(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return S.weekly_trend(_enriched(spark, root), as_of)
+# With ``enriched``, a table that ``refresh_enriched`` keeps, these two read only their dates.
 
+def weekly_trend(spark: SparkSession, root: str, as_of=None,
+                 enriched: str | None = None) -> DataFrame:
+    return S.weekly_trend(enriched_sightings(spark, root, enriched), as_of)
 
-def rolling_eight_day_series(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
-    return S.rolling_eight_day_series(_enriched(spark, root), *marts.date_range(first, last))
+
+def rolling_eight_day_series(spark: SparkSession, root: str, first=None, last=None,
+                             enriched: str | None = None) -> DataFrame:
+    return S.rolling_eight_day_series(enriched_sightings(spark, root, enriched),
+                                      *marts.date_range(first, last))
 
 
 # -- staged sightings ----------------------------------------------------------

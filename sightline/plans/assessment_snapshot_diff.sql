@@ -23,4 +23,4 @@ SELECT coalesce(o.taxon_scientific_name, n.taxon_scientific_name) AS taxon_scien
        o.code AS old_code, n.code AS new_code
 FROM old_k o FULL OUTER JOIN new_k n
   ON o.taxon_scientific_name = n.taxon_scientific_name AND o.scopes = n.scopes
-WHERE o.code IS DISTINCT FROM n.code
+WHERE o.code IS DISTINCT FROM n.code AND (SELECT complete FROM fetch_complete)

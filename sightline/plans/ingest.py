@@ -247,14 +247,19 @@ def assessment_page_audit(spark: SparkSession, root: str) -> DataFrame:
         fetch_is_complete(pages).alias("publishable"))
 
 
+def is_complete(pages: DataFrame) -> bool:
+    """Whether a fetch may be published."""
+    found = pages.select(fetch_is_complete(pages).alias("complete")).first()
+    return bool(found and found["complete"])
+
+
 def refresh_snapshot(spark: SparkSession, pages: DataFrame, snapshot: str) -> DataFrame:
     """Replace the assessment snapshot from a fetch, but only a complete one.
 
     Returns the published rows, or an empty typed result when the fetch is
     incomplete and the stored snapshot was left as it was.
     """
-    complete = pages.select(fetch_is_complete(pages).alias("c")).limit(1).collect()
-    if complete and complete[0]["c"]:
+    if is_complete(pages):
         tables.replace_snapshot(landed.flatten_assessments(landed.page_prefix(pages)), snapshot)
         return spark.read.schema(schemas.ASSESSMENTS).parquet(snapshot)
     return spark.createDataFrame([], schemas.ASSESSMENTS)
@@ -302,12 +307,15 @@ def assessment_snapshot_diff(spark: SparkSession, root: str,
     """Changes that a fresh complete fetch makes to a snapshot, which it then updates.
 
     ``snapshot`` is the table to compare with and to update. By default it is
-    a new table that starts from the stored assessments.
+    a new table that starts from the stored assessments. An incomplete fetch
+    changes nothing.
     """
     old = (spark.read.schema(schemas.ASSESSMENTS).parquet(snapshot) if snapshot
            else _raw(spark, root, "assessments"))
-    new = refresh_snapshot(spark, _raw(spark, root, "assessment_pages"),
-                           tables.fresh_folder(spark, "fetched-assessments"))
+    pages = _raw(spark, root, "assessment_pages")
+    if not is_complete(pages):
+        return status_changes(old.limit(0), old.limit(0))
+    new = refresh_snapshot(spark, pages, tables.fresh_folder(spark, "fetched-assessments"))
     changes = tables.stored(status_changes(old, new), "status-changes")
     tables.replace_snapshot(upsert_assessments(old, new),
                             snapshot or tables.fresh_folder(spark, "assessments"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import expressions as X
 from sightline.operators import marts, quality
-from sightline.plans.models import Models
+from sightline.plans.models import Models, enriched_sightings
 
 
 def stage_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -51,14 +51,16 @@ def weekly_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return Models(spark, root).weekly_summary(as_of)
 
 
-def species_by_status(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def species_by_status(spark: SparkSession, root: str, as_of=None,
+                      enriched: str | None = None) -> DataFrame:
     """Distinct species and individuals per date and global status of the summary.
 
     The summary's day totals do not enter this result, so the summary groups
-    are aggregated without them (one scan, no join back).
+    are aggregated without them (one scan, no join back). With ``enriched``, a
+    table that ``refresh_enriched`` keeps, only the window's dates are read.
     """
-    enriched = Models(spark, root).observations_with_status
-    return marts.species_by_status(marts.summarize(marts.trailing_days(enriched, as_of)))
+    rows = enriched_sightings(spark, root, enriched)
+    return marts.species_by_status(marts.summarize(marts.trailing_days(rows, as_of)))
 
 
 def observation_datetime_parse(spark: SparkSession, root: str) -> DataFrame:

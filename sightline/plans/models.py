@@ -13,18 +13,37 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators import enrich, marts, staging
-from sightline.sources import tables
+from sightline.sources import schemas, tables
+
+
+def stored_sightings(spark: SparkSession, table: str) -> DataFrame:
+    """Enriched sightings from a table partitioned by request and observation date.
+
+    A filter on either date leaves the folders of all other dates unread.
+    """
+    columns = [part.split(" ")[0].strip("`") for part in schemas.ENRICHED_OBSERVATIONS.split(", ")]
+    return (spark.read.schema(f"{schemas.ENRICHED_OBSERVATIONS}, request_date DATE").parquet(table)
+            .select(*columns))
+
+
+def enriched_sightings(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Enriched sightings: read from ``table`` where one is kept, else built from the raw tables."""
+    return stored_sightings(spark, table) if table else Models(spark, root).observations_with_status
 
 
 class Models:
-    """Raw tables under ``root`` and the models built from them."""
+    """Raw tables under ``root`` and the models built from them.
+
+    ``elsewhere`` gives other root folders for single tables, by table name.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, elsewhere: dict[str, str] | None = None):
         self.spark = spark
         self.root = root
+        self.elsewhere = elsewhere or {}
 
     def raw(self, name: str) -> DataFrame:
-        return tables.scan_table(self.spark, self.root, name)
+        return tables.scan_table(self.spark, self.elsewhere.get(name, self.root), name)
 
     @cached_property
     def stage_observations(self) -> DataFrame:

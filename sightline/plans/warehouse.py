@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from sightline.operators import enrich, marts, quality, staging
 from sightline.operators import sightings as S
-from sightline.plans.models import Models
-from sightline.sources import tables
+from sightline.plans.models import Models, enriched_sightings, stored_sightings
+from sightline.sources import schemas, tables
 
 STAGING, INTERMEDIATE, MART = "staging", "intermediate", "mart"
 SUMMARY_VIEW = "weekly_summary"
@@ -71,10 +71,10 @@ def publish_summary(spark: SparkSession, enriched: str, view: str, as_of=None) -
     return spark.table(view)
 
 
-def build_models(spark: SparkSession, raw_root: str, built_root: str,
+def build_models(spark: SparkSession, raw: str | Models, built_root: str,
                  as_of=None) -> dict[str, tuple[str, DataFrame]]:
     """Rebuild every stored model from the raw tables; returns name -> (layer, table)."""
-    m = Models(spark, raw_root)
+    m = Models(spark, raw) if isinstance(raw, str) else raw
     built: dict[str, tuple[str, DataFrame]] = {}
     m1 = _store(spark, m.stage_observations, built_root, STAGING, "stage_observations")
     m2 = _store(spark, m.stage_assessments, built_root, STAGING, "stage_assessments")
@@ -156,10 +156,14 @@ def write_daily_marts(spark: SparkSession, obs_status: DataFrame, first, last,
 
 
 def daily_mart_snapshot(spark: SparkSession, root: str, first=None, last=None,
-                        target: str | None = None) -> DataFrame:
+                        target: str | None = None, enriched: str | None = None) -> DataFrame:
+    """Store and return the summaries of a range of reference dates.
+
+    With ``enriched``, a table that :func:`refresh_enriched` keeps, only the dates that
+    the summaries cover are read.
+    """
     target = target or tables.fresh_folder(spark, 'daily-marts')
-    return write_daily_marts(spark, Models(spark, root).observations_with_status, first, last,
-                             target)
+    return write_daily_marts(spark, enriched_sightings(spark, root, enriched), first, last, target)
 
 
 # -- incremental tables ----------------------------------------------------------
@@ -208,7 +212,8 @@ def add_summary_batches(spark: SparkSession, root: str, partials: str, request_d
 def summary_from_partials(spark: SparkSession, partials: str, as_of=None,
                           days: int = marts.WINDOW_DAYS) -> DataFrame:
     """The eight-day summary from stored partials; only the window's folders are read."""
-    kept = marts.trailing_days(spark.read.parquet(partials), as_of, days)
+    schema = f"{schemas.picked(schemas.ENRICHED_OBSERVATIONS, PARTIAL_KEYS)}, individuals BIGINT, {BATCH} DATE"
+    kept = marts.trailing_days(spark.read.schema(schema).parquet(partials), as_of, days)
     merged = kept.groupBy(*PARTIAL_KEYS).agg(F.sum("individuals").alias("_individuals"))
     return marts.summary_with_day_totals(merged).select(*marts.SUMMARY_COLUMNS)
 
@@ -235,12 +240,12 @@ def refresh_enriched(spark: SparkSession, root: str, table: str, request_dates=N
     m = Models(spark, root)
     days = batches(m.raw("observations"), request_dates)
     tables.replace_days(enriched_batches(m, days), table, BATCH, days, within=["observation_date"])
-    return spark.read.parquet(table)
+    return spark.read.schema(f"{schemas.ENRICHED_OBSERVATIONS}, {BATCH} DATE").parquet(table)
 
 
 def summary_from_enriched(spark: SparkSession, table: str, as_of=None) -> DataFrame:
     """The eight-day summary read from a table kept by :func:`refresh_enriched`."""
-    return marts.weekly_summary(spark.read.parquet(table).drop(BATCH), as_of)
+    return marts.weekly_summary(stored_sightings(spark, table), as_of)
 
 
 def weekly_summary_from_store(spark: SparkSession, root: str, as_of=None,

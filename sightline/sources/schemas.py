@@ -28,6 +28,15 @@ ASSESSMENTS = (
     "scopes STRING, latest BOOLEAN"
 )
 
+# Sightings with backbone ranks and conservation status, as the joined tables hold them.
+ENRICHED_OBSERVATIONS = (
+    "sub_id STRING, country_code STRING, country_name STRING, region_name STRING, `order` STRING, "
+    "family STRING, genus STRING, common_name STRING, scientific_name STRING, observation_date DATE, "
+    "observation_time STRING, time_of_day STRING, latitude DOUBLE, longitude DOUBLE, "
+    "individual_count BIGINT, is_validated BOOLEAN, is_reviewed BOOLEAN, is_location_private BOOLEAN, "
+    "iucn_global_status STRING, iucn_regional_status STRING"
+)
+
 ASSESSMENT_PAGES = ("page INT, status INT, body STRING")
 
 # Body of one landed assessment page. year_published is read as text so that a
@@ -77,3 +86,9 @@ INPUTS = {
     "crosswalk": CROSSWALK,
     "countries": COUNTRIES,
 }
+
+
+def picked(ddl: str, names) -> str:
+    """The part of a schema that declares the named columns, in the given order."""
+    types = {part.split(" ")[0].strip("`"): part for part in ddl.split(", ")}
+    return ", ".join(types[name] for name in names)

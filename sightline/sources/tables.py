@@ -57,17 +57,22 @@ def replace_days(df: DataFrame, path: str, column: str, days, within=(), order=(
     """Replace the given days of a table partitioned by date; other days keep their files.
 
     A day without rows in ``df`` ends up empty. Days new to the table are
-    written together; those that it already holds are replaced one by one.
+    written together; those that it already holds are replaced one by one, from
+    rows that are computed and stored first, so a failure while computing them
+    leaves the table as it was. The table exists afterwards, also without any days.
     """
     spark = df.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path
     files = folder(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder(path))
     held = [day for day in days if files.exists(folder(f"{path.rstrip('/')}/{column}={day.isoformat()}"))]
     fresh = [day for day in days if day not in held]
 
     def rows(some):
         return df.filter(F.col(column).isin(some)).hint("rebalance", column).sortWithinPartitions(column, *within, *order)
 
+    if held:
+        df = stored(df.filter(F.col(column).isin(days)), "replaced-days")
     if fresh:
         rows(fresh).write.mode("append").partitionBy(column, *within).parquet(path)
     for day in held:

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
+import os
+import tempfile
 
 import pytest
 
-from sightline.plans import analysis, jobs
+from sightline.operators import sightings as S
+from sightline.plans import analysis, jobs, warehouse
+from sightline.plans.models import enriched_sightings
+from tests.matching import normalized
 
 
 def plan_text(df) -> str:
@@ -79,15 +85,31 @@ def test_failing_quality_run_raises_after_storing_report(spark, small):
     assert report.count() == 52
 
 
-def test_refreshed_summary_reads_only_its_dates(spark, small):
-    import os
-    import tempfile
+AS_OF = dt.date(2024, 7, 1)
+WINDOWED = {
+    "summary": lambda spark, root, table: warehouse.summary_from_enriched(spark, table, AS_OF),
+    "species by status": lambda spark, root, table: jobs.species_by_status(spark, root, AS_OF, table),
+    "trend": lambda spark, root, table: analysis.weekly_trend(spark, root, AS_OF, table),
+    "series": lambda spark, root, table: analysis.rolling_eight_day_series(spark, root, AS_OF, AS_OF, table),
+    "dated summaries": lambda spark, root, table: S.dated_summaries(enriched_sightings(spark, root, table), AS_OF, AS_OF),
+}
 
-    from sightline.plans import warehouse
+
+@pytest.fixture(scope="module")
+def refreshed(spark, small):
+    """A table of enriched sightings as daily runs keep it."""
     table = os.path.join(tempfile.mkdtemp(prefix="refreshed-"), "enriched")
     days = [r[0] for r in spark.read.parquet(os.path.join(small, "observations.parquet"))
             .select("request_date").distinct().collect()]
     warehouse.refresh_enriched(spark, small, table, days)
-    text = plan_text(warehouse.summary_from_enriched(spark, table))
-    filters = [line for line in text.splitlines() if line.startswith("PartitionFilters:")]
-    assert any("observation_date" in line and ">=" in line for line in filters)
+    return table
+
+
+@pytest.mark.parametrize("name", WINDOWED)
+def test_jobs_on_the_stored_table_read_only_their_dates(spark, small, refreshed, name):
+    found = WINDOWED[name](spark, small, refreshed)
+    filters = [line for line in plan_text(found).splitlines() if line.startswith("PartitionFilters:")]
+    assert filters and all("observation_date" in line and ">=" in line for line in filters)
+    assert "taxonomy.parquet" not in plan_text(found)
+    assert normalized(found.collect()) == normalized(WINDOWED[name](spark, small, None).collect()
+                                                     if name != "summary" else jobs.weekly_summary(spark, small, AS_OF).collect())

@@ -225,3 +225,17 @@ def test_daily_load_without_records_is_empty_and_typed(spark):
     rows = ingest.observation_daily_load(spark, root, target=target)
     assert rows.count() == 0
     assert rows.dtypes == spark.createDataFrame([], schemas.OBSERVATIONS).dtypes
+
+
+@pytest.mark.parametrize("job", [warehouse.weekly_summary_incremental, warehouse.weekly_summary_from_store])
+def test_summaries_without_sightings_are_empty(spark, job):
+    assert job(spark, write_tables(spark, {}), AS_OF).collect() == []
+
+
+def test_incomplete_fetch_changes_no_statuses(spark):
+    stored = [("A", "2020", "VU", "Global", True)]
+    root = write_tables(spark, {"assessments": stored, "assessment_pages": _page_rows([(200, 2), (500, 0)])})
+    snapshot = os.path.join(tempfile.mkdtemp(prefix="snapshot-"), "assessments")
+    tables.scan_table(spark, root, "assessments").write.parquet(snapshot)
+    assert ingest.assessment_snapshot_diff(spark, root, snapshot).collect() == []
+    assert [tuple(r) for r in spark.read.parquet(snapshot).collect()] == stored
