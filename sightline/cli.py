@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from sightline.plans import analysis, ingest, jobs, warehouse
+from sightline.plans import analysis, daily, ingest, jobs, monitoring, warehouse
 from sightline.session import build_session
 from sightline.streaming import ingest as streaming
 
-MODULES = (jobs, ingest, analysis, warehouse, streaming)
+MODULES = (jobs, ingest, analysis, monitoring, warehouse, daily, streaming)
 
 
 def available_jobs() -> dict:

@@ -78,6 +78,11 @@ def observations_with_status(obs_taxonomy: DataFrame, statuses: DataFrame,
                          F.col("europe_status").alias("_europe"),
                          F.col("mediterranean_status").alias("_med"))
     joined = obs_taxonomy.join(st, obs_taxonomy["scientific_name"] == st["_st_key"], "left")
+    return with_statuses(joined, carry)
+
+
+def with_statuses(joined: DataFrame, carry=()) -> DataFrame:
+    """The enriched columns, from sightings with the three scopes' codes (NULL where there is none)."""
     return joined.select(
         "sub_id", "country_code", "country_name", "region_name", "order", "family", "genus",
         "common_name", "scientific_name", "observation_date", "observation_time",

@@ -135,7 +135,7 @@ def day_rows(responses: DataFrame, countries: DataFrame, request_date=None) -> D
                                         countries)
 
 
-def _read_sightings(spark: SparkSession, path: str) -> DataFrame:
+def read_sightings(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(schemas.OBSERVATIONS).parquet(path)
             .select(*landed.RAW_OBSERVATION_COLUMNS))
 
@@ -164,7 +164,7 @@ def replace_day(spark: SparkSession, responses: DataFrame, countries: DataFrame,
     day = as_date(request_date)
     batch = day_rows(responses, countries, day)
     tables.replace_days(batch, table, "request_date", [day], order=["obsDt"])
-    return _read_sightings(spark, table)
+    return read_sightings(spark, table)
 
 
 def reload_day(spark: SparkSession, root: str, table: str, request_date) -> DataFrame:
@@ -189,7 +189,7 @@ def observation_backfill(spark: SparkSession, root: str, first=None, last=None,
         responses = responses.filter(F.col("request_date") <= F.lit(as_date(last)))
     batch = landed.load_observation_rows(responses, _raw(spark, root, "countries"))
     tables.append_observations(batch, target)
-    return _read_sightings(spark, target)
+    return read_sightings(spark, target)
 
 
 def observation_quarantine(spark: SparkSession, root: str,

@@ -56,10 +56,11 @@ def replace_day(df: DataFrame, path: str, column: str, day, within=()) -> None:
 def replace_days(df: DataFrame, path: str, column: str, days, within=(), order=()) -> None:
     """Replace the given days of a table partitioned by date; other days keep their files.
 
-    A day without rows in ``df`` ends up empty. Days new to the table are
-    written together; those that it already holds are replaced one by one, from
-    rows that are computed and stored first, so a failure while computing them
-    leaves the table as it was. The table exists afterwards, also without any days.
+    A day without rows in ``df`` ends up empty. Days new to the table are written
+    together. The rows of days that it already holds are computed and stored first, so
+    a failure while computing them leaves the table as it was; they are then swapped in
+    together, or one by one where there are partitions ``within`` a day. The table exists
+    afterwards, also without any days.
     """
     spark = df.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path
@@ -75,6 +76,11 @@ def replace_days(df: DataFrame, path: str, column: str, days, within=(), order=(
         df = stored(df.filter(F.col(column).isin(days)), "replaced-days")
     if fresh:
         rows(fresh).write.mode("append").partitionBy(column, *within).parquet(path)
+    if held and not within:
+        found = {row[0] for row in df.select(column).filter(F.col(column).isin(held)).distinct().collect()}
+        (rows(held).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(path))
+        held = [day for day in held if day not in found]
     for day in held:
         replace_day(rows([day]), path, column, day, within)
 

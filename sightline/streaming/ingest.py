@@ -98,6 +98,36 @@ def daily_counts(spark: SparkSession, sightings: str, target: str,
     return spark.read.parquet(target)
 
 
+def unanswered_requests(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                        wait_hours: int = 24) -> DataFrame:
+    """Requests that failed and got no good reply within ``wait_hours`` of the first failure.
+
+    State holds the few distinct attempts of each request. Every trigger derives all due
+    alerts from it and replaces the result table, so a replayed batch or a restart neither
+    loses nor repeats one. An alert is due once any later reply has landed after its deadline, and
+    stays: replies after the deadline no longer count.
+    """
+    replies = read_stream(spark, landing, schemas.OBSERVATION_RESPONSES)
+    good = F.coalesce((F.col("status") == landed.OK) & landed.is_json_array("body"), F.lit(False))
+    attempts = (replies.select("countryCode", "request_date", F.struct("fetched_at", "response_id", good.alias("good")).alias("attempt"))
+                .groupBy("countryCode", "request_date").agg(F.collect_set("attempt").alias("attempts")))
+
+    def replace_alerts(batch: DataFrame, batch_id: int) -> None:
+        first = F.array_min(F.filter("attempts", lambda a: ~a["good"]))["fetched_at"]
+        deadline = F.col("first_failed_at") + F.make_dt_interval(hours=F.lit(wait_hours))
+        in_time = F.filter("attempts", lambda a: a["fetched_at"] <= F.col("deadline"))
+        now = batch.agg(F.max(F.array_max("attempts")["fetched_at"])).first()[0]
+        (batch.withColumn("first_failed_at", first).withColumn("deadline", deadline).withColumn("in_time", in_time)
+         .where((F.col("deadline") < F.lit(now).cast("timestamp_ntz")) & ~F.exists("in_time", lambda a: a["good"]))
+         .select("countryCode", "request_date", "first_failed_at", F.size("in_time").cast("bigint").alias("failures"))
+         .write.mode("overwrite").parquet(target))
+
+    query = (attempts.writeStream.outputMode("complete").foreachBatch(replace_alerts)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema("countryCode STRING, request_date DATE, first_failed_at TIMESTAMP_NTZ, failures BIGINT").parquet(target)
+
+
 # -- jobs over a root of raw tables ------------------------------------------------
 
 def streaming_response_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -117,3 +147,8 @@ def streaming_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     work = tables.fresh_folder(spark, "daily-counts")
     return daily_counts(spark, tables.table_path(root, "observations"), f"{work}/counts",
                         f"{work}/checkpoint")
+
+
+def late_request_alerts(spark: SparkSession, root: str) -> DataFrame:
+    work = tables.fresh_folder(spark, "request-alerts")
+    return unanswered_requests(spark, tables.table_path(root, "observation_responses"), f"{work}/alerts", f"{work}/checkpoint")
