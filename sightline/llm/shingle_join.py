@@ -2,18 +2,20 @@
 
 The join treats sets by their size. A small set is linked with another one only if
 both hold a common subset that lacks a few elements at most, so all such subsets are
-enumerated. For a large set they would be too many: its elements are dealt by hash into
-blocks, one block more than two similar sets can have differences (and one to spare), so
-similar sets agree in whole blocks. Each block's content names a posting list of an inverted
-index, and scanning the lists gives the candidates. The boundary between small and large
-sets is where enumeration starts to cost more than posting and checking blocks.
+enumerated. For a large set they would be too many: it is found through an inverted index
+of elements. Two similar sets share one of their first elements in any order that is the same
+for all sets, so each set is posted under so many of its rarest elements only (at 80 % a fifth
+of them and one more), and scanning the lists gives the candidates. Passages that very many
+documents hold are common, so they hardly ever bring documents together. The boundary between
+small and large sets is where enumeration starts to cost more than posting.
+
+How common elements are is estimated in a table of fixed size. Its errors make lists longer or
+shorter, but no order of elements loses a link.
 
 Equal sets are one class from the start. Sets that posting lists connect form a cluster, in
 which all sets are compared exactly. A cluster of any size is compared in pairs of bounded
 parts, by products of incidence matrices inside a task; only the resulting components leave
-it, never the pairs. So no link is missed. The one exception: two sets that agree in empty blocks only. Blocks hold about seven
-elements, and similar sets agree in two of them at least, so this takes odds below one in
-a million among pairs just at the threshold.
+it, never the pairs. So no link is missed.
 
 NULL and empty texts have no shingles and are linked with nothing. Rows without a doc_id
 are left out of the result. Rows that share a doc_id are compared like other documents.
@@ -34,19 +36,21 @@ from sightline.llm.components import components
 from sightline.llm.word_hashes import mixed, shingles, word_hashes
 from sightline.llm.work import discard, free_shuffle_files, read_table, stored
 
-#: Ratio between the largest and the smallest size of the sets that share a blocking.
-SPAN = 1.4
 #: Checking a candidate of a posting list costs as much as so many postings.
 CHECK_COST = 8
 #: Sets that a task compares at once, and elements that it holds in a matrix at once.
 PART, COLUMNS = 500, 8192
+#: Bits of an element that choose its place in the table of common elements.
+COMMON_BITS = 22
+#: Elements that are counted together to fill that table.
+COUNTED = 4_000_000
 #: Postings that a task scans at once, on average.
 SCANNED = 500_000
 
 
-def blocks(size: int, percent: int) -> int:
-    """Number of blocks for sets of up to ``size`` elements."""
-    return 2 * size * (100 - percent) // (100 + percent) + 2
+def postings(size: int, percent: int) -> int:
+    """How many elements of a set of ``size`` are posted: no similar set lacks all of them."""
+    return size + size * -percent // 100 + 1
 
 
 @lru_cache
@@ -56,19 +60,47 @@ def boundary(percent: int) -> int:
     while True:
         size += 1
         lacking = size * (100 - percent) // 100
-        if sum(comb(size, k) for k in range(lacking + 1)) > CHECK_COST * blocks(size, percent):
+        if sum(comb(size, k) for k in range(lacking + 1)) > CHECK_COST * postings(size, percent):
             return size - 1
 
 
-def size_class(size: int, percent: int) -> tuple[int, int]:
-    """Number of the size class of a large set, and the largest size in it."""
-    number, top = 0, int((boundary(percent) + 1) * SPAN)
-    while size > top:
-        number, top = number + 1, int(top * SPAN) + 1
-    return number, top
+def place(elements: np.ndarray) -> np.ndarray:
+    """Where elements stand in the table of common elements."""
+    return (elements >> np.uint64(64 - COMMON_BITS)).astype(np.int64)
+
+
+def common_elements(docs: DataFrame, width: int) -> np.ndarray:
+    """Table that tells at its ``place`` how common an element is, as a power of two.
+
+    Elements are counted among some thousand documents at a time. At most 2**COMMON_BITS
+    small numbers reach the driver.
+    """
+
+    def rows(batches):
+        held, size = [], 0
+
+        def levels():
+            elements, often = np.unique(np.concatenate(held), return_counts=True)
+            elements, often = elements[often > 1], often[often > 1]
+            return pa.record_batch([pa.array(place(elements), pa.int32()), pa.array(np.log2(often).astype(np.int8))], ["place", "level"])
+
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                held.append(shingles(word_hashes(text), width))
+                size += len(held[-1])
+                if size >= COUNTED:
+                    yield levels()
+                    held, size = [], 0
+        if held:
+            yield levels()
+
+    found = docs.select("text").mapInArrow(rows, "place int, level byte").groupBy("place").agg(F.max("level").alias("level")).toArrow()
+    table = np.zeros(1 << COMMON_BITS, np.uint8)
+    table[found.column("place").to_numpy()] = found.column("level").to_numpy()
+    return table
 
 
-def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
+def signatures(elements: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Names of the posting lists that a set is on."""
     size, small = len(elements), boundary(percent)
     found = []
@@ -77,24 +109,13 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
         for lacking in range(size * (100 - percent) // 100 + 1):
             gone = np.array([sum(int(x) for x in some) % 2**64 for some in combinations(elements, lacking)], np.uint64)
             found.append(mixed(mixed(whole - gone) + np.uint64(size - lacking)))
-    largest = size * 100 // percent
-    if largest > small:
-        first, last = size_class(max(size, small + 1), percent)[0], size_class(largest, percent)[0]
-        spread = mixed(elements + np.uint64(1))
-        for number in range(first, last + 1):
-            top = int((small + 1) * SPAN)
-            for _ in range(number):
-                top = int(top * SPAN) + 1
-            count = blocks(top, percent)
-            block = (elements % np.uint64(count)).astype(np.int64)
-            content = np.zeros(count, np.uint64)
-            np.add.at(content, block, spread)
-            used = np.flatnonzero(np.bincount(block, minlength=count))
-            found.append(mixed(content[used] + mixed(used.astype(np.uint64) + np.uint64((number + 1) << 32))))
+    if size * 100 // percent > small:
+        rarest_first = np.lexsort((elements, common[place(elements)]))
+        found.append(mixed(elements[rarest_first[:postings(size, percent)]] + np.uint64(1)))
     return np.concatenate(found)
 
 
-def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def sketch(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
     """doc_id, n_shingles, key (one for each distinct set) and lists (names of posting lists)."""
 
     def rows(batches):
@@ -105,7 +126,7 @@ def sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(len(elements))
                 sums = (elements.sum(dtype=np.uint64), mixed(elements).sum(dtype=np.uint64))
                 keys.append(np.array(sums, np.uint64).tobytes())
-                lists.append(signatures(elements, percent).view(np.int64) if len(elements) else elements.view(np.int64))
+                lists.append(signatures(elements, percent, common).view(np.int64) if len(elements) else elements.view(np.int64))
             ends = np.cumsum([0, *map(len, lists)])
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lists)))],
@@ -240,7 +261,7 @@ def scan_lists(sketches: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id that links reach."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    sketches = stored(sketch(docs, width, percent), "sketches")
+    sketches = stored(sketch(docs, width, percent, common_elements(docs, width)), "sketches")
     # Stored, so that the join can split the copies of a text that very many documents hold.
     classes = stored(sketches.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first")), "classes")
     sized = stored(sketches.select("key", "doc_id", "n_shingles").join(classes, "key", "left")

@@ -60,3 +60,16 @@ def test_one_document_of_each_group_stays(spark):
     texts = [prose(1, 80), prose(2, 80), prose(1, 80) + " tail", "", None, prose(2, 80)]
     kept = shingle_join.one_of_each(documents(spark, texts), width=5, percent=80)
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 3, 4]
+
+
+def test_small_sets_exactly_at_the_threshold_meet():
+    rng = random.Random(6)
+    nothing_common = shingle_join.np.zeros(1 << shingle_join.COMMON_BITS, "uint8")
+    for percent in (80, 90):
+        for _ in range(4000):
+            large = rng.randrange(5, 60)
+            least = -(-large * percent // 100)
+            elements = shingle_join.np.array([rng.randrange(2**64) for _ in range(large)], "uint64")
+            part = shingle_join.np.sort(elements)[sorted(rng.sample(range(large), least))]
+            lists = [set(shingle_join.signatures(shingle_join.np.sort(some), percent, nothing_common).tolist()) for some in (elements, part)]
+            assert lists[0] & lists[1], (percent, large)
