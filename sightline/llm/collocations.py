@@ -36,7 +36,7 @@ MIN_COUNT = 30
 MOSTLY = 80
 WORDS = ("w1", "w2", "w3", "w4")
 #: Bytes of text that a task counts at once.
-BUFFER = 4 << 20
+BUFFER = 2 << 20
 #: Bits of the bitmaps of words and pairs (2 MB each).
 BITS = 24
 BREAK = re.compile(rb"[.,;:!?\n-\r]")
@@ -86,32 +86,32 @@ def bits(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def counted(lang: str, words: list[np.ndarray], chosen: np.ndarray) -> pa.RecordBatch:
-    """Distinct sequences of words among the chosen places, with their counts."""
+def counted(lang: str, words: list[np.ndarray], chosen: np.ndarray, width: int) -> pa.RecordBatch:
+    """Distinct sequences of words among the chosen places, with their counts, in ``width`` columns."""
     words = [column[chosen] for column in words]
     keys, first, n = np.unique(joined(*words), return_index=True, return_counts=True)
     columns = [pa.array(column[first].view(np.int64)) for column in words]
-    columns += [pa.nulls(len(keys), pa.int64())] * (LONGEST - len(words))
-    return pa.record_batch([pa.array([lang] * len(keys), pa.string()), *columns, pa.array(n)], ["lang", *WORDS, "a"])
+    columns += [pa.nulls(len(keys), pa.int64())] * (width - len(words))
+    return pa.record_batch([pa.array([lang] * len(keys), pa.string()), *columns, pa.array(n)], ["lang", *WORDS[:width], "a"])
 
 
-COUNTED = f"lang string, {', '.join(f'{w} long' for w in WORDS)}, a long"
-
-
-def total(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", *WORDS).agg(F.sum("a").alias("a"))
+def total(docs: DataFrame, rows, width: int) -> DataFrame:
+    """Counts of what ``rows`` finds in the texts, summed over the corpus."""
+    columns = ", ".join(f"{w} long" for w in WORDS[:width])
+    return docs.mapInArrow(rows, f"lang string, {columns}, a long").groupBy("lang", *WORDS[:width]).agg(F.sum("a").alias("a"))
 
 
 def words_and_pairs(docs: DataFrame) -> DataFrame:
-    """Counts of all words and of all pairs of neighbours."""
+    """Counts of all words, and of pairs of neighbours that are frequent enough."""
 
     def rows(batches):
         for lang, data in buffers(batches):
             hashes, piece, *_ = words_in(data)
-            yield counted(lang, [hashes], np.ones(len(hashes), bool))
-            yield counted(lang, [hashes[:-1], hashes[1:]], piece[1:] == piece[:-1])
+            yield counted(lang, [hashes], np.ones(len(hashes), bool), 2)
+            yield counted(lang, [hashes[:-1], hashes[1:]], piece[1:] == piece[:-1], 2)
 
-    return total(docs.mapInArrow(rows, COUNTED))
+    return (total(docs, rows, 2).where(F.col("w2").isNull() | (F.col("a") >= MIN_COUNT))
+            .select("lang", "w1", "w2", *[F.lit(None).cast("long").alias(w) for w in WORDS[2:]], "a"))
 
 
 def bitmap(pairs: DataFrame) -> np.ndarray:
@@ -146,9 +146,9 @@ def longer_phrases(docs: DataFrame, frequent: np.ndarray, expanded: np.ndarray)
                 some = some[:-1] | some[1:] if size == 3 else some[:-1] | some_pairs[size - 2:]
                 if size == 3:
                     whole_pairs, some_pairs = (piece[1:] == piece[:-1]) & is_frequent[pair], is_expanded[pair]
-                yield counted(lang, [hashes[k:len(hashes) - size + 1 + k] for k in range(size)], whole & some)
+                yield counted(lang, [hashes[k:len(hashes) - size + 1 + k] for k in range(size)], whole & some, LONGEST)
 
-    return total(docs.mapInArrow(rows, COUNTED)).where(F.col("a") >= MIN_COUNT)
+    return total(docs, rows, LONGEST).where(F.col("a") >= MIN_COUNT)
 
 
 def bound(f: Column, rarer: Column) -> Column:
@@ -205,7 +205,7 @@ def survivors(docs: DataFrame, wanted: int) -> tuple[DataFrame, DataFrame]:
     counts = stored(words_and_pairs(docs), "word-pairs")
     words = stored(counts.where("w2 is null").select("lang", "w1", "a"), "words")
     left, right = (words.where(F.col("a") >= MIN_COUNT).select(F.col("lang"), F.col("w1").alias(w), F.col("a").alias(f"f{w}")) for w in WORDS[:2])
-    pairs = stored(counts.where(F.col("w2").isNotNull() & (F.col("a") >= MIN_COUNT)).join(left, ["lang", "w1"]).join(right, ["lang", "w2"])
+    pairs = stored(counts.where("w2 is not null").join(left, ["lang", "w1"]).join(right, ["lang", "w2"])
                    .withColumn("bound", bound(F.col("a"), F.least("fw1", "fw2"))).select("lang", *WORDS, "a", "bound"), "pairs")
     discard(counts)
     frequent = bitmap(pairs)
