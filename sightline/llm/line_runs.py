@@ -3,9 +3,9 @@
 A passage is a run of whole lines with at least ``min_words`` words. Over each
 document's line hashes slides a window that holds just such a run; the smallest
 hash in the window is its fingerprint, so two documents that share a passage are
-certain to share a fingerprint. Only windows whose fingerprint occurs at several
-positions go on. Windows with equal lines are then joined to the first of them in
-the order of (doc_id, line). Windows are laid from each line forwards and from each
+certain to share a fingerprint. Fingerprints are joined over all documents, and only where
+one occurs at several positions are the lines around it looked up and compared.
+Windows with equal lines are then joined to the first of them in the order of (doc_id, line). Windows are laid from each line forwards and from each
 line backwards, so overlapping matches extend a repeated run both ways as far as
 it goes. Every run but the first is deleted.
 
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from sightline.llm.work import SPACE, discard, read_table, stored, words_of
 
+#: Up to so many documents with runs, 8 bytes each, are told apart by a broadcast.
+BROADCAST_RUNS = 4_000_000
+
 
 def line_hashes(docs: DataFrame) -> DataFrame:
     """One row per line with words: doc_id, version, at (line number), hash, words, before, upto.
@@ -51,26 +54,35 @@ def windows(lines: DataFrame, min_words: int) -> DataFrame:
 
     def run(frame):
         return F.struct(F.min("at").over(frame).alias("first"), F.max("at").over(frame).alias("last"),
-                        F.min("hash").over(frame).alias("fingerprint"), F.sum("words").over(frame).alias("words"),
-                        F.xxhash64(F.collect_list("hash").over(frame)).alias("passage"))
+                        F.min("hash").over(frame).alias("fingerprint"), F.sum("words").over(frame).alias("words"))
 
     return (lines.select("doc_id", "version", run(ahead).alias("ahead"), run(back).alias("back"))
             .select("doc_id", "version", F.explode(F.array("ahead", "back")).alias("run"))
             .select("doc_id", "version", "run.*").where(F.col("words") >= min_words).drop("words").distinct())
 
 
+def passages(matches: DataFrame, lines: DataFrame) -> DataFrame:
+    """``matches`` with ``passage``, a hash of all lines from their first to their last."""
+    run = ["doc_id", "version", "first", "last"]
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("at", "hash"))), lambda line: line["hash"])
+    return (matches.select(*run, F.explode(F.sequence("first", "last")).alias("at")).join(lines, ["doc_id", "version", "at"])
+            .groupBy(*run).agg(F.xxhash64(in_order).alias("passage")))
+
+
 def repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """doc_id, version and ``lines``, the array of line numbers that lie in later repeated runs."""
-    found = stored(windows(line_hashes(docs), min_words), "line-windows")
+    lines = stored(line_hashes(docs), "line-hashes")
+    found = stored(windows(lines, min_words), "line-windows")
     shared = (found.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint"))
-    first = (found.join(shared, "fingerprint", "left_semi").groupBy("passage")
+    matches = stored(passages(found.join(shared, "fingerprint", "left_semi"), lines), "line-matches")
+    first = (matches.groupBy("passage")
              .agg(F.min(F.struct("doc_id", "version", "first", "last")).alias("origin"), F.count("*").alias("n")).where("n > 1"))
     later = ((F.col("doc_id") != F.col("origin.doc_id")) | (F.col("version") != F.col("origin.version"))
              | (F.col("first") > F.col("origin.last")))
-    runs = stored(found.join(first, "passage").where(later)
+    runs = stored(matches.join(first, "passage").where(later)
                   .select("doc_id", "version", F.explode(F.sequence("first", "last")).alias("at"))
                   .groupBy("doc_id", "version").agg(F.collect_set("at").alias("lines")), "line-runs")
-    discard(found)
+    discard(lines, found, matches)
     return runs
 
 
@@ -78,11 +90,17 @@ def without_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with repeated runs deleted from ``text``, and ``n_lines_removed``."""
     runs = repeated_runs(docs.select("doc_id", "text"), min_words).select(
         F.col("doc_id").alias("_run_doc"), F.col("version").alias("_run_version"), F.col("lines").alias("_run_lines"))
+    mark, few = F.xxhash64("doc_id", F.xxhash64("text")), runs.count() <= BROADCAST_RUNS
+    marks = runs.select(F.xxhash64("_run_doc", "_run_version").alias("_mark"))
+    marks = F.broadcast(marks) if few else marks
+    cut, whole = (docs.join(marks, mark == F.col("_mark"), how) for how in ("left_semi", "left_anti"))
     left = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_run_lines", i)), "\n")
-    return (docs.join(runs, (F.col("doc_id") == F.col("_run_doc")) & (F.xxhash64("text") == F.col("_run_version")), "left")
+    # Only texts with a run to cut are shuffled.
+    return (cut.join(runs, (F.col("doc_id") == F.col("_run_doc")) & (F.xxhash64("text") == F.col("_run_version")), "left")
             .withColumns({"text": F.when(F.col("_run_lines").isNull(), F.col("text")).otherwise(left),
                           "n_lines_removed": F.coalesce(F.size("_run_lines"), F.lit(0)).cast("long")})
-            .drop("_run_doc", "_run_version", "_run_lines"))
+            .drop("_run_doc", "_run_version", "_run_lines")
+            .union(whole.withColumn("n_lines_removed", F.lit(0).cast("long"))))
 
 
 def with_text_left(docs: DataFrame, min_words: int = 50) -> DataFrame:
