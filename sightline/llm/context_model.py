@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,24 +55,27 @@ def packed_blocks(docs: DataFrame) -> DataFrame:
     """``block`` and ``texts``, the compressed doc_id, learn and text of its documents."""
 
     def rows(batches):
-        number, held, size = TaskContext.get().partitionId() << 24, [], 0
+        number, size, sink = TaskContext.get().partitionId() << 24, 0, None
 
         def block():
-            table = pa.Table.from_batches(held)
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema) as stream:
-                stream.write_table(table)
-            return pa.record_batch([pa.array([number], pa.int64()), pa.array([zstandard.compress(sink.getvalue(), 3)], pa.binary())],
-                                   ["block", "texts"])
+            stream.close()
+            packed.close()
+            return pa.record_batch([pa.array([number], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["block", "texts"])
 
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
-                held.append(batch.slice(start, 500))
-                size += held[-1].get_total_buffer_size() if batch.num_rows <= 500 else held[-1].nbytes
+                # Texts are compressed as they come; a block is never held unpacked.
+                if sink is None:
+                    sink = pa.BufferOutputStream()
+                    packed = pa.CompressedOutputStream(sink, "zstd")
+                    stream = pa.ipc.new_stream(packed, batch.schema)
+                part = batch.slice(start, 500)
+                stream.write_batch(part)
+                size += part.nbytes
                 if size >= BLOCK_BYTES:
                     yield block()
-                    number, held, size = number + 1, [], 0
-        if held:
+                    number, size, sink = number + 1, 0, None
+        if sink is not None:
             yield block()
 
     return docs.mapInArrow(rows, "block long, texts binary")
@@ -81,7 +83,7 @@ def packed_blocks(docs: DataFrame) -> DataFrame:
 
 def unpacked(texts: bytes):
     """Batches of a packed block."""
-    yield from pa.ipc.open_stream(zstandard.decompress(texts))
+    yield from pa.ipc.open_stream(pa.CompressedInputStream(pa.BufferReader(texts), "zstd"))
 
 
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
