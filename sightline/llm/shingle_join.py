@@ -12,8 +12,9 @@ small and large sets is where enumeration starts to cost more than posting.
 How common elements are is estimated in a table of fixed size. Its errors make lists longer or
 shorter, but no order of elements loses a link.
 
-Equal sets are one class from the start. Sets that posting lists connect form a cluster, in
-which all sets are compared exactly. A cluster of any size is compared in pairs of bounded
+Equal sets are one class from the start. Sets that posting lists connect form a cluster. It is
+split by size, as sets of very different sizes are never similar, and all sets that are left
+together are compared exactly. A cluster of any size is compared in pairs of bounded
 parts, by products of incidence matrices inside a task; only the resulting components leave
 it, never the pairs. So no link is missed.
 
@@ -25,7 +26,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 from itertools import combinations
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -177,6 +178,21 @@ def smallest_reached(links: np.ndarray) -> np.ndarray:
         reached = after
 
 
+def split_by_size(clusters: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``clusters`` dealt into smaller ones that still hold all similar pairs together.
+
+    Similar sets lie in the same band of sizes or in neighbouring ones, so a cluster's bands are
+    joined two by two. Sets left alone have nothing to be compared with.
+    """
+    band = F.floor(F.log(F.col("size")) / F.lit((1 + 1e-9) * log(100 / percent)))
+    dealt = stored(clusters.join(sizes, "node").select("node", F.explode(F.array(band, band - 1)).alias("band"), "component")
+                   .select("node", F.xxhash64("component", "band").alias("component")), "bands")
+    shared = dealt.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
+    found = stored(dealt.join(shared, "component", "left_semi").select("node", "component"), "clusters")
+    discard(dealt)
+    return found
+
+
 def links_within(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect just the sets of each cluster that similarity connects.
 
@@ -273,10 +289,10 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
     firsts = sized.select("doc_id", "first").distinct()
     stars = (met.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
              .select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
-    clusters = stored(components(stars), "clusters")
+    clusters = split_by_size(components(stars), sized.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")).distinct(), percent)
     discard(met)
     # The short list of ids is stored, so that Spark sees whether it can broadcast it instead of shuffling texts.
-    candidates = stored(clusters.select(F.col("node").alias("doc_id")), "candidates")
+    candidates = stored(clusters.select(F.col("node").alias("doc_id")).distinct(), "candidates")
     sets = stored(sets_of(docs.join(candidates, "doc_id", "left_semi"), width), "sets")
     free_shuffle_files(docs.sparkSession)
     links = stored(links_within(clusters, sets, percent), "similar")
