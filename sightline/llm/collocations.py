@@ -36,7 +36,7 @@ MIN_COUNT = 30
 MOSTLY = 80
 WORDS = ("w1", "w2", "w3", "w4")
 #: Bytes of text that a task counts at once.
-BUFFER = 2 << 20
+BUFFER = 1 << 20
 #: Bits of the bitmaps of words and pairs (2 MB each).
 BITS = 24
 BREAK = re.compile(rb"[.,;:!?\n-\r]")
