@@ -32,7 +32,9 @@ from sightline.llm.work import read_table, stored
 #: Bytes of context; a context and the byte after it fit into one 64-bit number.
 ORDER = 5
 #: Bytes of text that a block holds before it is closed.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
+#: Keys that are gathered before they are merged with a block's earlier ones.
+MERGED = 2_000_000
 WORD, CONTEXT = 0, 1
 END_OF_TEXT = np.array([0x5EED], np.uint64)
 
@@ -107,6 +109,8 @@ def block_entries(blocks: DataFrame, order: int) -> DataFrame:
                             if some:
                                 keys, counts = np.unique(np.concatenate(some), return_counts=True)
                                 found[kind].append((keys, counts * wanted))
+                                if sum(len(keys) for keys, _ in found[kind][1:]) > MERGED:
+                                    found[kind] = [merged(found[kind])]
                 for kind, parts in found.items():
                     keys, counts = merged(parts)
                     for start in range(0, len(keys), 1 << 18):
