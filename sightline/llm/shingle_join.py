@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.components import components
 from sightline.llm.word_hashes import mixed, shingles, word_hashes
-from sightline.llm.work import discard, free_shuffle_files, read_table, stored
+from sightline.llm.work import broadcast_if_small, discard, free_shuffle_files, read_table, stored
 
 #: Checking a candidate of a posting list costs as much as so many postings.
 CHECK_COST = 8
@@ -45,6 +45,8 @@ PART, COLUMNS = 500, 8192
 COMMON_BITS = 22
 #: Elements that are counted together to fill that table.
 COUNTED = 4_000_000
+#: Up to so many ids, 8 bytes each, are broadcast.
+BROADCAST_IDS = 4_000_000
 #: Postings that a task scans at once, on average.
 SCANNED = 500_000
 
@@ -224,6 +226,7 @@ def links_within(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFram
         low = np.concatenate(found)
         return pa.table({"a": nodes[low != nodes], "b": low[low != nodes]})
 
+    dealt = broadcast_if_small(stored(dealt, "dealt"), BROADCAST_IDS // 4)
     return (dealt.join(sets, F.col("node") == F.col("doc_id")).select("task", "large", "low", "high", "component", "node", "elements")
             .groupBy("task", "large", "low", "high").applyInArrow(compare, "a long, b long"))
 
@@ -291,9 +294,9 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
              .select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
     clusters = split_by_size(components(stars), sized.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")).distinct(), percent)
     discard(met)
-    # The short list of ids is stored, so that Spark sees whether it can broadcast it instead of shuffling texts.
+    # The short list of ids saves shuffling the texts.
     candidates = stored(clusters.select(F.col("node").alias("doc_id")).distinct(), "candidates")
-    sets = stored(sets_of(docs.join(candidates, "doc_id", "left_semi"), width), "sets")
+    sets = stored(sets_of(docs.join(broadcast_if_small(candidates, BROADCAST_IDS), "doc_id", "left_semi"), width), "sets")
     free_shuffle_files(docs.sparkSession)
     links = stored(links_within(clusters, sets, percent), "similar")
     discard(sets, candidates, clusters)

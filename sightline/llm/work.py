@@ -52,6 +52,11 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
+def broadcast_if_small(table: DataFrame, most: int) -> DataFrame:
+    """``table`` to be sent to all executors if it has at most ``most`` rows; else Spark shuffles the join."""
+    return F.broadcast(table) if table.count() <= most else table
+
+
 def free_shuffle_files(spark: SparkSession) -> None:
     """Lets Spark delete the shuffle files of finished steps.
 
