@@ -40,7 +40,7 @@ from sightline.llm.work import broadcast_if_small, discard, free_shuffle_files,
 #: Checking a candidate of a posting list costs as much as so many postings.
 CHECK_COST = 8
 #: Sets that a task compares at once, and elements that it holds in a matrix at once.
-PART, COLUMNS = 500, 8192
+PART, COLUMNS = 1500, 8192
 #: Bits of an element that choose its place in the table of common elements.
 COMMON_BITS = 22
 #: Elements that are counted together to fill that table.
