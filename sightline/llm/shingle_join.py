@@ -12,11 +12,16 @@ small and large sets is where enumeration starts to cost more than posting.
 How common elements are is estimated in a table of fixed size. Its errors make lists longer or
 shorter, but no order of elements loses a link.
 
-Equal sets are one class from the start. Sets that posting lists connect form a cluster. It is
-split by size, as sets of very different sizes are never similar, and all sets that are left
-together are compared exactly. A cluster of any size is compared in pairs of bounded
-parts, by products of incidence matrices inside a task; only the resulting components leave
-it, never the pairs. So no link is missed.
+Equal sets are one class from the start, and one document of each class is posted. Two sets on
+a short list are candidates if their sizes and their parity fields allow it. Such a field tells
+for each of its slots whether an odd number of elements falls there; two sets differ in at least
+as many elements as their fields do in slots, so no similar pair is turned away. A long list is
+not taken apart into pairs: it connects all its sets.
+
+Sets that are connected form a cluster. It is split by size, as sets of very different sizes are
+never similar, and all sets that are left together are compared exactly. A cluster of any size
+is compared in pairs of bounded parts, by products of incidence matrices inside a task; only the
+resulting components leave it, never the pairs. So no link is missed.
 
 NULL and empty texts have no shingles and are linked with nothing. Rows without a doc_id
 are left out of the result. Rows that share a doc_id are compared like other documents.
@@ -49,6 +54,8 @@ COUNTED = 4_000_000
 BROADCAST_IDS = 4_000_000
 #: Postings that a task scans at once, on average.
 SCANNED = 500_000
+#: Sets on the longest posting list whose pairs are looked at one by one.
+SHORT_LIST = 16
 
 
 def postings(size: int, percent: int) -> int:
@@ -118,25 +125,41 @@ def signatures(elements: np.ndarray, percent: int, common: np.ndarray) -> np.nda
     return np.concatenate(found)
 
 
+def parity(elements: np.ndarray) -> np.ndarray:
+    """A bit for each slot: whether an odd number of elements falls there. Larger sets have more slots."""
+    slots = 1 << max(6, (len(elements) - 1).bit_length())
+    return np.packbits(np.bincount((mixed(elements) % np.uint64(slots)).astype(np.int64), minlength=slots) & 1)
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Number of elements by which two sets differ at least, from their parity fields."""
+    a, b = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def sketch(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, key (one for each distinct set) and lists (names of posting lists)."""
+    """doc_id, n_shingles, key (one for each distinct set), lists (names of posting lists) and parity."""
 
     def rows(batches):
         for batch in batches:
-            sizes, keys, lists = [], [], []
+            sizes, keys, lists, fields = [], [], [], []
             for text in batch.column("text").to_pylist():
                 elements = shingles(word_hashes(text), width)
                 sizes.append(len(elements))
                 sums = (elements.sum(dtype=np.uint64), mixed(elements).sum(dtype=np.uint64))
                 keys.append(np.array(sums, np.uint64).tobytes())
                 lists.append(signatures(elements, percent, common).view(np.int64) if len(elements) else elements.view(np.int64))
+                fields.append(parity(elements).tobytes())
             ends = np.cumsum([0, *map(len, lists)])
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lists)))],
-                                  ["doc_id", "n_shingles", "key", "lists"])
+                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(lists))),
+                                   pa.array(fields, pa.binary())],
+                                  ["doc_id", "n_shingles", "key", "lists", "parity"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rows, "doc_id long, n_shingles long, key binary, lists array<long>")
+        rows, "doc_id long, n_shingles long, key binary, lists array<long>, parity binary")
 
 
 def sets_of(docs: DataFrame, width: int) -> DataFrame:
@@ -231,50 +254,89 @@ def links_within(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFram
             .groupBy("task", "large", "low", "high").applyInArrow(compare, "a long, b long"))
 
 
-def leaders(lists: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each posting list with its smallest document, and the distinct (smallest, other) pairs on the lists."""
-    order = np.lexsort((docs, lists))
-    lists, docs = lists[order], docs[order]
-    new = np.concatenate((np.ones(min(len(lists), 1), bool), lists[1:] != lists[:-1]))
-    pairs = np.stack((docs[new][np.cumsum(new) - 1], docs), axis=1)
-    return lists[new], docs[new], np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-
-
-def scan_lists(sketches: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the documents of each posting list.
-
-    Every batch of documents first scans its own lists and sends on one document for each, so
-    a list that very many documents share burdens no task. The documents found together meet
-    again on a list named for the smallest of them. Lists travel in ranges, without a row each.
+class Postings:
+    """Distinct (list, doc, size) in order, with each one's place on its list and the first posting and length of the list."""
+
+    def __init__(self, lists: np.ndarray, docs: np.ndarray, sizes: np.ndarray):
+        order = np.lexsort((sizes, docs, lists))
+        lists, docs, sizes = lists[order], docs[order], sizes[order]
+        fresh = np.ones(len(lists), bool)
+        fresh[1:] = (lists[1:] != lists[:-1]) | (docs[1:] != docs[:-1]) | (sizes[1:] != sizes[:-1])
+        self.lists, self.docs, self.sizes = lists[fresh], docs[fresh], sizes[fresh]
+        starts = np.flatnonzero(np.diff(self.lists, prepend=~self.lists[:1]))
+        lengths = np.diff(np.append(starts, len(self.lists)))
+        self.first, self.length = np.repeat(starts, lengths), np.repeat(lengths, lengths)
+        self.place = np.arange(len(self.lists)) - self.first
+
+
+def candidates(posted: Postings, percent: int) -> pa.Table:
+    """Distinct candidates (a, b) with their sizes; ``joined`` marks those that a long list connects."""
+    long = np.flatnonzero(posted.length > SHORT_LIST)
+    low, high = [posted.first[long]], [long]
+    for step in range(1, SHORT_LIST):
+        at = np.flatnonzero((posted.length <= SHORT_LIST) & (posted.place >= step))
+        sizes = np.sort(np.stack((posted.sizes[at], posted.sizes[at - step])), axis=0)
+        at = at[sizes[0] * 100 >= sizes[1] * percent]
+        low.append(at - step)
+        high.append(at)
+    joined = np.arange(sum(map(len, low))) < len(long)
+    low, high = np.concatenate(low), np.concatenate(high)
+    other = posted.docs[low] != posted.docs[high]
+    found = pa.table({"a": posted.docs[low], "size_a": posted.sizes[low], "b": posted.docs[high], "size_b": posted.sizes[high],
+                      "joined": joined}).filter(pa.array(other))
+    return found.group_by(found.column_names).aggregate([])
+
+
+def scan_lists(sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``candidates`` of all posting lists.
+
+    Every batch of documents first scans its own lists. It sends on few documents of a long one,
+    just enough to show that it is long, so a list that very many documents share burdens no
+    task. All of its documents meet again on a list named for the first of them, which is as
+    long. Lists travel in ranges, without a row each.
     """
     ranges = 1 + (sketches.agg(F.sum(F.size("lists"))).first()[0] or 0) // SCANNED
 
     def send(batches):
         for batch in batches:
-            sizes = batch.column("lists").value_lengths().to_numpy()
-            one_of_equal = np.zeros(len(sizes), bool)
-            one_of_equal[np.unique(batch.column("key").dictionary_encode().indices.to_numpy(), return_index=True)[1]] = True
-            chosen = np.repeat(one_of_equal, sizes)
-            lists, docs, pairs = leaders(batch.column("lists").flatten().to_numpy()[chosen],
-                                         np.repeat(batch.column("doc_id").to_numpy(), sizes)[chosen])
-            named = mixed(pairs[:, 0].view(np.uint64)).view(np.int64) if len(pairs) else pairs[:, 0]
-            lists, docs = np.concatenate((lists, named, named)), np.concatenate((docs, pairs[:, 0], pairs[:, 1]))
-            order = np.argsort(lists)
-            lists, docs = lists[order], docs[order]
-            part = ((lists >> 32) + 2**31) * ranges >> 32
-            starts = np.flatnonzero(np.concatenate((np.ones(min(len(part), 1), bool), part[1:] != part[:-1])))
+            of_each = batch.column("lists").value_lengths().to_numpy()
+            own = Postings(batch.column("lists").flatten().to_numpy(), np.repeat(batch.column("doc_id").to_numpy(), of_each),
+                           np.repeat(batch.column("n_shingles").to_numpy(), of_each))
+            long, sent = own.length > SHORT_LIST, own.place <= SHORT_LIST
+            named = mixed(own.docs[own.first[long]].view(np.uint64)).view(np.int64)
+            all_ = Postings(*(np.concatenate(both) for both in (
+                (own.lists[sent], named), (own.docs[sent], own.docs[long]), (own.sizes[sent], own.sizes[long]))))
+            part = ((all_.lists >> 32) + 2**31) * ranges >> 32
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
             ends = pa.array(np.append(starts, len(part)), pa.int32())
-            yield pa.record_batch([pa.array(part[starts], pa.int64()), pa.ListArray.from_arrays(ends, pa.array(lists)),
-                                   pa.ListArray.from_arrays(ends, pa.array(docs))], ["part", "lists", "docs"])
+            yield pa.record_batch([pa.array(part[starts], pa.int64()), *(
+                pa.ListArray.from_arrays(ends, pa.array(values)) for values in (all_.lists, all_.docs, all_.sizes.astype(np.int32)))],
+                ["part", "lists", "docs", "sizes"])
 
     def scan(table: pa.Table) -> pa.Table:
-        lists, docs = (np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks]) for name in ("lists", "docs"))
-        pairs = leaders(lists, docs)[2]
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        return candidates(Postings(*(np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks]).astype(np.int64)
+                                     for name in ("lists", "docs", "sizes"))), percent)
+
+    return (sketches.select("doc_id", "n_shingles", "lists")
+            .mapInArrow(send, "part long, lists array<long>, docs array<long>, sizes array<int>")
+            .groupBy("part").applyInArrow(scan, "a long, size_a long, b long, size_b long, joined boolean"))
 
-    return (sketches.where("n_shingles > 0").select("doc_id", "key", "lists")
-            .mapInArrow(send, "part long, lists array<long>, docs array<long>")
-            .groupBy("part").applyInArrow(scan, "a long, b long"))
+
+def connected(met: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Candidates (a, b) of short lists that parity fields allow, and all that long lists connect."""
+
+    def allowed(batches):
+        for batch in batches:
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            apart = np.array([least_difference(a, b) for a, b in zip(
+                batch.column("field_a").to_pylist(), batch.column("field_b").to_pylist())], np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + percent) <= sizes * (100 - percent)))
+
+    fields = sketches.select("doc_id", "n_shingles", "parity")
+    return met.where("joined").select("a", "b").union(
+        met.where("not joined").select("a", "size_a", "b", "size_b").distinct()
+        .join(fields.toDF("a", "size_a", "field_a"), ["a", "size_a"]).join(fields.toDF("b", "size_b", "field_b"), ["b", "size_b"])
+        .mapInArrow(allowed, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
@@ -285,21 +347,18 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
     classes = stored(sketches.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first")), "classes")
     sized = stored(sketches.select("key", "doc_id", "n_shingles").join(classes, "key", "left")
                    .select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")), "sized")
-    met = stored(scan_lists(sketches), "met")
-    discard(sketches, classes)
+    one_of_equal = broadcast_if_small(classes.select(F.col("first").alias("doc_id")), BROADCAST_IDS)
+    posted = sketches.where("n_shingles > 0").join(one_of_equal, "doc_id", "left_semi")
+    met = stored(scan_lists(posted, percent), "met")
+    clusters = split_by_size(components(connected(met, posted, percent)), sized.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")).distinct(), percent)
+    discard(met, sketches, classes)
     free_shuffle_files(docs.sparkSession)
-
-    firsts = sized.select("doc_id", "first").distinct()
-    stars = (met.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
-             .select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
-    clusters = split_by_size(components(stars), sized.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")).distinct(), percent)
-    discard(met)
     # The short list of ids saves shuffling the texts.
-    candidates = stored(clusters.select(F.col("node").alias("doc_id")).distinct(), "candidates")
-    sets = stored(sets_of(docs.join(broadcast_if_small(candidates, BROADCAST_IDS), "doc_id", "left_semi"), width), "sets")
+    compared = stored(clusters.select(F.col("node").alias("doc_id")).distinct(), "compared")
+    sets = stored(sets_of(docs.join(broadcast_if_small(compared, BROADCAST_IDS), "doc_id", "left_semi"), width), "sets")
     free_shuffle_files(docs.sparkSession)
     links = stored(links_within(clusters, sets, percent), "similar")
-    discard(sets, candidates, clusters)
+    discard(sets, compared, clusters)
     free_shuffle_files(docs.sparkSession)
     found = stored(components(links), "components")
     discard(links)

@@ -56,6 +56,25 @@ def test_clusters_larger_than_a_part_are_compared_whole(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected(texts, 3, 90)
 
 
+@pytest.mark.parametrize("longest", [1, 3, 1000])
+def test_lists_of_any_length_lose_no_link(spark, monkeypatch, longest):
+    monkeypatch.setattr(shingle_join, "SHORT_LIST", longest)
+    texts = made_up_copies(2) + [prose(5, 300) + f" end{i}" for i in range(9)]
+    rows = shingle_join.near_duplicates(documents(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == expected(texts, 3, 90)
+
+
+def test_parity_fields_never_overstate_a_difference():
+    rng = shingle_join.np.random.default_rng(3)
+    for size in (1, 2, 63, 64, 65, 130, 900):
+        for other in (1, size // 2 + 1, size, size * 2):
+            pool = rng.integers(0, 2**63, size + other).astype("uint64")
+            a, b = pool[:size], pool[size // 2:size // 2 + other]
+            fields = [shingle_join.parity(some).tobytes() for some in (a, b)]
+            assert shingle_join.least_difference(*fields) <= len(set(a.tolist()) ^ set(b.tolist()))
+    assert shingle_join.least_difference(shingle_join.parity(a[:100]).tobytes(), shingle_join.parity(a[100:200]).tobytes()) > 40
+
+
 def test_one_document_of_each_group_stays(spark):
     texts = [prose(1, 80), prose(2, 80), prose(1, 80) + " tail", "", None, prose(2, 80)]
     kept = shingle_join.one_of_each(documents(spark, texts), width=5, percent=80)
