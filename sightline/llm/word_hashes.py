@@ -44,7 +44,10 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     size = min(size, len(words))
     if not size:
         return words
-    total = np.full(len(words) - size + 1, size, np.uint64)
-    for k in range(size):
-        total = mixed(total + words[k : len(words) - size + 1 + k])
-    return np.unique(total)
+    count = len(words) - size + 1
+    total = words[:count] + np.uint64(size)
+    for k in range(1, size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[k : k + count]
+    total = mixed(total)
+    total.sort()
+    return total[np.concatenate(([True], total[1:] != total[:-1]))]
