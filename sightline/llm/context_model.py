@@ -35,6 +35,8 @@ ORDER = 5
 BLOCK_BYTES = 32 << 20
 #: Keys that are gathered before they are merged with a block's earlier ones.
 MERGED = 2_000_000
+#: Contexts that are scored at once, if no more end with the same two bytes.
+SCORED = 500_000
 WORD, CONTEXT = 0, 1
 END_OF_TEXT = np.array([0x5EED], np.uint64)
 
@@ -182,31 +184,44 @@ def trie_scores(entries: DataFrame, order: int) -> DataFrame:
         pairs[row["pair"]] = row["n"]
     pairs = pairs.reshape(256, 256)
 
-    def rows(batches):
-        table = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("n", pa.int64())]))
-        if table.num_rows:
-            keys = table.column("key").to_numpy()
-            yield pa.record_batch([pa.array(keys), pa.array(log_chances(keys.view(np.uint64), table.column("n").to_numpy(), order, pairs))],
-                                  ["key", "value"])
+    def scored(held):
+        keys, counts = (np.concatenate(part) for part in zip(*held))
+        return pa.record_batch([pa.array(keys), pa.array(log_chances(keys.view(np.uint64), counts, order, pairs))], ["key", "value"])
 
-    return entries.select("key", "n").repartition(F.shiftright("key", 8).bitwiseAND(0xFFFF)).mapInArrow(rows, "key long, value double")
+    def rows(batches):
+        held, size = [], 0
+        for batch in batches:
+            keys, counts = batch.column("key").to_numpy(), batch.column("n").to_numpy()
+            last = keys >> 8 & 0xFFFF
+            turns = np.flatnonzero(last[1:] != last[:-1]) + 1
+            if size >= SCORED and len(turns):  # nodes with the same two last bytes of context stay together
+                yield scored([*held, (keys[:turns[-1]], counts[:turns[-1]])])
+                held, size, keys, counts = [], 0, keys[turns[-1]:], counts[turns[-1]:]
+            held.append((keys.copy(), counts.copy()))
+            size += len(keys)
+        if size:
+            yield scored(held)
+
+    last = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    return (entries.select("key", "n").repartition(last).sortWithinPartitions(last)
+            .mapInArrow(rows, "key long, value double"))
 
 
 class Lookup:
     """Values by key. Most keys have a slot of their own; those that share one are searched for."""
 
-    SLOTS = 23
-
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         order = np.argsort(keys)
         self.keys, self.values = keys[order], values[order]
+        self.bits = len(keys).bit_length() + 1
         slots = self.slots(self.keys)
-        self.table = np.zeros(1 << self.SLOTS)
+        self.table = np.zeros(1 << self.bits)
         self.table[slots] = self.values
-        self.table[np.flatnonzero(np.bincount(slots, minlength=1 << self.SLOTS) > 1)] = np.nan
+        slots.sort()
+        self.table[slots[1:][slots[1:] == slots[:-1]]] = np.nan
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.SLOTS)).astype(np.int64)
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def of_all(self, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Values of all rows' keys in a row, and the number of keys of each row."""
