@@ -41,6 +41,15 @@ WORD, CONTEXT = 0, 1
 END_OF_TEXT = np.array([0x5EED], np.uint64)
 
 
+def return_memory() -> None:
+    """Hands memory that earlier work of this Python worker left unused back to the system.
+
+    Spark keeps workers for later tasks, and allocators keep what was freed.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def tokens(text: str | None) -> np.ndarray:
     """Hashes of a text's words and of its end."""
     return np.concatenate((word_hashes(text), END_OF_TEXT))
@@ -59,6 +68,7 @@ def packed_blocks(docs: DataFrame) -> DataFrame:
     """``block`` and ``texts``, the compressed doc_id, learn and text of its documents."""
 
     def rows(batches):
+        return_memory()
         number, size, sink = TaskContext.get().partitionId() << 24, 0, None
 
         def block():
@@ -92,8 +102,11 @@ def unpacked(texts: bytes):
 
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of several (keys, counts) with their summed counts."""
-    keys, place = np.unique(np.concatenate([keys for keys, _ in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([counts for _, counts in parts]), len(keys)).astype(np.int64)
+    keys, counts = (np.concatenate(part) for part in zip(*parts))
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(counts, first)
 
 
 def block_entries(blocks: DataFrame, order: int) -> DataFrame:
@@ -113,12 +126,14 @@ def block_entries(blocks: DataFrame, order: int) -> DataFrame:
                                 found[kind].append((keys, counts * wanted))
                                 if sum(len(keys) for keys, _ in found[kind][1:]) > MERGED:
                                     found[kind] = [merged(found[kind])]
-                for kind, parts in found.items():
-                    keys, counts = merged(parts)
+                for kind in (WORD, CONTEXT):
+                    keys, counts = merged(found.pop(kind))
                     for start in range(0, len(keys), 1 << 18):
                         some = keys[start : start + (1 << 18)].view(np.int64)
                         yield pa.record_batch([pa.array(np.full(len(some), number)), pa.array(np.full(len(some), kind, np.int8)),
                                                pa.array(some), pa.array(counts[start : start + (1 << 18)])], ["block", "kind", "key", "n"])
+                del keys, counts, some
+                return_memory()
 
     return blocks.mapInArrow(rows, "block long, kind byte, key long, n long")
 
@@ -201,6 +216,7 @@ def trie_scores(entries: DataFrame, order: int) -> DataFrame:
             size += len(keys)
         if size:
             yield scored(held)
+        return_memory()
 
     last = F.shiftright("key", 8).bitwiseAND(0xFFFF)
     return (entries.select("key", "n").repartition(last).sortWithinPartitions(last)
@@ -251,6 +267,7 @@ def score_texts(docs: DataFrame, learn, order: int = ORDER) -> DataFrame:
         kinds, keys, found = (extract.column(name).to_numpy() for name in ("kind", "key", "value"))
         words, nodes = (Lookup(keys.view(np.uint64)[kinds == kind], found[kinds == kind]) for kind in (WORD, CONTEXT))
         del kinds, keys, found
+        return_memory()
         parts = []
         for packed in texts.column("texts"):
             for part in unpacked(packed.as_py()):
@@ -262,6 +279,8 @@ def score_texts(docs: DataFrame, learn, order: int = ORDER) -> DataFrame:
                     "doc_id": part.column("doc_id"), "n_tokens": n_tokens, "n_known": np.add.reduceat((known > 0).astype(np.int64), begins),
                     "word_score": np.add.reduceat(np.log10(known + 1), begins),
                     "score": np.add.reduceat(chances, np.cumsum(n_bytes) - n_bytes)}))
+        del words, nodes
+        return_memory()
         return pa.concat_tables(parts)
 
     scored = blocks.groupBy("block").cogroup(extracts.groupBy("block")).applyInArrow(
