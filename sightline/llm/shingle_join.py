@@ -12,11 +12,16 @@ small and large sets is where enumeration starts to cost more than posting.
 How common elements are is estimated in a table of fixed size. Its errors make lists longer or
 shorter, but no order of elements loses a link.
 
+In a large corpus some of a set's rarest elements are still common, and lists of those would bring
+together documents that have nothing else in common. So each set is posted under some more elements
+than needed: similar sets then meet on several lists, and each set may leave some of the longest
+ones, fewer than half of those on which it meets any similar set.
+
 Equal sets are one class from the start, and one document of each class is posted. Two sets on
 a short list are candidates if their sizes and their parity fields allow it. Such a field tells
 for each of its slots whether an odd number of elements falls there; two sets differ in at least
 as many elements as their fields do in slots, so no similar pair is turned away. A long list is
-not taken apart into pairs: it connects all its sets.
+not taken apart into pairs: it connects all sets that do not leave it.
 
 Sets that are connected form a cluster. It is split by size, as sets of very different sizes are
 never similar, and all sets that are left together are compared exactly. A cluster of any size
@@ -35,7 +40,7 @@ from math import comb, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.components import components
@@ -48,8 +53,8 @@ CHECK_COST = 8
 PART, COLUMNS = 1500, 8192
 #: Bits of an element that choose its place in the table of common elements.
 COMMON_BITS = 22
-#: Elements that are counted together to fill that table.
-COUNTED = 4_000_000
+#: Pieces in which that table is added up.
+PIECES = 256
 #: Up to so many ids, 8 bytes each, are broadcast.
 BROADCAST_IDS = 4_000_000
 #: Postings that a task scans at once, on average.
@@ -63,6 +68,15 @@ def postings(size: int, percent: int) -> int:
     return size + size * -percent // 100 + 1
 
 
+def spare(size, percent: int):
+    """How many lists a set of ``size`` could leave if all similar sets had its size.
+
+    Twice as many elements are posted on top of ``postings``, so similar sets share one list more than that.
+    """
+    needed = postings(size, percent)
+    return np.minimum(needed // 4 + 1, (size - needed) // 2)
+
+
 @lru_cache
 def boundary(percent: int) -> int:
     """Largest set size for which enumerating subsets is the cheaper way."""
@@ -80,48 +94,47 @@ def place(elements: np.ndarray) -> np.ndarray:
 
 
 def common_elements(docs: DataFrame, width: int) -> np.ndarray:
-    """Table that tells at its ``place`` how common an element is, as a power of two.
+    """Table that tells at its ``place`` how common an element is, on a logarithmic scale.
 
-    Elements are counted among some thousand documents at a time. At most 2**COMMON_BITS
-    small numbers reach the driver.
+    Each task counts its elements by place, up to 255 of them, and the tasks' counts are added up
+    in pieces. 2**COMMON_BITS bytes reach the driver.
     """
 
     def rows(batches):
-        held, size = [], 0
-
-        def levels():
-            elements, often = np.unique(np.concatenate(held), return_counts=True)
-            elements, often = elements[often > 1], often[often > 1]
-            return pa.record_batch([pa.array(place(elements), pa.int32()), pa.array(np.log2(often).astype(np.int8))], ["place", "level"])
-
+        counts = np.zeros(1 << COMMON_BITS, np.int64)
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                held.append(shingles(word_hashes(text), width))
-                size += len(held[-1])
-                if size >= COUNTED:
-                    yield levels()
-                    held, size = [], 0
-        if held:
-            yield levels()
+            sets = [shingles(word_hashes(text), width) for text in batch.column("text").to_pylist()]
+            np.add.at(counts, place(np.concatenate(sets)), 1)
+        if counts.any():
+            pieces = np.minimum(counts, 255).astype(np.uint8).reshape(PIECES, -1)
+            yield pa.record_batch([pa.array(range(PIECES), pa.int32()), pa.array([piece.tobytes() for piece in pieces])], ["piece", "counts"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(counts.as_py(), np.uint8).astype(np.int64) for counts in table.column("counts"))
+        levels = np.round(8 * np.log2(1 + total)).astype(np.uint8)
+        return pa.table({"piece": table.column("piece")[:1], "levels": pa.array([levels.tobytes()])})
 
-    found = docs.select("text").mapInArrow(rows, "place int, level byte").groupBy("place").agg(F.max("level").alias("level")).toArrow()
-    table = np.zeros(1 << COMMON_BITS, np.uint8)
-    table[found.column("place").to_numpy()] = found.column("level").to_numpy()
-    return table
+    found = (docs.select("text").mapInArrow(rows, "piece int, counts binary")
+             .groupBy("piece").applyInArrow(add_up, "piece int, levels binary").toArrow())
+    table = np.zeros((PIECES, (1 << COMMON_BITS) // PIECES), np.uint8)
+    for piece, levels in zip(found.column("piece").to_pylist(), found.column("levels").to_pylist()):
+        table[piece] = np.frombuffer(levels, np.uint8)
+    return table.ravel()
 
 
 def signatures(elements: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """Names of the posting lists that a set is on."""
+    """Names of the posting lists that a set is on: odd for a common subset, even for a single element."""
     size, small = len(elements), boundary(percent)
     found = []
     if size <= small:
         whole = elements.sum(dtype=np.uint64)
         for lacking in range(size * (100 - percent) // 100 + 1):
             gone = np.array([sum(int(x) for x in some) % 2**64 for some in combinations(elements, lacking)], np.uint64)
-            found.append(mixed(mixed(whole - gone) + np.uint64(size - lacking)))
+            found.append(mixed(mixed(whole - gone) + np.uint64(size - lacking)) | np.uint64(1))
     if size * 100 // percent > small:
         rarest_first = np.lexsort((elements, common[place(elements)]))
-        found.append(mixed(elements[rarest_first[:postings(size, percent)]] + np.uint64(1)))
+        posted = postings(size, percent) + 2 * spare(size, percent)
+        found.append(mixed(elements[rarest_first[:posted]]) & ~np.uint64(1))
     return np.concatenate(found)
 
 
@@ -270,30 +283,27 @@ class Postings:
 
 
 def candidates(posted: Postings, percent: int) -> pa.Table:
-    """Distinct candidates (a, b) with their sizes; ``joined`` marks those that a long list connects."""
-    long = np.flatnonzero(posted.length > SHORT_LIST)
-    low, high = [posted.first[long]], [long]
+    """Distinct pairs (a, b) of sets on a short list, with their sizes."""
+    low, high = [], []
     for step in range(1, SHORT_LIST):
         at = np.flatnonzero((posted.length <= SHORT_LIST) & (posted.place >= step))
         sizes = np.sort(np.stack((posted.sizes[at], posted.sizes[at - step])), axis=0)
         at = at[sizes[0] * 100 >= sizes[1] * percent]
         low.append(at - step)
         high.append(at)
-    joined = np.arange(sum(map(len, low))) < len(long)
-    low, high = np.concatenate(low), np.concatenate(high)
+    low, high = (np.concatenate([np.zeros(0, np.int64), *some]) for some in (low, high))
     other = posted.docs[low] != posted.docs[high]
-    found = pa.table({"a": posted.docs[low], "size_a": posted.sizes[low], "b": posted.docs[high], "size_b": posted.sizes[high],
-                      "joined": joined}).filter(pa.array(other))
-    return found.group_by(found.column_names).aggregate([])
+    found = pa.table({"a": posted.docs[low], "size_a": posted.sizes[low], "b": posted.docs[high], "size_b": posted.sizes[high]})
+    return found.filter(pa.array(other)).group_by(found.column_names).aggregate([])
 
 
 def scan_lists(sketches: DataFrame, percent: int) -> DataFrame:
-    """The ``candidates`` of all posting lists.
+    """The ``candidates`` of all short posting lists, and the sets ``a`` on each long ``list``.
 
-    Every batch of documents first scans its own lists. It sends on few documents of a long one,
-    just enough to show that it is long, so a list that very many documents share burdens no
-    task. All of its documents meet again on a list named for the first of them, which is as
-    long. Lists travel in ranges, without a row each.
+    Such a set comes with the number of long lists that it may leave. Every batch of documents
+    first scans its own lists. It sends on few documents of a long one, just enough to show that
+    it is long, and spreads the others over all tasks, so a list that very many documents share
+    burdens no task. Lists travel in ranges, without a row each.
     """
     ranges = 1 + (sketches.agg(F.sum(F.size("lists"))).first()[0] or 0) // SCANNED
 
@@ -302,28 +312,53 @@ def scan_lists(sketches: DataFrame, percent: int) -> DataFrame:
             of_each = batch.column("lists").value_lengths().to_numpy()
             own = Postings(batch.column("lists").flatten().to_numpy(), np.repeat(batch.column("doc_id").to_numpy(), of_each),
                            np.repeat(batch.column("n_shingles").to_numpy(), of_each))
-            long, sent = own.length > SHORT_LIST, own.place <= SHORT_LIST
-            named = mixed(own.docs[own.first[long]].view(np.uint64)).view(np.int64)
-            all_ = Postings(*(np.concatenate(both) for both in (
-                (own.lists[sent], named), (own.docs[sent], own.docs[long]), (own.sizes[sent], own.sizes[long]))))
-            part = ((all_.lists >> 32) + 2**31) * ranges >> 32
+            # A negative size marks a set whose list is known to be long.
+            known = own.place > SHORT_LIST
+            part = ((np.where(known, mixed(own.docs.view(np.uint64)).view(np.int64), own.lists) >> 32) + 2**31) * ranges >> 32
+            order = np.argsort(part, kind="stable")
+            part, sizes = part[order], np.where(known, -own.sizes, own.sizes)[order]
             starts = np.flatnonzero(np.diff(part, prepend=-1))
             ends = pa.array(np.append(starts, len(part)), pa.int32())
             yield pa.record_batch([pa.array(part[starts], pa.int64()), *(
-                pa.ListArray.from_arrays(ends, pa.array(values)) for values in (all_.lists, all_.docs, all_.sizes.astype(np.int32)))],
+                pa.ListArray.from_arrays(ends, pa.array(values)) for values in (own.lists[order], own.docs[order], sizes.astype(np.int32)))],
                 ["part", "lists", "docs", "sizes"])
 
     def scan(table: pa.Table) -> pa.Table:
-        return candidates(Postings(*(np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks]).astype(np.int64)
-                                     for name in ("lists", "docs", "sizes"))), percent)
+        lists, docs, sizes = (np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks]).astype(np.int64)
+                              for name in ("lists", "docs", "sizes"))
+        known = sizes < 0
+        posted = Postings(lists[~known], docs[~known], sizes[~known])
+        long = posted.length > SHORT_LIST
+        lists, docs, sizes = (np.concatenate(both) for both in (
+            (lists[known], posted.lists[long]), (docs[known], posted.docs[long]), (-sizes[known], posted.sizes[long])))
+        # A similar set may be smaller, and then shares fewer lists.
+        leaves = spare(-(-sizes * percent // 100), percent)
+        pairs = candidates(posted, percent)
+        none = {name: pa.nulls(len(pairs), pa.int64()) for name in ("list", "leaves")}
+        on_long = pa.table({"a": docs, "size_a": sizes, "b": pa.nulls(len(docs), pa.int64()), "size_b": pa.nulls(len(docs), pa.int64()),
+                            "list": lists, "leaves": leaves})
+        return pa.concat_tables([pa.table({**{name: pairs.column(name) for name in pairs.column_names}, **none}), on_long])
 
     return (sketches.select("doc_id", "n_shingles", "lists")
             .mapInArrow(send, "part long, lists array<long>, docs array<long>, sizes array<int>")
-            .groupBy("part").applyInArrow(scan, "a long, size_a long, b long, size_b long, joined boolean"))
+            .groupBy("part").applyInArrow(scan, "a long, size_a long, b long, size_b long, list long, leaves long"))
+
+
+def kept_long_lists(met: DataFrame) -> DataFrame:
+    """(a, list) for the sets on long lists, without the longest ones of each set that it may leave.
+
+    Of the lists on which two similar sets meet, each leaves fewer than half. Lists of common subsets are never left.
+    """
+    on_long = met.where("list is not null").select("a", "size_a", "list", "leaves")
+    lengths = on_long.groupBy("list").agg(F.count("*").alias("length"))
+    subset = F.col("list").bitwiseAND(F.lit(1))
+    longest_first = Window.partitionBy("a", "size_a").orderBy(subset, F.desc("length"), "list")
+    return (on_long.join(lengths, "list").withColumn("rank", F.row_number().over(longest_first))
+            .where((subset == 1) | (F.col("rank") > F.col("leaves"))).select("a", "list"))
 
 
-def connected(met: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Candidates (a, b) of short lists that parity fields allow, and all that long lists connect."""
+def connected(met: DataFrame, kept: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Candidates (a, b) of short lists that parity fields allow, and links that connect the sets kept on each long list."""
 
     def allowed(batches):
         for batch in batches:
@@ -333,8 +368,8 @@ def connected(met: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(apart * (100 + percent) <= sizes * (100 - percent)))
 
     fields = sketches.select("doc_id", "n_shingles", "parity")
-    return met.where("joined").select("a", "b").union(
-        met.where("not joined").select("a", "size_a", "b", "size_b").distinct()
+    return kept.join(kept.groupBy("list").agg(F.min("a").alias("b")), "list").select("a", "b").union(
+        met.where("list is null").select("a", "size_a", "b", "size_b").distinct()
         .join(fields.toDF("a", "size_a", "field_a"), ["a", "size_a"]).join(fields.toDF("b", "size_b", "field_b"), ["b", "size_b"])
         .mapInArrow(allowed, "a long, b long"))
 
@@ -350,8 +385,9 @@ def near_duplicates(docs: DataFrame, width: int = 3, percent: int = 90) -> DataF
     one_of_equal = broadcast_if_small(classes.select(F.col("first").alias("doc_id")), BROADCAST_IDS)
     posted = sketches.where("n_shingles > 0").join(one_of_equal, "doc_id", "left_semi")
     met = stored(scan_lists(posted, percent), "met")
-    clusters = split_by_size(components(connected(met, posted, percent)), sized.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")).distinct(), percent)
-    discard(met, sketches, classes)
+    kept = stored(kept_long_lists(met), "long-lists")
+    clusters = split_by_size(components(connected(met, kept, posted, percent)), sized.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")).distinct(), percent)
+    discard(met, kept, sketches, classes)
     free_shuffle_files(docs.sparkSession)
     # The short list of ids saves shuffling the texts.
     compared = stored(clusters.select(F.col("node").alias("doc_id")).distinct(), "compared")
