@@ -92,3 +92,12 @@ def test_small_sets_exactly_at_the_threshold_meet():
             part = shingle_join.np.sort(elements)[sorted(rng.sample(range(large), least))]
             lists = [set(shingle_join.signatures(shingle_join.np.sort(some), percent, nothing_common).tolist()) for some in (elements, part)]
             assert lists[0] & lists[1], (percent, large)
+
+
+def test_common_passages_do_not_connect_documents(spark):
+    texts = [f"{prose(i, 200)} this passage stands in all of them" for i in range(60)] + [prose(100, 300) + f" end{i}" for i in range(30)]
+    nothing_known = shingle_join.np.zeros(1 << shingle_join.COMMON_BITS, "uint8")
+    sketches = shingle_join.sketch(documents(spark, texts), 3, 90, nothing_known).cache()
+    met = shingle_join.scan_lists(sketches, 90).cache()
+    links = {frozenset(row) for row in shingle_join.connected(met, shingle_join.kept_long_lists(met), sketches, 90).where("a != b").collect()}
+    assert set().union(*links) == set(range(60, 90))
