@@ -336,11 +336,12 @@ def count_outlier_flags(staged: DataFrame, factor: int = 10) -> DataFrame:
 def checklist_summary(staged: DataFrame) -> DataFrame:
     """One row per checklist.
 
-    Identical rows are collapsed first (with their multiplicity), which both
-    answers whether a checklist holds repeats and shrinks what the per
-    checklist aggregation shuffles.
+    Identical rows are collapsed first (with their multiplicity), which
+    answers whether a checklist holds repeats. All steps work within a checklist,
+    so its rows are shuffled once. They arrive side by side, differ in little
+    but the species, and so compress well.
     """
-    distinct_rows = staged.groupBy(*staged.columns).agg(F.count("*").alias("_copies"))
+    distinct_rows = staged.repartition("sub_id").groupBy(*staged.columns).agg(F.count("*").alias("_copies"))
     return (distinct_rows.groupBy("sub_id")
             .agg(F.min("country_code").alias("country_code"),
                  F.min("observation_date").alias("observation_date"),

@@ -113,3 +113,7 @@ def test_jobs_on_the_stored_table_read_only_their_dates(spark, small, refreshed,
     assert "taxonomy.parquet" not in plan_text(found)
     assert normalized(found.collect()) == normalized(WINDOWED[name](spark, small, None).collect()
                                                      if name != "summary" else jobs.weekly_summary(spark, small, AS_OF).collect())
+
+
+def test_checklists_shuffle_their_rows_once(spark, medium):
+    assert plan_text(analysis.checklist_summary(spark, medium)).count("hashpartitioning(") == 1
