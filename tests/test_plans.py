@@ -117,3 +117,7 @@ def test_jobs_on_the_stored_table_read_only_their_dates(spark, small, refreshed,
 
 def test_checklists_shuffle_their_rows_once(spark, medium):
     assert plan_text(analysis.checklist_summary(spark, medium)).count("hashpartitioning(") == 1
+
+
+def test_effort_adds_one_shuffle_of_day_totals(spark, medium):
+    assert plan_text(analysis.observer_effort(spark, medium)).count("hashpartitioning(") == 2
