@@ -114,8 +114,11 @@ def country_name_consistency(raw: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def duplicate_day_audit(raw: DataFrame) -> DataFrame:
-    """Country-days of the raw table holding exact repeated rows."""
-    copies = raw.groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
+    """Country-days of the raw table holding exact repeated rows.
+
+    Rows are shuffled by checklist, which keeps similar ones side by side, so they compress well.
+    """
+    copies = raw.repartition("countryCode", "request_date", "subId").groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
     repeated = F.col("_copies") > 1
     return (copies.groupBy("countryCode", "request_date")
             .agg(F.sum("_copies").alias("rows"),
