@@ -174,6 +174,8 @@ def daily_mart_snapshot(spark: SparkSession, root: str, first=None, last=None,
 
 PARTIAL_KEYS = marts.SUMMARY_KEYS + ("sub_id",)
 BATCH = "request_date"
+#: Sightings of one request date that are folded together in one place, about.
+PIECE_ROWS = 250_000
 
 
 def batches(raw: DataFrame, request_dates=None) -> list[dt.date]:
@@ -200,13 +202,21 @@ def add_summary_batches(spark: SparkSession, root: str, partials: str, request_d
 
     Sums add across batches, and distinct checklists are recovered by counting
     checklists after merging, so partials of different batches combine exactly.
+
+    The sightings are shuffled once, by request date and, for large dates, by groups of
+    checklists. They are folded and written where they then lie.
     """
     m = Models(spark, root)
-    days = batches(m.raw("observations"), request_dates)
-    dated = enriched_batches(m, days).filter(F.col("observation_date").isNotNull())
-    tables.replace_days(marts.checklist_partials(dated, (BATCH, *marts.SUMMARY_KEYS))
+    raw = m.raw("observations")
+    days = batches(raw, request_dates)
+    sizes = raw.filter(F.col(BATCH).isin(days)).groupBy(BATCH).count().agg(F.sum("count"), F.max("count")).first()
+    parts, pieces = (1 + (size or 0) // PIECE_ROWS for size in sizes)
+    dated = (enriched_batches(m, days).filter(F.col("observation_date").isNotNull())
+             .select(BATCH, *PARTIAL_KEYS, "individual_count", F.pmod(F.xxhash64("sub_id"), F.lit(pieces)).alias("_piece"))
+             .repartition(parts, BATCH, "_piece"))
+    tables.replace_days(marts.checklist_partials(dated, (BATCH, "_piece", *marts.SUMMARY_KEYS)).drop("_piece")
                         .withColumnRenamed("_individuals", "individuals"),
-                        partials, BATCH, days, within=["observation_date"])
+                        partials, BATCH, days, within=["observation_date"], placed=True)
 
 
 def summary_from_partials(spark: SparkSession, partials: str, as_of=None,

@@ -121,3 +121,14 @@ def test_checklists_shuffle_their_rows_once(spark, medium):
 
 def test_effort_adds_one_shuffle_of_day_totals(spark, medium):
     assert plan_text(analysis.observer_effort(spark, medium)).count("hashpartitioning(") == 2
+
+
+def test_incremental_summary_shuffles_sightings_once(spark, medium, monkeypatch):
+    """Folding a batch and writing it by date share one shuffle; the other one builds the statuses."""
+    written = []
+    monkeypatch.setattr(warehouse, "PIECE_ROWS", 10_000)
+    monkeypatch.setattr(warehouse.tables, "replace_days", lambda df, *args, **options: written.append((df, options)))
+    warehouse.add_summary_batches(spark, medium, "unused")
+    [(partials, options)] = written
+    assert options["placed"]
+    assert plan_text(partials).count("hashpartitioning(") == 2
