@@ -333,23 +333,28 @@ def count_outlier_flags(staged: DataFrame, factor: int = 10) -> DataFrame:
                     "individual_count", "species_median", "is_validated"))
 
 
-def checklist_summary(staged: DataFrame) -> DataFrame:
+def checklist_summary(staged: DataFrame, repeats: bool = True) -> DataFrame:
     """One row per checklist.
 
     Identical rows are collapsed first (with their multiplicity), which
     answers whether a checklist holds repeats. All steps work within a checklist,
     so its rows are shuffled once. They arrive side by side, differ in little
-    but the species, and so compress well.
+    but the species, and so compress well. Without ``repeats`` the column
+    ``has_repeats`` is left out, and only the columns that the others need are moved.
     """
-    distinct_rows = staged.repartition("sub_id").groupBy(*staged.columns).agg(F.count("*").alias("_copies"))
-    return (distinct_rows.groupBy("sub_id")
+    rows = staged.repartition("sub_id")
+    if repeats:
+        rows = rows.groupBy(*staged.columns).agg(F.count("*").alias("_copies"))
+    else:
+        rows = rows.withColumn("_copies", F.lit(1).cast("bigint"))
+    found = [(F.max("_copies") > 1).alias("has_repeats")] if repeats else []
+    return (rows.groupBy("sub_id")
             .agg(F.min("country_code").alias("country_code"),
                  F.min("observation_date").alias("observation_date"),
                  F.min("observation_time").alias("observation_time"),
                  F.count_distinct("ebird_scientific_name").alias("species"),
                  F.sum("_copies").alias("rows"),
-                 F.sum(F.col("individual_count") * F.col("_copies")).alias("individuals"),
-                 (F.max("_copies") > 1).alias("has_repeats")))
+                 F.sum(F.col("individual_count") * F.col("_copies")).alias("individuals"), *found))
 
 
 def observer_effort(checklists: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def checklist_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def observer_effort(spark: SparkSession, root: str) -> DataFrame:
-    return S.observer_effort(S.checklist_summary(_staged(spark, root)))
+    return S.observer_effort(S.checklist_summary(_staged(spark, root), repeats=False))
 
 
 def private_location_share(spark: SparkSession, root: str) -> DataFrame:

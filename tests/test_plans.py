@@ -132,3 +132,7 @@ def test_incremental_summary_shuffles_sightings_once(spark, medium, monkeypatch)
     [(partials, options)] = written
     assert options["placed"]
     assert plan_text(partials).count("hashpartitioning(") == 2
+
+
+def test_effort_moves_only_the_columns_it_needs(spark, medium):
+    assert "locationPrivate" not in plan_text(analysis.observer_effort(spark, medium))
