@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions import expressions as X
 from sightline.operators import marts
+from sightline.operators.checklists import by_sets_of_groups
 
 # Relative standard deviation used by the approximate distinct counts. The
 # per-row error bound callers rely on (5 %) is five standard deviations.
@@ -129,13 +130,21 @@ def taxon_rollup(obs_status: DataFrame) -> DataFrame:
 
 
 def region_country_cube(obs_status: DataFrame) -> DataFrame:
-    """All eight grouping sets of region, country and global status."""
-    return (obs_status.cube("region_name", "country_code", "iucn_global_status")
-            .agg(F.grouping_id().cast("int").alias("grouping_id"),
-                 F.sum("individual_count").alias("individuals"),
-                 F.count_distinct("sub_id").alias("checklists"))
-            .select("region_name", "country_code", "iucn_global_status", "grouping_id",
-                    "individuals", "checklists"))
+    """All eight grouping sets of region, country and global status.
+
+    A checklist counts once in each distinct group that it has in a grouping set. This is
+    worked out once for all checklists that have the same regions, countries and statuses.
+    """
+    keys = ["region_name", "country_code", "iucn_global_status"]
+
+    def rolled_up(n):
+        return F.array_distinct(F.transform("groups", lambda group: F.struct(
+            *[F.when(F.lit(not n & bit), group[key]).alias(key) for key, bit in zip(keys, (4, 2, 1))], F.lit(n).alias("grouping_id"))))
+
+    return (by_sets_of_groups(obs_status, keys)
+            .select("individuals", "checklists", F.inline(F.concat(*[rolled_up(n) for n in range(8)])))
+            .groupBy(*keys, "grouping_id")
+            .agg(F.sum("individuals").alias("individuals"), F.sum("checklists").alias("checklists")))
 
 
 def species_range_extent(obs_status: DataFrame) -> DataFrame:
