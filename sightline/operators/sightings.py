@@ -157,11 +157,24 @@ def species_range_extent(obs_status: DataFrame) -> DataFrame:
 
 
 def yearly_species_totals(obs_status: DataFrame) -> DataFrame:
-    return (dated(obs_status).withColumn("year", F.year("observation_date"))
-            .groupBy("year", "country_code", "scientific_name")
-            .agg(F.sum("individual_count").alias("individuals"),
-                 F.count_distinct("sub_id").alias("checklists"),
-                 F.count_distinct("observation_date").alias("days_seen")))
+    """Individuals, checklists and days per year, country and species.
+
+    A checklist's sightings are brought together, so checklists are told apart where they
+    lie. The days of a year are bits of six numbers, which add up without listing days.
+    """
+    keys = ["year", "country_code", "scientific_name"]
+    day = F.dayofyear("observation_date")
+    words = [f"_days{n}" for n in range(6)]
+    seen = [F.when(F.floor(day / 64) == n, F.call_function("shiftleft", F.lit(1).cast("bigint"), day % 64))
+            .otherwise(F.lit(0).cast("bigint")).alias(word) for n, word in enumerate(words)]
+    days = [F.bit_or(word).alias(word) for word in words]
+    rows = (dated(obs_status).select("country_code", "scientific_name", "observation_date", "sub_id", "individual_count")
+            .repartition("sub_id")
+            .select(F.year("observation_date").alias("year"), "country_code", "scientific_name", "sub_id", "individual_count", *seen))
+    return (rows.groupBy(*keys, "sub_id").agg(F.sum("individual_count").alias("individuals"), *days)
+            .groupBy(*keys).agg(F.sum("individuals").alias("individuals"), F.count("sub_id").alias("checklists"), *days)
+            .select(*keys, "individuals", "checklists",
+                    sum((F.bit_count(word) for word in words), F.lit(0)).cast("bigint").alias("days_seen")))
 
 
 def region_pivot_totals(obs_status: DataFrame) -> DataFrame:

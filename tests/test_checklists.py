@@ -33,3 +33,9 @@ def test_cube_counts_a_checklist_once_in_each_group(rows):
     assert found[None, None, "LC", 6] == (35, 3)
     assert found[None, None, None, 3] == (16, 1)
     assert found["Europe", "TR", "LC", 0] == (18, 2)
+
+
+def test_year_counts_checklists_and_days_once(rows):
+    totals = S.yearly_species_totals(rows)
+    assert "Expand" not in plan_text(totals)
+    assert {tuple(row) for row in totals.collect()} == {(2024, "TR", "Pica pica", 19, 2, 3), (2024, "TR", None, 4, 1, 1)}
