@@ -5,8 +5,8 @@ staged and intermediate tables (one folder per layer), each built from the
 tables stored before it, and publishes the eight-day summary as a view over
 the stored enriched sightings. The enriched sightings are stored partitioned
 by observation date, so the summary's date filter prunes folders instead of
-scanning history; a ``rebalance`` hint lets adaptive execution size the
-output files.
+scanning history; the staged sightings already lie together by that date, so
+each folder gets few files.
 """
 
 from __future__ import annotations
@@ -29,14 +29,11 @@ def _store(spark: SparkSession, df: DataFrame, root: str, layer: str, name: str,
            partition_by: str | None = None) -> DataFrame:
     """Fully replace one built table and return it as read back.
 
-    Unpartitioned tables are written straight from their tasks (file sizes
-    follow the input splits, no extra shuffle). A table partitioned by a
-    column goes through a ``rebalance`` on it first, so each folder gets a
-    few files instead of one per task.
+    Tables are written straight from their tasks: file sizes follow the input
+    splits, without a shuffle. So a table partitioned by a column needs rows
+    that lie together by it already, or each folder gets a file per task.
     """
     columns = df.columns
-    if partition_by:
-        df = df.hint("rebalance", partition_by)
     path = tables.materialize_table(df, root, layer, name,
                                     [partition_by] if partition_by else None)
     return spark.read.parquet(path).select(*columns)
@@ -73,10 +70,15 @@ def publish_summary(spark: SparkSession, enriched: str, view: str, as_of=None) -
 
 def build_models(spark: SparkSession, raw: str | Models, built_root: str,
                  as_of=None) -> dict[str, tuple[str, DataFrame]]:
-    """Rebuild every stored model from the raw tables; returns name -> (layer, table)."""
+    """Rebuild every stored model from the raw tables; returns name -> (layer, table).
+
+    Sightings are shuffled by observation date once, while they are staged and have few
+    columns, and stay in place from then on.
+    """
     m = Models(spark, raw) if isinstance(raw, str) else raw
     built: dict[str, tuple[str, DataFrame]] = {}
-    m1 = _store(spark, m.stage_observations, built_root, STAGING, "stage_observations")
+    staged = m.stage_observations.hint("rebalance", "observation_date")
+    m1 = _store(spark, staged, built_root, STAGING, "stage_observations")
     m2 = _store(spark, m.stage_assessments, built_root, STAGING, "stage_assessments")
     m3 = _store(spark, m.stage_taxonomy, built_root, STAGING, "stage_taxonomy")
     m4 = _store(spark, m.stage_crosswalk, built_root, STAGING, "stage_crosswalk")

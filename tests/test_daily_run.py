@@ -60,3 +60,22 @@ def test_a_stopped_run_can_start_again(spark, root, monkeypatch, step):
         with pytest.raises(RuntimeError):
             daily.daily_run(spark, root, f"{store}/new", D2)
     assert normalized(daily.daily_run(spark, root, f"{store}/new", D2).collect()) == plain_rebuild(spark, root, D2)
+
+
+def tables_shuffled(monkeypatch, build):
+    """Names of the built tables for which sightings are shuffled by date."""
+    found, write = [], tables.materialize_table
+
+    def watched(df, root, layer, name, *rest):
+        if "REBALANCE_PARTITIONS" in df._jdf.queryExecution().toString():
+            found.append(name)
+        return write(df, root, layer, name, *rest)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(tables, "materialize_table", watched)
+        build()
+    return found
+
+
+def test_a_build_shuffles_sightings_while_they_are_narrow(spark, root, monkeypatch):
+    assert tables_shuffled(monkeypatch, lambda: warehouse.build_models(spark, root, tempfile.mkdtemp(prefix="built-"))) == ["stage_observations"]
