@@ -51,7 +51,7 @@ def daily_run(spark: SparkSession, root: str, store: str, request_date=None) ->
     append_day(spark, root, tables.table_path(store, "observations"), f"{store}/journal/{day}", day)
     ingest.refresh_snapshot(spark, tables.scan_table(spark, root, "assessment_pages"), tables.table_path(store, "assessments"))
     models = Models(spark, root, {"observations": store, "assessments": store})
-    built = warehouse.build_models(spark, models, f"{store}/built", day + dt.timedelta(days=1))
+    built = warehouse.build_models(spark, models, f"{store}/built", day + dt.timedelta(days=1), placed=True)
     warehouse.run_quality_tests(spark, built, f"{store}/built/quality/not_null_report")
     return built[warehouse.SUMMARY_VIEW][1]
 

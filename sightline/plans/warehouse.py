@@ -69,15 +69,17 @@ def publish_summary(spark: SparkSession, enriched: str, view: str, as_of=None) -
 
 
 def build_models(spark: SparkSession, raw: str | Models, built_root: str,
-                 as_of=None) -> dict[str, tuple[str, DataFrame]]:
+                 as_of=None, placed: bool = False) -> dict[str, tuple[str, DataFrame]]:
     """Rebuild every stored model from the raw tables; returns name -> (layer, table).
 
     Sightings are shuffled by observation date once, while they are staged and have few
-    columns, and stay in place from then on.
+    columns, and stay in place from then on. They are not shuffled at all if they are
+    ``placed``, that is, read from a table with a folder per request date: those of an
+    observation date lie in few of its folders.
     """
     m = Models(spark, raw) if isinstance(raw, str) else raw
     built: dict[str, tuple[str, DataFrame]] = {}
-    staged = m.stage_observations.hint("rebalance", "observation_date")
+    staged = m.stage_observations if placed else m.stage_observations.hint("rebalance", "observation_date")
     m1 = _store(spark, staged, built_root, STAGING, "stage_observations")
     m2 = _store(spark, m.stage_assessments, built_root, STAGING, "stage_assessments")
     m3 = _store(spark, m.stage_taxonomy, built_root, STAGING, "stage_taxonomy")

@@ -79,3 +79,8 @@ def tables_shuffled(monkeypatch, build):
 
 def test_a_build_shuffles_sightings_while_they_are_narrow(spark, root, monkeypatch):
     assert tables_shuffled(monkeypatch, lambda: warehouse.build_models(spark, root, tempfile.mkdtemp(prefix="built-"))) == ["stage_observations"]
+
+
+def test_a_daily_run_leaves_sightings_where_the_store_has_them(spark, root, monkeypatch):
+    store = tempfile.mkdtemp(prefix="store-")
+    assert tables_shuffled(monkeypatch, lambda: daily.daily_run_from_scratch(spark, root, D2, f"{store}/new")) == []
