@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Columns of the grid; its last one touches the first.
@@ -59,13 +59,24 @@ def patches(cells: DataFrame) -> DataFrame:
 def range_patches(obs_status: DataFrame, stored) -> DataFrame:
     """The separate areas of each species' range with their cells, checklists and individuals.
 
-    ``stored`` keeps an intermediate table: sightings reduced to one row per species, cell and
-    checklist, which is read both to find the patches and to sum them up.
+    The sightings are shuffled once, by checklist. A checklist seldom leaves a cell, so those that
+    have a species in one cell are only counted there; the others are kept and told apart within
+    each patch. ``stored`` keeps both as an intermediate table, which is read to find the patches
+    and to sum them up.
     """
-    visits = stored(obs_status.where(on_globe() & F.col("scientific_name").isNotNull())
-                    .groupBy("scientific_name", *cell(), "sub_id").agg(F.sum("individual_count").alias("individuals")))
     where = ["scientific_name", "cell_lat", "cell_lng"]
-    labelled = patches(visits.select(*where).distinct())
-    return (visits.join(labelled, where).groupBy("scientific_name", "patch_lat", "patch_lng")
-            .agg(F.count_distinct("cell_lat", "cell_lng").alias("cells"), F.count_distinct("sub_id").alias("checklists"),
-                 F.sum("individuals").alias("individuals")))
+    visits = (obs_status.where(on_globe() & F.col("scientific_name").isNotNull())
+              .select("scientific_name", *cell(), "sub_id", "individual_count").repartition("sub_id")
+              .groupBy("sub_id", *where).agg(F.sum("individual_count").alias("individuals")))
+    place, on_checklist = F.struct("cell_lat", "cell_lng"), Window.partitionBy("sub_id", "scientific_name")
+    several = F.min(place).over(on_checklist) != F.max(place).over(on_checklist)
+    found = stored(visits.withColumn("several", several)
+                   .groupBy(*where, F.when(F.col("several"), F.col("sub_id")).alias("wanderer"))
+                   .agg(F.count_if(~F.col("several") & F.col("sub_id").isNotNull()).alias("settled"), F.sum("individuals").alias("individuals")))
+    labelled = stored(patches(found.select(*where).distinct()))
+    patch = ["scientific_name", "patch_lat", "patch_lng"]
+    return (found.join(labelled, where).groupBy(*patch, "wanderer")
+            .agg(F.sum("settled").alias("settled"), F.sum("individuals").alias("individuals"), F.lit(0).alias("cells"))
+            .unionByName(labelled.groupBy(*patch).agg(F.count("*").alias("cells")), allowMissingColumns=True)
+            .groupBy(*patch).agg(F.sum("cells").alias("cells"), (F.coalesce(F.sum("settled"), F.lit(0)) + F.count("wanderer")).alias("checklists"),
+                                 F.sum("individuals").alias("individuals")))

@@ -54,6 +54,22 @@ def test_patches_equal_those_of_a_flood_fill(spark):
     assert ranges.patch_of_each([(0, -180), (0, 10), (1, 179)]) == [(0, -180), (0, 10), (0, -180)]
 
 
+def test_checklists_that_stay_in_a_cell_are_counted_not_kept(spark):
+    rows = [("Aus unus", 10.5, 20.5, f"A{k}", 1) for k in range(50)]
+    rows += [("Aus unus", lat, lng, "W", 1) for lat, lng in ((10.5, 20.5), (10.5, 21.5), (50.5, 50.5))]
+    sizes = []
+
+    def stored(df):
+        sizes.append(df.count())
+        return df
+
+    sightings = spark.createDataFrame(rows, "scientific_name string, latitude double, longitude double, sub_id string, individual_count bigint")
+    found = {tuple(r) for r in ranges.range_patches(sightings, stored).select(
+        "patch_lat", "patch_lng", "cells", "checklists", "individuals").collect()}
+    assert found == {(10, 20, 2, 51, 52), (50, 50, 1, 1, 1)}
+    assert sizes[0] == 4
+
+
 def test_cooccurrence_stays_within_its_error(spark, medium, monkeypatch):
     monkeypatch.setattr(associations, "BLOCK", 200)
     lists = defaultdict(set)
