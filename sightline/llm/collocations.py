@@ -10,7 +10,8 @@ holds for its last two words. Pairs of words are the frontier. The best-bounded
 in batches, to phrases of three and four words. A language is settled once its wanted number of
 phrases survive at or above the bound of all pairs not expanded yet; ties are then complete too.
 
-Texts are cut into pieces at sentence marks and line ends, and counted a buffer at a time.
+Texts are cut into pieces at sentence marks and line ends, and counted a buffer at a time. The
+buffers' counts travel in ranges of hashes, without a row each, and each range is added up on its own.
 Words are compared by 64-bit hashes. Which pairs to expand is sent to the tasks as a bitmap of
 fixed size: where two pairs share a bit, more phrases are counted than needed, never fewer.
 
@@ -37,6 +38,8 @@ MOSTLY = 80
 WORDS = ("w1", "w2", "w3", "w4")
 #: Bytes of text that a task counts at once.
 BUFFER = 1 << 20
+#: Bytes of text for each range in which counts are added up; few megabytes of counts come from them.
+RANGE_BYTES = 3 << 20
 #: Bits of the bitmaps of words and pairs (2 MB each).
 BITS = 24
 BREAK = re.compile(rb"[.,;:!?\n-\r]")
@@ -86,32 +89,56 @@ def bits(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def counted(lang: str, words: list[np.ndarray], chosen: np.ndarray, width: int) -> pa.RecordBatch:
-    """Distinct sequences of words among the chosen places, with their counts, in ``width`` columns."""
+def counted(lang: str, words: list[np.ndarray], chosen: np.ndarray, width: int, ranges: int) -> pa.RecordBatch:
+    """Distinct sequences of words among the chosen places, with their counts: a row for each range of their hashes.
+
+    Each of the ``width`` columns lists one word of every sequence, 0 where a sequence has fewer.
+    """
     words = [column[chosen] for column in words]
     keys, first, n = np.unique(joined(*words), return_index=True, return_counts=True)
-    columns = [pa.array(column[first].view(np.int64)) for column in words]
-    columns += [pa.nulls(len(keys), pa.int64())] * (width - len(words))
-    return pa.record_batch([pa.array([lang] * len(keys), pa.string()), *columns, pa.array(n)], ["lang", *WORDS[:width], "a"])
+    part = ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    ends = pa.array(np.append(starts, len(part)), pa.int32())
+    columns = [column[first].view(np.int64) for column in words] + [np.zeros(len(keys), np.int64)] * (width - len(words))
+    return pa.record_batch([pa.array(part[starts]), pa.array([lang] * len(starts), pa.string()), *(
+        pa.ListArray.from_arrays(ends, pa.array(column)) for column in (*columns, n.astype(np.int32)))], ["part", "lang", *WORDS[:width], "a"])
 
 
 def total(docs: DataFrame, rows, width: int) -> DataFrame:
-    """Counts of what ``rows`` finds in the texts, summed over the corpus."""
-    columns = ", ".join(f"{w} long" for w in WORDS[:width])
-    return docs.mapInArrow(rows, f"lang string, {columns}, a long").groupBy("lang", *WORDS[:width]).agg(F.sum("a").alias("a"))
+    """Counts of what ``rows`` finds in the texts, summed over the corpus: all words, and phrases that are frequent enough."""
+    least, names = MIN_COUNT, WORDS[:width]
+
+    def add_up(table: pa.Table) -> pa.Table:
+        *words, n = (np.concatenate([c.flatten().to_numpy() for c in table.column(name).chunks]) for name in (*names, "a"))
+        langs = table.column("lang").combine_chunks().dictionary_encode()
+        lang = np.repeat(langs.indices.to_numpy(), table.column("a").combine_chunks().value_lengths().to_numpy())
+        _, first, place = np.unique(joined(lang.astype(np.uint64), *(column.view(np.uint64) for column in words)), return_index=True, return_inverse=True)
+        sums = np.bincount(place, n).astype(np.int64)
+        kept = (sums >= least) | (words[1][first] == 0)
+        first, sums = first[kept], sums[kept]
+        return pa.table([langs.dictionary.take(pa.array(lang[first])), *(
+            pa.array(column[first], mask=column[first] == 0) for column in words), pa.array(sums)], ["lang", *names, "a"])
+
+    lists, longs = (", ".join(f"{w} {kind}" for w in names) for kind in ("array<long>", "long"))
+    return (docs.mapInArrow(rows, f"part long, lang string, {lists}, a array<int>")
+            .groupBy("part").applyInArrow(add_up, f"lang string, {longs}, a long"))
+
+
+def ranges_for(docs: DataFrame) -> int:
+    """Number of ranges in which the counts of these texts are added up."""
+    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
 
 
-def words_and_pairs(docs: DataFrame) -> DataFrame:
+def words_and_pairs(docs: DataFrame, ranges: int) -> DataFrame:
     """Counts of all words, and of pairs of neighbours that are frequent enough."""
 
     def rows(batches):
         for lang, data in buffers(batches):
             hashes, piece, *_ = words_in(data)
-            yield counted(lang, [hashes], np.ones(len(hashes), bool), 2)
-            yield counted(lang, [hashes[:-1], hashes[1:]], piece[1:] == piece[:-1], 2)
+            yield counted(lang, [hashes], np.ones(len(hashes), bool), 2, ranges)
+            yield counted(lang, [hashes[:-1], hashes[1:]], piece[1:] == piece[:-1], 2, ranges)
 
-    return (total(docs, rows, 2).where(F.col("w2").isNull() | (F.col("a") >= MIN_COUNT))
-            .select("lang", "w1", "w2", *[F.lit(None).cast("long").alias(w) for w in WORDS[2:]], "a"))
+    return total(docs, rows, 2).select("lang", "w1", "w2", *[F.lit(None).cast("long").alias(w) for w in WORDS[2:]], "a")
 
 
 def bitmap(pairs: DataFrame) -> np.ndarray:
@@ -128,7 +155,7 @@ def bitmap(pairs: DataFrame) -> np.ndarray:
     return np.unpackbits(found.view(np.uint8), bitorder="little")
 
 
-def longer_phrases(docs: DataFrame, frequent: np.ndarray, expanded: np.ndarray) -> DataFrame:
+def longer_phrases(docs: DataFrame, frequent: np.ndarray, expanded: np.ndarray, ranges: int) -> DataFrame:
     """Counts of phrases of three and four words of frequent pairs, at least one of them expanded."""
     frequent, expanded = np.packbits(frequent), np.packbits(expanded)
 
@@ -146,9 +173,9 @@ def longer_phrases(docs: DataFrame, frequent: np.ndarray, expanded: np.ndarray)
                 some = some[:-1] | some[1:] if size == 3 else some[:-1] | some_pairs[size - 2:]
                 if size == 3:
                     whole_pairs, some_pairs = (piece[1:] == piece[:-1]) & is_frequent[pair], is_expanded[pair]
-                yield counted(lang, [hashes[k:len(hashes) - size + 1 + k] for k in range(size)], whole & some, LONGEST)
+                yield counted(lang, [hashes[k:len(hashes) - size + 1 + k] for k in range(size)], whole & some, LONGEST, ranges)
 
-    return total(docs, rows, LONGEST).where(F.col("a") >= MIN_COUNT)
+    return total(docs, rows, LONGEST)
 
 
 def bound(f: Column, rarer: Column) -> Column:
@@ -202,7 +229,8 @@ def survivors(docs: DataFrame, wanted: int) -> tuple[DataFrame, DataFrame]:
 
     Each batch expands four times as many pairs as the one before, until every language is settled.
     """
-    counts = stored(words_and_pairs(docs), "word-pairs")
+    ranges = ranges_for(docs)
+    counts = stored(words_and_pairs(docs, ranges), "word-pairs")
     words = stored(counts.where("w2 is null").select("lang", "w1", "a"), "words")
     left, right = (words.where(F.col("a") >= MIN_COUNT).select(F.col("lang"), F.col("w1").alias(w), F.col("a").alias(f"f{w}")) for w in WORDS[:2])
     pairs = stored(counts.where("w2 is not null").join(left, ["lang", "w1"]).join(right, ["lang", "w2"])
@@ -216,7 +244,7 @@ def survivors(docs: DataFrame, wanted: int) -> tuple[DataFrame, DataFrame]:
         floors = stored(pairs.select("lang", "bound").withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= batch + 1)
                         .groupBy("lang").agg(F.coalesce(F.max(F.when(F.col("place") == batch + 1, F.col("bound"))), F.lit(0.0)).alias("floor")), "floors")
         expanded = bitmap(pairs.join(floors, "lang").where("bound >= floor"))
-        longer = stored(longer_phrases(docs, frequent, expanded), "longer-phrases")
+        longer = stored(longer_phrases(docs, frequent, expanded, ranges), "longer-phrases")
         phrases = pairs.drop("bound").union(longer)
         known = phrases.union(words.where(F.col("a") >= MIN_COUNT).select("lang", "w1", *[F.lit(None).cast("long")] * 3, "a"))
         found = scored(phrases, known).join(floors, "lang").where("score >= floor").alias("p")

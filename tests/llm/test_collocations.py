@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sightline.llm import collocations
@@ -57,3 +58,14 @@ def test_best_phrases_equal_those_of_plain_counting(spark, monkeypatch, wanted,
 
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_counts_travel_in_ranges(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "MIN_COUNT", 3)
+    words = np.arange(1, 20_001, dtype=np.uint64)
+    sent = collocations.counted("en", [words[:-1], words[1:]], np.ones(len(words) - 1, bool), 2, 5)
+    assert sent.num_rows == 5 and sum(map(len, sent.column("a").to_pylist())) == len(words) - 1
+    docs = spark.createDataFrame([(i, "a b c. a b", lang, "site", 0) for i, lang in enumerate(["en", "en", "fr"])], SCHEMA)
+    found = collocations.words_and_pairs(docs.repartition(3), 7).collect()
+    assert sorted((r["lang"], r["w2"] is not None, r["a"]) for r in found) == [
+        ("en", False, 2), ("en", False, 4), ("en", False, 4), ("en", True, 4), ("fr", False, 1), ("fr", False, 2), ("fr", False, 2)]
