weekly_summary_incremental: place staged sightings, then enrich them there

Symptom: folding request dates into the stored partials spilled to disk while sightings were sorted by species name.
Evidence: on 9.2 million sightings 56 MB spilled and 1124 MB shuffled; the backbone looked too large to broadcast, so every sighting was moved and sorted for its join, and a very common species fills one task. A task held up to 470 MB.
Fix: shuffle the sightings once, staged and with few columns; store the accepted species first, so that they are known to be small and are broadcast; deal the sightings to three times as many tasks.
Effect: at 1 GB of input CPU 1838 -> 1872 s, shuffle 8.65 -> 5.08 GB, spill 7.94 -> 3.39 GB, read 0.62 -> 0.62 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 1377 -> 1309 MB; at 6 GB of input CPU 9511 -> 8828 s, shuffle 53.35 -> 31.01 GB, spill 50.94 -> 28.72 GB, read 3.72 -> 3.72 GB, longest task 68 -> 30 s, peak JVM execution memory of a task 1342 -> 1376 MB; with hot keys, at 1 GB of input CPU 2048 -> 1799 s, shuffle 8.35 -> 4.92 GB, spill 7.76 -> 4.13 GB, read 0.60 -> 0.60 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 1040 -> 1342 MB.

@@ -180,6 +180,8 @@ PARTIAL_KEYS = marts.SUMMARY_KEYS + ("sub_id",)
 BATCH = "request_date"
 #: Sightings of one request date that are folded together in one place, about.
 PIECE_ROWS = 250_000
+#: Tasks for as many sightings. Chance gives some tasks several pieces; with more tasks, those stay small too.
+PIECE_TASKS = 3
 
 
 def batches(raw: DataFrame, request_dates=None) -> list[dt.date]:
@@ -208,16 +210,23 @@ def add_summary_batches(spark: SparkSession, root: str, partials: str, request_d
     checklists after merging, so partials of different batches combine exactly.
 
     The sightings are shuffled once, by request date and, for large dates, by groups of
-    checklists. They are folded and written where they then lie.
+    checklists. That happens while they are staged and have few columns. They are enriched,
+    folded and written where they then lie: the accepted species are stored first, so that
+    their size is known to be small and joining them does not move the sightings again.
     """
     m = Models(spark, root)
     raw = m.raw("observations")
     days = batches(raw, request_dates)
-    sizes = raw.filter(F.col(BATCH).isin(days)).groupBy(BATCH).count().agg(F.sum("count"), F.max("count")).first()
-    parts, pieces = (1 + (size or 0) // PIECE_ROWS for size in sizes)
-    dated = (enriched_batches(m, days).filter(F.col("observation_date").isNotNull())
-             .select(BATCH, *PARTIAL_KEYS, "individual_count", F.pmod(F.xxhash64("sub_id"), F.lit(pieces)).alias("_piece"))
-             .repartition(parts, BATCH, "_piece"))
+    total, largest = raw.filter(F.col(BATCH).isin(days)).groupBy(BATCH).count().agg(F.sum("count"), F.max("count")).first()
+    parts, pieces = 1 + PIECE_TASKS * (total or 0) // PIECE_ROWS, 1 + (largest or 0) // PIECE_ROWS
+    carry = (BATCH, "_piece")
+    staged = (staging.stage_observations(raw.filter(F.col(BATCH).isin(days)), (BATCH,))
+              .filter(F.col("observation_date").isNotNull())
+              .withColumn("_piece", F.pmod(F.xxhash64("sub_id"), F.lit(pieces)))
+              .repartition(parts, *carry))
+    species = tables.stored(m.stage_taxonomy, "accepted-species")
+    dated = enrich.observations_with_status(
+        enrich.observations_with_taxonomy(staged, m.stage_crosswalk, species, carry), m.status_by_scope, carry)
     tables.replace_days(marts.checklist_partials(dated, (BATCH, "_piece", *marts.SUMMARY_KEYS)).drop("_piece")
                         .withColumnRenamed("_individuals", "individuals"),
                         partials, BATCH, days, within=["observation_date"], placed=True)

@@ -134,5 +134,24 @@ def test_incremental_summary_shuffles_sightings_once(spark, medium, monkeypatch)
     assert plan_text(partials).count("hashpartitioning(") == 2
 
 
+def test_incremental_summary_enriches_sightings_where_they_are_folded(spark, medium, monkeypatch):
+    """The backbone is too large to broadcast here, its accepted species are not: no join sorts or moves sightings."""
+    written = []
+    monkeypatch.setattr(warehouse, "PIECE_ROWS", 30_000)
+    monkeypatch.setattr(warehouse.tables, "replace_days", lambda df, *args, **options: written.append(df))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "256k")
+    try:
+        warehouse.add_summary_batches(spark, medium, "unused")
+        text = plan_text(written[0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in text
+    [moved] = [part for part in text.split("\n\n") if "REPARTITION_BY_NUM" in part]
+    parts = 1 + spark.read.parquet(os.path.join(medium, "observations.parquet")).count() // 10_000
+    assert "_piece#" in moved and f", {parts})" in moved
+    assert "family" not in moved and "latitude" not in moved
+
+
 def test_effort_moves_only_the_columns_it_needs(spark, medium):
     assert "locationPrivate" not in plan_text(analysis.observer_effort(spark, medium))

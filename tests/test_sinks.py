@@ -159,6 +159,24 @@ def test_daily_runs_into_one_table_equal_rebuilds(spark, job):
         assert normalized(found.collect()) == normalized(jobs.weekly_summary(spark, root, as_of).collect())
 
 
+def test_incremental_summary_keeps_odd_rows(spark):
+    """Repeated sightings and names, and missing names, regions and dates count as in a rebuild. The rows are made up."""
+    seen = [observation("FR", "S1", "Alpha", "Aus unus", "2024-01-09 06:00", 2.0),
+            observation("AQ", "S2", None, None, "2024-01-09", None),
+            observation("DZ", "S3", "Beta", "Bus duo", "n/a", 3.0),
+            observation("DZ", "S4", "Gamma", "Cus tres", "2024-01-08 21:00", 0.0, request_date=dt.date(2024, 1, 9))]
+    names = [("Alpha", "Aus unus", "Aus unus", "O", "F"), ("Alpha", "Aus unus", "Not Exist", None, None),
+             (None, None, None, None, None), ("Gamma", "Cus tres", None, "O", None)]
+    root = write_tables(spark, {"observations": seen + seen[:2], "crosswalk": names,
+                                "assessments": [("Aus unus", "2020", "VU", "Global", True), (None, None, "LC", "Global", True)]})
+    backbone = spark.createDataFrame([("SPECIES", "ACCEPTED", "O", "F", genus, "Aus unus") for genus in ("Aus", None)],
+                                     "taxonRank STRING, taxonomicStatus STRING, `order` STRING, family STRING, genus STRING, species STRING")
+    backbone.write.mode("overwrite").parquet(tables.table_path(root, "taxonomy"))
+    rebuilt = normalized(jobs.weekly_summary(spark, root, "2024-01-11").collect())
+    assert len(rebuilt) == 3
+    assert normalized(warehouse.weekly_summary_incremental(spark, root, "2024-01-11").collect()) == rebuilt
+
+
 def test_daily_marts_drop_dates_that_have_no_rows_any_more(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="marts-"), "summaries")
     root = _root(spark, [])
